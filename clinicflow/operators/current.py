@@ -13,26 +13,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _order_struct(df: DataFrame, key: str, ts: str, newest: bool) -> Column:
+def version_order(columns: list[str], key: str, ts: str, newest: bool) -> Column:
+    """A struct whose ``min`` is the wanted version of a key's rows.
+
+    Fields: arrival time (negated when the newest version wins), then every
+    other column as (is null, value) so nulls sort last; the arrival time
+    itself rides at the end.
+    """
     micros = F.unix_micros(F.col(ts))
     fields = [F.col(ts).isNull().alias("_ts_null"),
               (-micros if newest else micros).alias("_ts_rank")]
-    for i, c in enumerate(c for c in df.columns if c not in (key, ts)):
+    for i, c in enumerate(c for c in columns if c not in (key, ts)):
         fields.append(F.col(c).isNull().alias(f"_n{i}"))
         fields.append(F.col(c).alias(f"_v{i}"))
     fields.append(F.col(ts).alias("_ts"))
     return F.struct(*fields)
 
 
+def unpack_version(picked: DataFrame, columns: list[str], key: str, ts: str,
+                   struct_col: str = "_m") -> DataFrame:
+    """Turn ``(key, struct_col)`` rows back into the table's columns."""
+    others = [c for c in columns if c not in (key, ts)]
+    named = {c: F.col(f"{struct_col}._v{i}") for i, c in enumerate(others)}
+    named[ts] = F.col(f"{struct_col}._ts")
+    return picked.select(*[F.col(key) if c == key else named[c].alias(c) for c in columns])
+
+
 def _pick(df: DataFrame, key: str, ts: str, newest: bool) -> DataFrame:
-    others = [c for c in df.columns if c not in (key, ts)]
     picked = (df.filter(F.col(key).isNotNull())
                 .groupBy(key)
-                .agg(F.min(_order_struct(df, key, ts, newest)).alias("_m")))
-    named = {c: F.col(f"_m._v{i}") for i, c in enumerate(others)}
-    named[ts] = F.col("_m._ts")
-    return picked.select(*[F.col(key) if c == key else named[c].alias(c)
-                           for c in df.columns])
+                .agg(F.min(version_order(df.columns, key, ts, newest)).alias("_m")))
+    return unpack_version(picked, df.columns, key, ts)
 
 
 def latest_per_key(df: DataFrame, key: str, ts: str = "entered_at") -> DataFrame:

@@ -81,13 +81,21 @@ def prepare(batch: DataFrame, table: TableSpec, start: int | None = None,
 
 
 def batch_violations(rows: DataFrame, table: TableSpec,
-                     parents: dict[str, DataFrame]) -> DataFrame:
+                     parents: dict[str, DataFrame],
+                     earlier_keys: DataFrame | None = None) -> DataFrame:
     """Rule violations of a filled batch (see ``prepare``).
 
     ``parents`` maps a reference column to the parent rows it must match.
+    ``earlier_keys`` (one ``key`` column) are keys already loaded: a batch
+    key that repeats one of them is reported too, counting all holders.
     """
     name, key = table.name, table.key
-    found = [ck.key_repeated(rows, name, key)]
+    if earlier_keys is None:
+        found = [ck.key_repeated(rows, name, key)]
+    else:
+        keys = rows.select(key)
+        found = [ck.key_repeated(keys.unionByName(earlier_keys.select(key)), name, key)
+                 .join(keys.select(F.col(key).alias("row_key")), "row_key", "left_semi")]
     limits = dict(table.limits)
     if name == "department":
         found.append(ck.too_long(rows, name, key, "dept_phone", limits.pop("dept_phone"),
