@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinicflow.functions.time import visit_time
 
@@ -99,3 +100,21 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def type_mismatches(raw: DataFrame, table: str, key: str | None,
+                    schema_fields: list) -> DataFrame:
+    """Values given but not convertible to their column's type; detail = column.
+
+    ``raw`` holds the incoming values (typically text); each non-null value
+    whose strict conversion is null is one violation.
+    """
+    from clinicflow.functions.coerce import coerce
+
+    checks = [F.when(F.col(f.name).isNotNull()
+                     & coerce(F.col(f.name), f.dataType, f.name).isNull(), F.lit(f.name))
+              for f in schema_fields if f.name in raw.columns]
+    keyed = coerce(F.col(key), T.LongType()) if key and key in raw.columns else F.lit(None)
+    flagged = raw.select(keyed.alias("_k"),
+                         F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("_c"))
+    return _shape(flagged, table, "value_type", F.col("_k"), F.col("_c"))

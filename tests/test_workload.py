@@ -19,6 +19,7 @@ CASES = [
     (workload.own_doctor_visits, workload.OWN_DOCTOR_VISITS_SQL),
     (workload.patients_of_doctors, workload.PATIENTS_OF_DOCTORS_SQL),
     (workload.patient_first_name_length, workload.PATIENT_FIRST_NAME_LENGTH_SQL),
+    (workload.doctor_panel_size, workload.DOCTOR_PANEL_SIZE_SQL),
 ]
 
 ORDERED = [
@@ -26,6 +27,8 @@ ORDERED = [
      ["app_date", "app_id"]),
     (workload.busy_doctor_schedule, workload.BUSY_DOCTOR_SCHEDULE_SQL,
      ["doctor_id", "app_date", "app_id"]),
+    (workload.revenue_by_payment_method, workload.REVENUE_BY_PAYMENT_METHOD_SQL,
+     ["Revenue Generated", "Payment Method"]),
 ]
 
 
