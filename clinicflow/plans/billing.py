@@ -134,7 +134,7 @@ def bill_amount_outliers(spark: SparkSession, base_dir: str, threshold: float =
     stats = broadcast_if_small(stats)
     joined = b.select("bill_id", "pay_method", "bill_amt").join(
         stats, F.col("pay_method").eqNullSafe(F.col("method")))
-    z = (F.col("bill_amt").cast("double") - F.col("mean")) / F.col("sd")
+    z = F.try_divide(F.col("bill_amt").cast("double") - F.col("mean"), F.col("sd"))
     return (joined.select("bill_id", "pay_method", "bill_amt", z.alias("z"))
                   .filter(F.col("z") > threshold))
 

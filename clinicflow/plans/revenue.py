@@ -128,8 +128,8 @@ def revenue_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
     joined = monthly.join(prev, monthly["dept_id"].eqNullSafe(prev["p_dept"])
                           & (monthly["month"] == prev["p_month"]), "left")
     change = F.when(F.col("prev_revenue") != 0,
-                    (F.col("revenue") - F.col("prev_revenue")).cast("double")
-                    / F.col("prev_revenue").cast("double"))
+                    F.try_divide((F.col("revenue") - F.col("prev_revenue")).cast("double"),
+                                 F.col("prev_revenue").cast("double")))
     return joined.select("dept_id", "month", "revenue", "prev_revenue",
                          change.alias("change"))
 

@@ -45,8 +45,8 @@ def appointment_status_rates_by_doctor(spark: SparkSession, base_dir: str) -> Da
         _count_if(_is("status", "Completed")).alias("c"),
         _count_if(_is("status", "Cancelled")).alias("x"))
     return agg.select("doctor_id", "appointments",
-                      (F.col("c") / F.col("appointments")).alias("completed_share"),
-                      (F.col("x") / F.col("appointments")).alias("cancelled_share"))
+                      F.try_divide(F.col("c"), F.col("appointments")).alias("completed_share"),
+                      F.try_divide(F.col("x"), F.col("appointments")).alias("cancelled_share"))
 
 
 def doctor_load_vs_department(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def doctor_load_vs_department(spark: SparkSession, base_dir: str) -> DataFrame:
     avg = F.avg("appointments").over(w)
     return with_dept.select("doctor_id", "dept_id", "appointments",
                             avg.alias("dept_average"),
-                            (F.col("appointments") / avg).alias("ratio"))
+                            F.try_divide(F.col("appointments"), avg).alias("ratio"))
 
 
 def doctor_rolling_7day_load(spark: SparkSession, base_dir: str) -> DataFrame:
