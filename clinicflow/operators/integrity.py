@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinicflow.functions.time import visit_time
+from clinicflow.operators.joins import broadcast_if_small
 
 VIOLATION_COLUMNS = ("table_name", "rule", "row_key", "detail")
 VIOLATION_DDL = "table_name string, rule string, row_key bigint, detail string"
@@ -51,10 +52,18 @@ def value_repeated(df: DataFrame, table: str, column: str, rule: str) -> DataFra
 
 def dangling_references(child: DataFrame, table: str, key: str | None, column: str,
                         parent_keys: DataFrame) -> DataFrame:
-    """Rows whose non-null ``column`` equals no non-null key of the parent."""
+    """Rows whose non-null ``column`` equals no non-null key of the parent.
+
+    The distinct referenced values (a map-side combined aggregate) are
+    anti-joined with the parent keys first; only the few dangling values are
+    then matched back to the child rows, broadcast after a size check, so
+    the child table itself is never shuffled on a skewed reference column.
+    """
     parents = parent_keys.toDF("_parent").filter(F.col("_parent").isNotNull())
-    orphans = (child.filter(F.col(column).isNotNull())
-                    .join(parents, F.col(column) == F.col("_parent"), "left_anti"))
+    used = child.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
+    dangling = broadcast_if_small(used.join(parents, F.col("_v") == F.col("_parent"),
+                                            "left_anti"))
+    orphans = child.join(dangling, F.col(column) == F.col("_v"), "left_semi")
     return _shape(orphans, table, "reference", _key(key),
                   F.concat(F.lit(f"{column}="), F.col(column).cast("string")))
 

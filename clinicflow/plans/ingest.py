@@ -205,9 +205,9 @@ def reload_tables(spark: SparkSession, batches: Tables, root: str,
                   as_of: dt.date | str | None = None) -> DataFrame:
     """Rebuild all five tables in ``root`` from their batches, parents first.
 
-    Each table is checked against its parents as just reloaded (a refused
-    parent leaves an empty table, so its children's references fail too).
-    A clean table replaces the stored one; a refused one is left empty. A
+    Each table runs its ingest job against its parents' batches (the same
+    check as loading that batch alone), in parent-before-child order. A
+    clean table replaces the stored one; a refused one is left empty. A
     summary row per table is kept under ``_summary``; rerunning after a stop
     skips tables whose summary is already written, and recomputes the rest
     (keys and defaults are deterministic, so the contents are the same).
@@ -217,8 +217,7 @@ def reload_tables(spark: SparkSession, batches: Tables, root: str,
         summary_table = f"_summary_{table.name}"
         if store.exists(summary_table):
             continue
-        parents = {col: store.read(parent, _stored_schema(spec(parent)))
-                   for col, (parent, _) in table.references.items()}
+        parents = _parents_from(batches, table)
         result = ingest(spark, table.name, getattr(batches, table.name), store, parents,
                         as_of=as_of, mode="replace")
         row = [(table.name, result.input_rows, result.violation_count, result.written)]

@@ -58,8 +58,10 @@ def revenue_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
     per_dept = (per_doc.join(depts, "dept_id", "left")
                 .select(F.when(F.col("known"), F.col("dept_id")).alias("dept_id_known"),
                         "dept_name", "bills", "revenue"))
-    return (per_dept.groupBy(F.col("dept_id_known").alias("dept_id"))
-            .agg(F.max("dept_name").alias("dept_name"), F.sum("bills").alias("bills"),
+    # dept_name depends on dept_id (one current row per department), so it
+    # can be a grouping column and the aggregate stays hash-based
+    return (per_dept.groupBy(F.col("dept_id_known").alias("dept_id"), "dept_name")
+            .agg(F.sum("bills").alias("bills"),
                  F.sum("revenue").cast("decimal(20,2)").alias("revenue")))
 
 

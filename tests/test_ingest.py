@@ -102,3 +102,13 @@ def test_reload_is_repeatable(spark):
         assert written == (n_bad == 0)
     again = sorted(map(tuple, ingest.reload_tables(spark, Tables(spark, base), root).collect()))
     assert again == first
+
+
+def test_reload_counts_equal_standalone_ingests(spark):
+    base = data_dir("sf0.01")
+    summary = {r["table_name"]: r for r in ingest.reload_all_tables(spark, base).collect()}
+    for table in ("department", "doctor", "patient", "appointment", "bill"):
+        alone = ingest.ingest_violations(spark, base, table).count()
+        assert summary[table]["violations"] == alone
+        assert summary[table]["input_rows"] == spark.read.parquet(
+            f"{base}/{table}.parquet").count()
