@@ -72,3 +72,11 @@ def stratified_bill_sample(spark: SparkSession, base_dir: str, fraction: float =
     """
     return Tables(spark, base_dir).bill.sample(withReplacement=False, fraction=fraction,
                                                seed=seed)
+
+
+# Reference SQL (DuckDB): the exact answer, which the per-doctor counts give.
+HEAVY_HITTER_DOCTORS_APPROX_SQL = """
+WITH c AS (SELECT doctor_id, count(*) AS estimated_count FROM appointment
+           WHERE doctor_id IS NOT NULL GROUP BY 1)
+SELECT * FROM c WHERE estimated_count >= 0.01 * (SELECT sum(estimated_count) FROM c)
+"""

@@ -160,3 +160,19 @@ comp AS (SELECT s AS doctor_id, min(t) AS component_id FROM reach GROUP BY s)
 SELECT doctor_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size
 FROM comp
 """
+
+PATIENT_IDENTITY_CLUSTERS_SQL = f"""
+WITH RECURSIVE p AS {CUR_PATIENT},
+n AS {_NORMALIZED},
+m AS (SELECT patient_id, 'phone:' || regexp_replace(patient_phone, '[^0-9]', '', 'g') AS g
+      FROM p WHERE length(regexp_replace(patient_phone, '[^0-9]', '', 'g')) >= 7
+      UNION ALL
+      SELECT patient_id, 'identity:' || nf || chr(31) || nl || chr(31) || CAST(dob AS VARCHAR)
+      FROM n),
+link AS (SELECT DISTINCT a.patient_id AS s, b.patient_id AS t FROM m a JOIN m b USING (g)),
+reach(s, t) AS (SELECT s, t FROM link UNION SELECT r.s, l.t FROM reach r JOIN link l ON r.t = l.s),
+comp AS (SELECT s AS patient_id, min(t) AS cluster_id FROM reach GROUP BY s),
+sized AS (SELECT patient_id, cluster_id,
+                 count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp)
+SELECT * FROM sized WHERE cluster_size >= 2
+"""

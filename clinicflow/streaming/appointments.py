@@ -205,3 +205,19 @@ def stream_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_change_requests")
     run_change_requests(spark, base_dir, root)
     return final_change_requests(spark, root)
+
+
+# Reference SQL (DuckDB) for the final results, over the raw tables.
+STREAM_DOCTOR_DAILY_BOOKINGS_SQL = """
+SELECT doctor_id, CAST(entered_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS bookings
+FROM appointment WHERE doctor_id IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_DEDUPE_APPOINTMENTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY entered_at, app_date NULLS LAST,
+    app_time NULLS LAST, visit_reason NULLS LAST, status NULLS LAST, payment NULLS LAST,
+    patient_id NULLS LAST, doctor_id NULLS LAST) AS rn
+  FROM appointment WHERE app_id IS NOT NULL) WHERE rn = 1
+UNION ALL SELECT * FROM appointment WHERE app_id IS NULL
+"""

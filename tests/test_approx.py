@@ -83,3 +83,9 @@ def test_stratified_sample(spark, base):
         by_method[r[5]][1] += 1
     for n, chosen in by_method.values():
         assert abs(chosen - n * f) <= 3 * math.sqrt(n * f * (1 - f)) + 1
+
+
+def test_heavy_hitters_equal_exact_sql(spark, base):
+    from tests.conftest import assert_same_rows, duck_rows, spark_rows
+    assert_same_rows(spark_rows(approx.heavy_hitter_doctors_approx(spark, base)),
+                     duck_rows(duck(base), approx.HEAVY_HITTER_DOCTORS_APPROX_SQL))

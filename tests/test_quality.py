@@ -15,6 +15,7 @@ CASES = [
     (quality.integrity_audit, quality.INTEGRITY_AUDIT_SQL),
     (quality.duplicate_patient_candidates, quality.DUPLICATE_PATIENT_CANDIDATES_SQL),
     (quality.doctor_shared_patient_components, quality.DOCTOR_SHARED_PATIENT_COMPONENTS_SQL),
+    (quality.patient_identity_clusters, quality.PATIENT_IDENTITY_CLUSTERS_SQL),
 ]
 
 

@@ -14,23 +14,9 @@ from clinicflow.sources.tables import read_table
 from clinicflow.streaming import appointments as st
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
-BOOKINGS_SQL = """
-SELECT doctor_id, CAST(entered_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS bookings
-FROM appointment WHERE doctor_id IS NOT NULL GROUP BY 1, 2
-"""
-
-DEDUPE_SQL = """
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY entered_at, app_date NULLS LAST,
-    app_time NULLS LAST, visit_reason NULLS LAST, status NULLS LAST, payment NULLS LAST,
-    patient_id NULLS LAST, doctor_id NULLS LAST) AS rn
-  FROM appointment WHERE app_id IS NOT NULL) WHERE rn = 1
-UNION ALL SELECT * FROM appointment WHERE app_id IS NULL
-"""
-
 ONE_SHOT = [
-    (st.stream_doctor_daily_bookings, BOOKINGS_SQL),
-    (st.stream_dedupe_appointments, DEDUPE_SQL),
+    (st.stream_doctor_daily_bookings, st.STREAM_DOCTOR_DAILY_BOOKINGS_SQL),
+    (st.stream_dedupe_appointments, st.STREAM_DEDUPE_APPOINTMENTS_SQL),
     (st.stream_appointment_ingest, ingest.INGEST_APPOINTMENTS_SQL),
     (st.stream_change_requests, change_feed.APPLY_CHANGE_REQUESTS_SQL),
 ]
@@ -74,9 +60,9 @@ def test_restart_neither_loses_nor_repeats(spark, landing):
     st.run_dedupe_appointments(spark, base, root, max_files_per_trigger=1)
     con = duck(src)
     assert_same_rows(spark_rows(st.final_doctor_daily_bookings(spark, root)),
-                     duck_rows(con, BOOKINGS_SQL))
+                     duck_rows(con, st.STREAM_DOCTOR_DAILY_BOOKINGS_SQL))
     assert_same_rows(spark_rows(st.final_dedupe_appointments(spark, root)),
-                     duck_rows(con, DEDUPE_SQL))
+                     duck_rows(con, st.STREAM_DEDUPE_APPOINTMENTS_SQL))
     rows = st.final_appointment_ingest(spark, root)
     raw = read_table(spark, src, "appointment")
     missing = raw.filter(F.col("app_id").isNull()).count()
