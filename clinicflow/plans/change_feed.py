@@ -13,6 +13,8 @@ to the table once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,15 +141,18 @@ def apply_change_feed(spark: SparkSession, tables: Tables, store: TableStore) ->
     rerun after a stop writes the same tables: no request is applied twice.
     """
     requests = normalized_requests(tables.change_request).checkpoint()
-    results, refusals = {}, []
-    for table in FEED_TABLES:
+
+    def merge_and_write(table: str):
         rows, refused = merge_requests(getattr(tables, table), table, requests,
                                        referenced_keys(tables, table))
         store.replace(table, rows)
-        results[table] = store.read(table, rows.schema)
-        refusals.append(refused)
-    store.replace("refused_requests", ck.union_all(refusals))
-    return results
+        return store.read(table, rows.schema), refused
+
+    # the four tables are independent: their jobs run side by side
+    with ThreadPoolExecutor(max_workers=len(FEED_TABLES)) as pool:
+        done = dict(zip(FEED_TABLES, pool.map(merge_and_write, FEED_TABLES)))
+    store.replace("refused_requests", ck.union_all([done[t][1] for t in FEED_TABLES]))
+    return {t: done[t][0] for t in FEED_TABLES}
 
 
 def apply_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:

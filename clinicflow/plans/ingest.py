@@ -10,6 +10,7 @@ appended only when there are none (one bad row refuses the whole batch).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,15 +119,12 @@ def batch_violations(rows: DataFrame, table: TableSpec,
     return ck.union_all(found)
 
 
-def ingest(spark: SparkSession, table: str, batch: DataFrame, store: TableStore,
-           parents: dict[str, DataFrame] | None = None, start: int | None = None,
-           as_of: dt.date | str | None = None, mode: str = "append") -> IngestResult:
-    """Fill and check ``batch``; write it to ``store`` only if it is clean.
+def check_batch(table: str, batch: DataFrame, parents: dict[str, DataFrame] | None = None,
+                start: int | None = None, as_of: dt.date | str | None = None) -> IngestResult:
+    """Fill and check ``batch`` without writing anything.
 
-    The filled rows are checkpointed once, so the rows checked are exactly
-    the rows written. Violations go to ``<table>_violations``. With
-    ``mode="replace"`` a clean batch replaces the table and a refused one
-    leaves it empty; with ``"append"`` a refused batch changes nothing.
+    The filled rows and the violations are checkpointed once, so the rows
+    checked are exactly the rows a later commit writes.
     """
     t = spec(table)
     as_of_col = F.lit(as_of).cast("date") if as_of is not None else None
@@ -134,17 +132,33 @@ def ingest(spark: SparkSession, table: str, batch: DataFrame, store: TableStore,
     violations = batch_violations(filled, t, parents or {}).checkpoint()
     n_bad = violations.count()
     rows = filled.select(*t.stored_columns)
-    store.append(table + VIOLATIONS_SUFFIX, violations)
-    clean = n_bad == 0
-    stored_schema = rows.schema
+    return IngestResult(table, rows, violations, filled.count(), n_bad, n_bad == 0)
+
+
+def commit_batch(result: IngestResult, store: TableStore, mode: str = "append") -> None:
+    """Write a checked batch: violations always, rows only when clean.
+
+    With ``mode="replace"`` a clean batch replaces the table and a refused
+    one leaves it empty; with ``"append"`` a refused batch changes nothing.
+    """
+    table = result.table
+    store.append(table + VIOLATIONS_SUFFIX, result.violations)
     if mode == "replace":
-        if clean:
-            store.replace(table, rows)
+        if result.written:
+            store.replace(table, result.rows)
         else:
-            store.truncate(table, stored_schema)
-    elif clean:
-        store.append(table, rows)
-    return IngestResult(table, rows, violations, filled.count(), n_bad, clean)
+            store.truncate(table, result.rows.schema)
+    elif result.written:
+        store.append(table, result.rows)
+
+
+def ingest(spark: SparkSession, table: str, batch: DataFrame, store: TableStore,
+           parents: dict[str, DataFrame] | None = None, start: int | None = None,
+           as_of: dt.date | str | None = None, mode: str = "append") -> IngestResult:
+    """Fill and check ``batch``; write it to ``store`` only if it is clean."""
+    result = check_batch(table, batch, parents, start, as_of)
+    commit_batch(result, store, mode)
+    return result
 
 
 def _parents_from(tables: Tables, table: TableSpec) -> dict[str, DataFrame]:
@@ -213,15 +227,20 @@ def reload_tables(spark: SparkSession, batches: Tables, root: str,
     (keys and defaults are deterministic, so the contents are the same).
     """
     store = TableStore(spark, root)
-    for table in LOAD_ORDER:
-        summary_table = f"_summary_{table.name}"
-        if store.exists(summary_table):
-            continue
-        parents = _parents_from(batches, table)
-        result = ingest(spark, table.name, getattr(batches, table.name), store, parents,
-                        as_of=as_of, mode="replace")
+    todo = [t for t in LOAD_ORDER if not store.exists(f"_summary_{t.name}")]
+
+    def check(table: TableSpec) -> IngestResult:
+        return check_batch(table.name, getattr(batches, table.name),
+                           _parents_from(batches, table), as_of=as_of)
+
+    # the checks are independent jobs and run side by side; writes follow
+    # in parent-before-child order
+    with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+        checked = list(pool.map(check, todo))
+    for table, result in zip(todo, checked):
+        commit_batch(result, store, mode="replace")
         row = [(table.name, result.input_rows, result.violation_count, result.written)]
-        store.replace(summary_table, spark.createDataFrame(row, SUMMARY_DDL))
+        store.replace(f"_summary_{table.name}", spark.createDataFrame(row, SUMMARY_DDL))
     frames = [store.read(f"_summary_{t.name}", spark.createDataFrame([], SUMMARY_DDL).schema)
               for t in LOAD_ORDER]
     return ck.union_all(frames)

@@ -57,7 +57,8 @@ def appointment_features(t: Tables) -> DataFrame:
 
 
 def _feature_stages(categories=CATEGORIES, numeric=NUMERIC):
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in categories]
+    idx = [StringIndexer(inputCols=list(categories), outputCols=[f"{c}_i" for c in categories],
+                         handleInvalid="keep")]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in categories],
                         outputCols=[f"{c}_v" for c in categories], handleInvalid="keep")
     asm = VectorAssembler(inputCols=[f"{c}_v" for c in categories] + list(numeric),
@@ -67,7 +68,7 @@ def _feature_stages(categories=CATEGORIES, numeric=NUMERIC):
 
 def fit_cancellation_model(rows: DataFrame) -> PipelineModel:
     """Logistic regression of ``cancelled`` on the appointment features."""
-    lr = LogisticRegression(labelCol="cancelled", featuresCol="features", maxIter=50,
+    lr = LogisticRegression(labelCol="cancelled", featuresCol="features", maxIter=30,
                             regParam=0.01)
     return Pipeline(stages=_feature_stages() + [lr]).fit(rows)
 

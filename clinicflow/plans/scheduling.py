@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.text import normalized_words
 from clinicflow.functions.time import month_start, visit_hour, visit_time
-from clinicflow.operators.joins import broadcast_if_small
 from clinicflow.plans.common import CUR_APPOINTMENT, CUR_DOCTOR, current_appointments, current_doctors
 from clinicflow.sources.tables import Tables
 
@@ -58,9 +57,10 @@ def doctor_load_vs_department(spark: SparkSession, base_dir: str) -> DataFrame:
     with_dept = per_doc.join(current_doctors(t).select("doctor_id", "dept_id"),
                              "doctor_id", "left")
     # per-department means: an aggregate (one row per department) joined
-    # back after a size check, so no department's doctors meet in one task
-    means = broadcast_if_small(with_dept.groupBy(F.col("dept_id").alias("d"))
-                               .agg(F.avg("appointments").alias("dept_average")))
+    # back, so no department's doctors meet in one task; adaptive execution
+    # broadcasts it from its measured size
+    means = (with_dept.groupBy(F.col("dept_id").alias("d"))
+             .agg(F.avg("appointments").alias("dept_average")))
     joined = with_dept.join(means, F.col("dept_id").eqNullSafe(F.col("d")))
     return joined.select("doctor_id", "dept_id", "appointments", "dept_average",
                          F.try_divide(F.col("appointments"), F.col("dept_average"))
