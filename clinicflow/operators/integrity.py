@@ -61,8 +61,11 @@ def dangling_references(child: DataFrame, table: str, key: str | None, column: s
     """
     parents = parent_keys.toDF("_parent").filter(F.col("_parent").isNotNull())
     used = child.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    dangling = broadcast_if_small(used.join(parents, F.col("_v") == F.col("_parent"),
-                                            "left_anti"))
+    # an outer join plus a null test keeps the distinct below the join (an
+    # anti-join would be pushed beneath it and see every child row)
+    dangling = broadcast_if_small(
+        used.join(parents, F.col("_v") == F.col("_parent"), "left")
+            .filter(F.col("_parent").isNull()).select("_v").distinct())
     orphans = child.join(dangling, F.col(column) == F.col("_v"), "left_semi")
     return _shape(orphans, table, "reference", _key(key),
                   F.concat(F.lit(f"{column}="), F.col(column).cast("string")))
