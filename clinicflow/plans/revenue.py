@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.time import month_start, utc_date
+from clinicflow.operators.ranking import top_k_with_ties
 from clinicflow.plans.common import (CUR_APPOINTMENT, CUR_DEPARTMENT, CUR_DOCTOR,
                                      current_appointments, current_departments,
                                      current_doctors)
@@ -139,15 +140,14 @@ def revenue_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_doctors_by_revenue(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` doctors with the most billed amount per department, ties kept.
 
-    The rank window runs over the per-doctor aggregate (one row per doctor).
+    Ranks come from a two-level top-k over the per-doctor aggregate, so a
+    department's doctors are never sorted in one task.
     """
     t = Tables(spark, base_dir)
     per_doc = (_with_doctor(_per_doctor(t), t, "dept_id")
-               .filter(F.col("doctor_id").isNotNull() & F.col("revenue").isNotNull()))
-    w = Window.partitionBy("dept_id").orderBy(F.desc("revenue"))
-    return (per_doc.select("dept_id", "doctor_id", _dec("revenue").alias("revenue"),
-                           F.rank().over(w).cast("int").alias("rank"))
-            .filter(F.col("rank") <= k))
+               .filter(F.col("doctor_id").isNotNull() & F.col("revenue").isNotNull())
+               .select("dept_id", "doctor_id", _dec("revenue").alias("revenue")))
+    return top_k_with_ties(per_doc, ["dept_id"], "revenue", "doctor_id", k)
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
