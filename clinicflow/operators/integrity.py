@@ -52,23 +52,40 @@ def value_repeated(df: DataFrame, table: str, column: str, rule: str) -> DataFra
 
 def dangling_references(child: DataFrame, table: str, key: str | None, column: str,
                         parent_keys: DataFrame) -> DataFrame:
-    """Rows whose non-null ``column`` equals no non-null key of the parent.
+    """Rows whose non-null ``column`` equals no non-null key of the parent."""
+    return dangling_references_many([(child, table, key, column, parent_keys)])
 
-    The distinct referenced values (a map-side combined aggregate) are
-    anti-joined with the parent keys first; only the few dangling values are
-    then matched back to the child rows, broadcast after a size check, so
-    the child table itself is never shuffled on a skewed reference column.
+
+def dangling_references_many(checks: list[tuple]) -> DataFrame:
+    """Reference violations for several ``(child, table, key, column, parent_keys)``.
+
+    The distinct referenced values of every check (a map-side combined
+    aggregate) are outer-joined with the parent keys in one job; only the
+    dangling values survive. They are broadcast after a size check and
+    matched back to the child rows, so no child table is ever shuffled on a
+    (possibly skewed) reference column.
     """
-    parents = parent_keys.toDF("_parent").filter(F.col("_parent").isNotNull())
-    used = child.select(F.col(column).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
+    used, parents = [], []
+    for i, (child, _, _, column, parent_keys) in enumerate(checks):
+        used.append(child.select(F.lit(i).alias("_ref"), F.col(column).alias("_v"))
+                    .filter(F.col("_v").isNotNull()))
+        parents.append(parent_keys.select(F.lit(i).alias("_pref"),
+                                          F.col(parent_keys.columns[0]).alias("_parent"))
+                       .filter(F.col("_parent").isNotNull()))
+    values = union_all(used).distinct()
     # an outer join plus a null test keeps the distinct below the join (an
     # anti-join would be pushed beneath it and see every child row)
     dangling = broadcast_if_small(
-        used.join(parents, F.col("_v") == F.col("_parent"), "left")
-            .filter(F.col("_parent").isNull()).select("_v").distinct())
-    orphans = child.join(dangling, F.col(column) == F.col("_v"), "left_semi")
-    return _shape(orphans, table, "reference", _key(key),
-                  F.concat(F.lit(f"{column}="), F.col(column).cast("string")))
+        values.join(union_all(parents), (F.col("_ref") == F.col("_pref"))
+                    & (F.col("_v") == F.col("_parent")), "left")
+              .filter(F.col("_parent").isNull()).select("_ref", "_v").distinct())
+    found = []
+    for i, (child, table, key, column, _) in enumerate(checks):
+        mine = dangling.filter(F.col("_ref") == i)
+        orphans = child.join(mine, F.col(column) == F.col("_v"), "left_semi")
+        found.append(_shape(orphans, table, "reference", _key(key),
+                            F.concat(F.lit(f"{column}="), F.col(column).cast("string"))))
+    return union_all(found)
 
 
 def values_outside(df: DataFrame, table: str, key: str | None, column: str,
@@ -107,6 +124,49 @@ def invalid_times(df: DataFrame, table: str, key: str | None, column: str = "app
     return _shape(bad, table, "time_value", _key(key), F.col(column))
 
 
+def row_checks(df: DataFrame, table: str, key: str | None,
+               checks: list[tuple[str, Column, Column]]) -> DataFrame:
+    """Every row-level rule of a table in one scan.
+
+    ``checks`` holds ``(rule, violated, detail)``; each row yields the rules
+    it breaks (a null condition breaks nothing), which are then exploded.
+    """
+    if not checks:
+        return _shape(df.limit(0), table, "none", F.lit(None), F.lit(None))
+    hits = F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"),
+                                           detail.cast("string").alias("detail")))
+                     for rule, cond, detail in checks])
+    flagged = df.select(_key(key).alias("_k"),
+                        F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("_h"))
+    return flagged.select(F.lit(table).alias("table_name"), F.col("_h.rule").alias("rule"),
+                          F.col("_k").cast("long").alias("row_key"),
+                          F.col("_h.detail").alias("detail"))
+
+
+def missing_key_check(key: str) -> tuple[str, Column, Column]:
+    return ("key_missing", F.col(key).isNull(), F.lit(None))
+
+
+def length_checks(limits: Mapping[str, int]) -> list[tuple[str, Column, Column]]:
+    """Values over their column's limit after dropping trailing spaces; detail = column."""
+    return [("text_length", F.length(F.rtrim(F.col(c))) > n, F.lit(c)) for c, n in limits.items()]
+
+
+def too_long_check(column: str, limit: int, rule: str) -> tuple[str, Column, Column]:
+    return (rule, F.length(F.col(column)) > limit, F.col(column))
+
+
+def allowed_values_check(column: str, allowed: Iterable[str],
+                         rule: str) -> tuple[str, Column, Column]:
+    c = F.col(column)
+    return (rule, c.isNotNull() & ~c.isin(*allowed), c)
+
+
+def time_check(column: str = "app_time") -> tuple[str, Column, Column]:
+    c = F.col(column)
+    return ("time_value", c.isNotNull() & visit_time(c).isNull(), c)
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.session import work_dir
+
 # Most rows a side may have to be copied to every executor.
 BROADCAST_ROW_LIMIT = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows.
+    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
-    The count runs as a small job first (``df`` should be an aggregate or a
-    lookup table). Beyond the limit the plain DataFrame is returned and the
-    join falls back to a shuffle join, split by adaptive execution if skewed.
+    ``df`` is computed once: at most ``max_rows + 1`` of its rows are
+    checkpointed to the shared checkpoint folder and counted. When they are
+    all of it, the checkpoint itself is broadcast (nothing is computed
+    twice); beyond the limit the plain DataFrame is returned and the join
+    falls back to a shuffle join, split by adaptive execution if skewed.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    work_dir(df.sparkSession)
+    probe = df.limit(max_rows + 1).checkpoint()
+    return F.broadcast(probe) if probe.count() <= max_rows else df

@@ -98,24 +98,22 @@ def batch_violations(rows: DataFrame, table: TableSpec,
         found = [ck.key_repeated(keys.unionByName(earlier_keys.select(key)), name, key)
                  .join(keys.select(F.col(key).alias("row_key")), "row_key", "left_semi")]
     limits = dict(table.limits)
+    checks = []
     if name == "department":
-        found.append(ck.too_long(rows, name, key, "dept_phone", limits.pop("dept_phone"),
-                                 "dept_phone_length"))
+        checks.append(ck.too_long_check("dept_phone", limits.pop("dept_phone"),
+                                        "dept_phone_length"))
     if name == "doctor":
         found.append(ck.value_repeated(rows, name, "doctor_num", "doctor_num_repeated"))
-    for column, (parent, parent_key) in table.references.items():
-        if column in parents:
-            found.append(ck.dangling_references(rows, name, key, column,
-                                                parents[column].select(parent_key)))
+    refs = [(rows, name, key, column, parents[column].select(parent_key))
+            for column, (parent, parent_key) in table.references.items() if column in parents]
+    if refs:
+        found.append(ck.dangling_references_many(refs))
     if name == "appointment":
-        found.append(ck.values_outside(rows, name, key, "status", STATUS_VALUES, "status_value"))
-        found.append(ck.values_outside(rows, name, key, "payment", PAYMENT_VALUES,
-                                       "payment_value"))
-        bad_time = rows.filter(F.col("_raw_time").isNotNull() & F.col("app_time").isNull())
-        found.append(bad_time.select(
-            F.lit(name).alias("table_name"), F.lit("time_value").alias("rule"),
-            F.col(key).alias("row_key"), F.col("_raw_time").alias("detail")))
-    found.append(ck.text_lengths(rows, name, key, limits))
+        checks += [ck.allowed_values_check("status", STATUS_VALUES, "status_value"),
+                   ck.allowed_values_check("payment", PAYMENT_VALUES, "payment_value"),
+                   ("time_value", F.col("_raw_time").isNotNull() & F.col("app_time").isNull(),
+                    F.col("_raw_time"))]
+    found.append(ck.row_checks(rows, name, key, checks + ck.length_checks(limits)))
     return ck.union_all(found)
 
 

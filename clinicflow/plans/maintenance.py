@@ -58,9 +58,10 @@ def changed_row_violations(new: DataFrame, changed: DataFrame, table: str,
                                        "status_value"))
         found.append(ck.values_outside(changed, table, t.key, "payment", PAYMENT_VALUES,
                                        "payment_value"))
-    for column, (parent, parent_key) in t.references.items():
-        found.append(ck.dangling_references(changed, table, t.key, column,
-                                            parents[parent].select(parent_key)))
+    refs = [(changed, table, t.key, column, parents[parent].select(parent_key))
+            for column, (parent, parent_key) in t.references.items()]
+    if refs:
+        found.append(ck.dangling_references_many(refs))
     found.append(ck.text_lengths(changed, table, t.key, t.limits))
     return ck.union_all(found)
 

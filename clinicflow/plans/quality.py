@@ -22,24 +22,28 @@ MIN_PHONE_DIGITS = 7
 
 
 def audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every key, uniqueness, reference, check, length and type violation."""
-    found = []
+    """Every key, uniqueness, reference, check, length and type violation.
+
+    Per table: one scan evaluates all row-level rules, one grouped count
+    finds repeated keys; references are checked together (see
+    ``dangling_references_many``).
+    """
+    found, refs = [], []
     for t in LOAD_ORDER:
         df, name, key = tables[t.name], t.name, t.key
-        found += [ck.key_missing(df, name, key), ck.key_repeated(df, name, key)]
-        for column, (parent, parent_key) in t.references.items():
-            found.append(ck.dangling_references(df, name, key, column,
-                                                tables[parent].select(parent_key)))
-        found.append(ck.text_lengths(df, name, key, t.limits))
-    dept, doctor, appt = tables["department"], tables["doctor"], tables["appointment"]
-    found.append(ck.too_long(dept, "department", "dept_id", "dept_phone", 15,
-                             "dept_phone_length"))
-    found.append(ck.value_repeated(doctor, "doctor", "doctor_num", "doctor_num_repeated"))
-    found.append(ck.values_outside(appt, "appointment", "app_id", "status", STATUS_VALUES,
-                                   "status_value"))
-    found.append(ck.values_outside(appt, "appointment", "app_id", "payment", PAYMENT_VALUES,
-                                   "payment_value"))
-    found.append(ck.invalid_times(appt, "appointment", "app_id"))
+        checks = [ck.missing_key_check(key)] + ck.length_checks(t.limits)
+        if name == "department":
+            checks.append(ck.too_long_check("dept_phone", 15, "dept_phone_length"))
+        if name == "appointment":
+            checks += [ck.allowed_values_check("status", STATUS_VALUES, "status_value"),
+                       ck.allowed_values_check("payment", PAYMENT_VALUES, "payment_value"),
+                       ck.time_check("app_time")]
+        found += [ck.row_checks(df, name, key, checks), ck.key_repeated(df, name, key)]
+        refs += [(df, name, key, column, tables[parent].select(parent_key))
+                 for column, (parent, parent_key) in t.references.items()]
+    found.append(ck.value_repeated(tables["doctor"], "doctor", "doctor_num",
+                                   "doctor_num_repeated"))
+    found.append(ck.dangling_references_many(refs))
     return ck.union_all(found)
 
 

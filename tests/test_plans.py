@@ -48,9 +48,10 @@ def test_reference_check_does_not_shuffle_the_child(spark):
                                 read_table(spark, base, "doctor").select("doctor_id"))
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
-    # child rows are never repartitioned; only their distinct values are
+    # child rows are never repartitioned: the dangling values come from a
+    # checked, checkpointed side that is broadcast
     assert "Exchange hashpartitioning(doctor_id" not in plan
-    assert "Exchange hashpartitioning(_v" in plan
+    assert "Exchange" not in plan.split("BroadcastHashJoin")[1].split("BroadcastExchange")[0]
 
 
 def test_filters_reach_the_scan(spark):
