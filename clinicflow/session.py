@@ -29,6 +29,26 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, input_bytes: int,
+                 target_partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan sizing for a cluster run.
+
+    Starts with enough shuffle partitions that each holds about
+    ``target_partition_bytes`` of the input (at least two per core) and lets
+    adaptive execution coalesce the small ones and split skewed ones, so
+    partitions fit in executor memory without tuning per job.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(
+            4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "clinicflow",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings."""

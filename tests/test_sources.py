@@ -56,3 +56,11 @@ def test_store_replace_append_and_truncate(spark):
     store.truncate("t", a.schema)
     assert store.read("t", a.schema).count() == 0
     assert store.read("never", a.schema).count() == 0
+
+
+def test_cluster_conf_sizes_partitions():
+    from clinicflow.session import cluster_conf
+
+    conf = cluster_conf(total_cores=4000, input_bytes=100 * 1024**4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 819200
+    assert int(cluster_conf(8, 10)["spark.sql.shuffle.partitions"]) == 16
