@@ -1,8 +1,8 @@
 """Strict conversion of incoming values to the declared column types.
 
 Text from a form or file becomes a date only as yyyy-MM-dd, a whole number
-only as digits, an amount only with at most two decimals, and a visit time
-by the visit-time rule. A value that does not convert becomes null, so a
+only as digits, an amount rounded to its declared scale (and only if it
+then fits its precision), and a visit time by the visit-time rule. A value that does not convert becomes null, so a
 type check can compare "given" with "converted".
 """
 
@@ -24,8 +24,11 @@ def coerce(col: Column, target: T.DataType, column_name: str = "") -> Column:
     if isinstance(target, (T.LongType, T.IntegerType)):
         return F.when(F.trim(text).rlike(r"^-?[0-9]+$"), F.trim(text).try_cast(target))
     if isinstance(target, T.DecimalType):
-        return F.when(F.trim(text).rlike(r"^-?[0-9]+(\.[0-9]{1,%d})?$" % target.scale),
-                      F.trim(text).try_cast(target))
+        # extra decimals are rounded half up; a value too large for the
+        # declared precision after rounding does not convert
+        wide = F.trim(text).try_cast(T.DecimalType(38, 18))
+        return F.when(F.trim(text).rlike(r"^-?[0-9]+(\.[0-9]+)?$"),
+                      F.round(wide, target.scale).try_cast(target))
     if isinstance(target, T.TimestampType):
         return text.try_cast(target)
     if column_name == "app_time":

@@ -37,11 +37,13 @@ def test_values_convert_strictly(spark):
     assert bad == [(12, "app_date"), (12, "app_time"), (12, "patient_id")]
 
 
-def test_amounts_keep_two_decimals(spark):
-    df = values(spark, "bill", [("1", "1.005"), ("2", "99999999.99"), ("3", "100000000.00")],
-                ["bill_id", "bill_amt"])
+def test_amounts_round_to_two_decimals_and_refuse_overflow(spark):
+    rows = [("1", "1.005"), ("2", "99999999.99"), ("3", "100000000.00"),
+            ("4", "99999999.995"), ("5", "12"), ("6", "1e3")]
+    df = values(spark, "bill", rows, ["bill_id", "bill_amt"])
     got = {r["bill_id"]: r["bill_amt"] for r in df.collect()}
-    assert got == {1: None, 2: Decimal("99999999.99"), 3: None}
+    assert got == {1: Decimal("1.01"), 2: Decimal("99999999.99"), 3: None, 4: None,
+                   5: Decimal("12.00"), 6: None}
     assert df.schema == BILL.schema
 
 
