@@ -68,8 +68,8 @@ def _feature_stages(categories=CATEGORIES, numeric=NUMERIC):
 
 def fit_cancellation_model(rows: DataFrame) -> PipelineModel:
     """Logistic regression of ``cancelled`` on the appointment features."""
-    lr = LogisticRegression(labelCol="cancelled", featuresCol="features", maxIter=30,
-                            regParam=0.01)
+    lr = LogisticRegression(labelCol="cancelled", featuresCol="features", maxIter=25,
+                            regParam=0.01, tol=1e-4)
     return Pipeline(stages=_feature_stages() + [lr]).fit(rows)
 
 
@@ -100,7 +100,16 @@ BILL_NUMERIC = ("age",)
 
 def bill_features(t: Tables) -> DataFrame:
     """Bill rows with the amount and features of their current appointment."""
-    feats = appointment_features(t).select("app_id", "reason", "dept", "specialty", "age")
+    a = current_appointments(t).select("app_id", "patient_id", "doctor_id", "app_date",
+                                       "visit_reason")
+    d = current_doctors(t).select("doctor_id", "dept_id", "specialty")
+    p = current_patients(t).select("patient_id", "dob")
+    feats = (a.join(d, "doctor_id", "left").join(p, "patient_id", "left").select(
+        "app_id",
+        F.coalesce(F.lower(F.trim("visit_reason")), F.lit("none")).alias("reason"),
+        F.coalesce(F.col("dept_id").cast("string"), F.lit("none")).alias("dept"),
+        F.coalesce(F.lower(F.trim("specialty")), F.lit("none")).alias("specialty"),
+        F.coalesce(age_in_years("dob", "app_date"), F.lit(-1)).cast("double").alias("age")))
     return (t.bill.select("bill_id", "app_id", "bill_amt")
             .join(feats, "app_id", "left")
             .fillna({"reason": "none", "dept": "none", "specialty": "none", "age": -1.0})
