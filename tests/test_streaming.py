@@ -74,3 +74,26 @@ def test_restart_neither_loses_nor_repeats(spark, landing):
                            as_of=F.lit("2026-01-01").cast("date")).drop("app_id", "_raw_time",
                                                                          "entered_at")
     assert_same_rows(spark_rows(rows.drop("app_id")), spark_rows(batch))
+
+
+def test_change_feed_stream_restart_equals_batch_merge(spark, tmp_path):
+    src = data_dir("odd")
+    staged = tmp_path / "staged"
+    # late and repeated deliveries land in separate files, in arrival order
+    (read_table(spark, src, "change_request").repartition(5, "change_id")
+     .write.parquet(str(staged)))
+    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    # the first file is delivered again later, as exact copies
+    shutil.copy(staged / files[0], staged / "zz-redelivered.parquet")
+    files.append("zz-redelivered.parquet")
+    base = tmp_path / "base"
+    (base / "change_request.parquet").mkdir(parents=True)
+    for name in ("appointment", "bill", "patient", "doctor"):
+        shutil.copy(os.path.join(src, f"{name}.parquet"), base / f"{name}.parquet")
+    root = run_folder(spark, "test_change_stream")
+    for chunk in (files[:2], files[2:]):
+        for f in chunk:
+            shutil.copy(staged / f, base / "change_request.parquet" / f)
+        st.run_change_requests(spark, str(base), root, max_files_per_trigger=1)
+    assert_same_rows(spark_rows(st.final_change_requests(spark, root)),
+                     duck_rows(duck(src), change_feed.APPLY_CHANGE_REQUESTS_SQL))
