@@ -10,7 +10,7 @@ Labels start as the node's own id and alternate between groups (minimum
 label of their members) and nodes (minimum label of their groups) until no
 label changes; the result labels every node with the smallest node id of
 its component. Both half-steps are hash aggregates with map-side combining,
-and each round is checkpointed to the shared checkpoint folder so the plan
+and each round's labels are written to the shared work folder so the plan
 does not grow with the number of rounds.
 """
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.session import work_dir
+from clinicflow.session import materialize
 
 
 def connected_components(memberships: DataFrame, node: str = "node", group: str = "group",
@@ -29,17 +29,16 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
     ``component`` is the smallest node id reachable through shared groups.
     Raises if the labels have not settled after ``max_rounds``.
     """
-    work_dir(memberships.sparkSession)
-    edges = (memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
-             .filter(F.col("n").isNotNull() & F.col("g").isNotNull())
-             .distinct().checkpoint())
+    edges = materialize(memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
+                        .filter(F.col("n").isNotNull() & F.col("g").isNotNull())
+                        .distinct(), "edges")
     labels = edges.groupBy("g").agg(F.min("n").alias("label"))
-    labels = (edges.join(labels, "g").groupBy("n").agg(F.min("label").alias("label"))
-              .checkpoint())
+    labels = materialize(edges.join(labels, "g").groupBy("n")
+                         .agg(F.min("label").alias("label")), "labels")
     for _ in range(max_rounds):
         group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        new = (edges.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("label"))
-               .checkpoint())
+        new = materialize(edges.join(group_min, "g").groupBy("n")
+                          .agg(F.min("gl").alias("label")), "labels")
         changed = (new.join(labels.withColumnRenamed("label", "old"), "n")
                       .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = new

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.session import work_dir
+from clinicflow.session import materialize
 
 # Most rows a side may have to be copied to every executor.
 BROADCAST_ROW_LIMIT = 200_000
@@ -15,11 +15,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Broadcast ``df`` only when it has at most ``max_rows`` rows.
 
     ``df`` is computed once: at most ``max_rows + 1`` of its rows are
-    checkpointed to the shared checkpoint folder and counted. When they are
-    all of it, the checkpoint itself is broadcast (nothing is computed
+    written to the shared work folder and counted. When they are all of
+    it, the written copy is broadcast (nothing is computed
     twice); beyond the limit the plain DataFrame is returned and the join
     falls back to a shuffle join, split by adaptive execution if skewed.
     """
-    work_dir(df.sparkSession)
-    probe = df.limit(max_rows + 1).checkpoint()
+    probe = materialize(df.limit(max_rows + 1), "broadcast_probe")
     return F.broadcast(probe) if probe.count() <= max_rows else df

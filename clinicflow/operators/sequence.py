@@ -7,9 +7,9 @@ sorted within each partition; ``monotonically_increasing_id`` then encodes
 row per partition and so bounded by the partition count, are turned into
 running offsets and broadcast back. No step collects rows into one task.
 
-The tagged rows are checkpointed to the shared checkpoint folder before
-they are counted, so the numbering is fixed once even if executors are
-lost and stages recomputed.
+The tagged rows are written to the shared work folder before they are
+counted, so the numbering is fixed once even if executors are lost and
+stages recomputed.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.session import work_dir
+from clinicflow.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -37,12 +37,10 @@ def number_rows(df: DataFrame, order: Sequence[str], start: int, column: str,
     Rows equal in every order column are interchangeable.
     """
     spark = df.sparkSession
-    work_dir(spark)  # make sure a checkpoint folder is configured
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.asc_nulls_last(c) for c in order]
-    tagged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .checkpoint())
+    tagged = materialize(df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+                           .withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     part = F.shiftrightunsigned("_mid", _ROW_BITS)
     row = F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)
     counts = tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))

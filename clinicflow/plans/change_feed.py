@@ -23,7 +23,7 @@ from clinicflow.operators import integrity as ck
 from clinicflow.operators.current import latest_per_key
 from clinicflow.operators.joins import broadcast_if_small
 from clinicflow.plans.common import CUR_DOCTOR
-from clinicflow.session import run_folder
+from clinicflow.session import materialize, run_folder
 from clinicflow.sources.schema import CHILDREN, PAYMENT_VALUES, STATUS_VALUES, spec
 from clinicflow.sources.store import TableStore
 from clinicflow.sources.tables import Tables
@@ -140,7 +140,7 @@ def apply_change_feed(spark: SparkSession, tables: Tables, store: TableStore) ->
     Every run recomputes from the stored base tables and the full feed, so a
     rerun after a stop writes the same tables: no request is applied twice.
     """
-    requests = normalized_requests(tables.change_request).checkpoint()
+    requests = materialize(normalized_requests(tables.change_request), "requests")
 
     def merge_and_write(table: str):
         rows, refused = merge_requests(getattr(tables, table), table, requests,

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from clinicflow.functions.time import utc_date, visit_time
 from clinicflow.operators import integrity as ck
 from clinicflow.operators.sequence import fill_missing_keys
-from clinicflow.session import run_folder
+from clinicflow.session import materialize, run_folder
 from clinicflow.sources.schema import (APPOINTMENT_DEFAULT_DAYS_AHEAD, APPOINTMENT_DEFAULTS,
                                        LOAD_ORDER, PAYMENT_VALUES, STATUS_VALUES, TableSpec,
                                        spec)
@@ -121,13 +121,14 @@ def check_batch(table: str, batch: DataFrame, parents: dict[str, DataFrame] | No
                 start: int | None = None, as_of: dt.date | str | None = None) -> IngestResult:
     """Fill and check ``batch`` without writing anything.
 
-    The filled rows and the violations are checkpointed once, so the rows
+    The filled rows and the violations are written once, so the rows
     checked are exactly the rows a later commit writes.
     """
     t = spec(table)
     as_of_col = F.lit(as_of).cast("date") if as_of is not None else None
-    filled = prepare(batch, t, start, as_of_col).checkpoint()
-    violations = batch_violations(filled, t, parents or {}).checkpoint()
+    filled = materialize(prepare(batch, t, start, as_of_col), f"{table}_filled")
+    violations = materialize(batch_violations(filled, t, parents or {}),
+                             f"{table}_violations")
     n_bad = violations.count()
     rows = filled.select(*t.stored_columns)
     return IngestResult(table, rows, violations, filled.count(), n_bad, n_bad == 0)

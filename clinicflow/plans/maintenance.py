@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clinicflow.operators import changes
 from clinicflow.operators import integrity as ck
 from clinicflow.plans.common import CUR_APPOINTMENT, CUR_PATIENT, current
-from clinicflow.session import run_folder
+from clinicflow.session import materialize, run_folder
 from clinicflow.sources.schema import PAYMENT_VALUES, STATUS_VALUES, spec
 from clinicflow.sources.store import TableStore
 from clinicflow.sources.tables import Tables, read_table
@@ -85,7 +85,8 @@ def update_where(spark: SparkSession, base_dir: str, table: str = "doctor",
     changed = changes.update_where(old.filter(F.coalesce(pred, F.lit(False))), F.lit(True),
                                    {c: F.expr(e) for c, e in assignments.items()})
     parents = {p: getattr(t, p) for p, _ in spec(table).references.values()}
-    violations = changed_row_violations(new, changed, table, parents).checkpoint()
+    violations = materialize(changed_row_violations(new, changed, table, parents),
+                             "update_violations")
     store = _store(spark, "update_where", out_root)
     store.append(table + "_violations", violations)
     if violations.isEmpty():

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.time import age_in_years, utc_date, visit_hour
 from clinicflow.plans.common import current_appointments, current_doctors, current_patients
+from clinicflow.session import materialize
 from clinicflow.sources.tables import Tables
 
 CATEGORIES = ("reason", "dept", "specialty")
@@ -85,7 +86,7 @@ def cancellation_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Trained on resolved appointments (Completed or Cancelled).
     """
-    feats = appointment_features(Tables(spark, base_dir)).checkpoint()
+    feats = materialize(appointment_features(Tables(spark, base_dir)), "features")
     resolved = feats.filter(F.col("status").isin("Completed", "Cancelled"))
     model = fit_cancellation_model(resolved)
     open_ = feats.filter(F.col("status").eqNullSafe("Scheduled"))
@@ -130,7 +131,7 @@ def bill_model_r2(rows: DataFrame, seed: int = 7) -> float:
 
 def bill_amount_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted amount of every bill from visit reason, specialty, department, age."""
-    rows = bill_features(Tables(spark, base_dir)).checkpoint()
+    rows = materialize(bill_features(Tables(spark, base_dir)), "bill_features")
     model = fit_bill_model(rows.filter(F.col("amount").isNotNull()))
     return model.transform(rows).select(
         "bill_id", "app_id", "bill_amt",

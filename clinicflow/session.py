@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every clinicflow job relies on: UTC calendar days, adaptive
 # execution (partition coalescing and skew-join splitting) and Arrow for the
@@ -91,3 +91,17 @@ def work_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the work folder for one run of ``job``."""
     return f"{work_dir(spark)}/clinicflow/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet below the work folder and read it back.
+
+    Cuts lineage like a checkpoint: later stages (and recomputation after a
+    lost executor) start from the written files, so values fixed here, such
+    as generated keys, never change. Parquet is columnar, so re-reads prune
+    columns. The work folder is scratch space and needs its own retention.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, f"materialized/{label}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -19,7 +19,7 @@ from clinicflow.functions.time import utc_date
 from clinicflow.operators.current import unpack_version, version_order
 from clinicflow.plans import ingest
 from clinicflow.plans.change_feed import merge_requests, normalized_requests, referenced_keys
-from clinicflow.session import run_folder
+from clinicflow.session import materialize, run_folder
 from clinicflow.sources.schema import APPOINTMENT, CHANGE_REQUEST
 from clinicflow.sources.store import TableStore
 from clinicflow.sources.tables import Tables
@@ -145,7 +145,8 @@ def run_appointment_ingest(spark: SparkSession, base_dir: str, root: str, start:
         before = read_batches(spark, f"{root}/ledger", LEDGER_SCHEMA, before=batch_id)
         offset = before.agg(F.coalesce(F.sum("keys_used"), F.lit(0))).first()[0]
         as_of_col = F.lit(as_of).cast("date") if as_of is not None else None
-        filled = ingest.prepare(batch, APPOINTMENT, start + offset, as_of_col).checkpoint()
+        filled = materialize(ingest.prepare(batch, APPOINTMENT, start + offset, as_of_col),
+                             "stream_filled")
         earlier = read_batches(spark, f"{root}/rows", stored, before=batch_id)
         violations = ingest.batch_violations(filled, APPOINTMENT, parents,
                                              earlier_keys=earlier.select("app_id"))
