@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clinicflow.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+_TIE_SEED = 20240101
 
 
 def default_order(df: DataFrame, key: str, ts: str = "entered_at") -> list[str]:
@@ -38,9 +39,15 @@ def number_rows(df: DataFrame, order: Sequence[str], start: int, column: str,
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.asc_nulls_last(c) for c in order]
-    tagged = materialize(df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
-                           .withColumn("_mid", F.monotonically_increasing_id()), "numbered")
+    # rows equal in every order column are interchangeable: a seeded random
+    # last key lets range partitioning split a large group of such copies
+    # instead of sending it to one task (rand is reproducible per partition,
+    # so a retried task draws the same values)
+    sort = [F.asc_nulls_last(c) for c in order] + [F.col("_tie")]
+    tagged = materialize(df.withColumn("_tie", F.rand(_TIE_SEED))
+                           .repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+                           .withColumn("_mid", F.monotonically_increasing_id())
+                           .drop("_tie"), "numbered")
     part = F.shiftrightunsigned("_mid", _ROW_BITS)
     row = F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)
     counts = tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))

@@ -112,3 +112,13 @@ def test_reload_counts_equal_standalone_ingests(spark):
         assert summary[table]["violations"] == alone
         assert summary[table]["input_rows"] == spark.read.parquet(
             f"{base}/{table}.parquet").count()
+
+
+def test_a_large_group_of_copies_is_spread_over_partitions(spark):
+    rows = [(1, "same")] * 3000 + [(i, f"v{i}") for i in range(100)]
+    df = spark.createDataFrame(rows, "a int, b string")
+    out = number_rows(df, ["a", "b"], 1, "k", partitions=8)
+    sizes = [r[1] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert sorted(r["k"] for r in out.collect()) == list(range(1, 3101))
+    # the copies are split across range partitions instead of filling one task
+    assert max(sizes) < 2000
