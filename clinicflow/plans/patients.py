@@ -1,15 +1,17 @@
 """Patient reports: visit histories, revisits, cancellations, households.
 
-Per-patient sequences (revisit intervals, cancellation runs) are windows
-partitioned by patient; everything else is a grouped aggregate.
+Per-patient sequences (revisit intervals, cancellation runs) use a global
+visit order numbered in parallel, so a patient with a huge history is split
+across tasks; everything else is a grouped aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.functions.time import age_in_years, month_start
+from clinicflow.operators.sequence import number_rows
 from clinicflow.plans.common import (CUR_APPOINTMENT, CUR_DOCTOR, CUR_PATIENT,
                                      current_appointments, current_doctors,
                                      current_patients)
@@ -33,35 +35,53 @@ def patient_visit_history(spark: SparkSession, base_dir: str) -> DataFrame:
         F.countDistinct(F.when(done, F.col("doctor_id"))).alias("doctors_seen"))
 
 
+def _ordered_visits(a: DataFrame) -> DataFrame:
+    """Visits with ``g``: their position in (patient, visit date, key) order.
+
+    The order is global and built by range partitioning, so one patient's
+    visits may span several tasks: no patient is ever processed in one task,
+    however many visits it has.
+    """
+    return number_rows(a, ["patient_id", "app_date", "app_id"], 0, "g")
+
+
 def patient_revisit_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each completed visit, days since the patient's previous completed visit."""
+    """For each completed visit, days since the patient's previous completed visit.
+
+    The previous visit is the one at position ``g - 1`` in the global visit
+    order, if it belongs to the same patient: an equi-join on a unique
+    position instead of a window per patient.
+    """
     a = current_appointments(Tables(spark, base_dir)).filter(
-        _completed() & F.col("patient_id").isNotNull() & F.col("app_date").isNotNull())
-    w = Window.partitionBy("patient_id").orderBy("app_date", "app_id")
-    prev_date = F.lag("app_date").over(w)
-    return a.select("app_id", "patient_id", "app_date",
-                    F.lag("app_id").over(w).alias("prev_app_id"),
-                    F.datediff("app_date", prev_date).cast("int").alias("days_since_prev"))
+        _completed() & F.col("patient_id").isNotNull() & F.col("app_date").isNotNull()
+    ).select("app_id", "patient_id", "app_date")
+    visits = _ordered_visits(a)
+    before = visits.select((F.col("g") + 1).alias("g"), F.col("patient_id").alias("p_prev"),
+                           F.col("app_id").alias("id_prev"), F.col("app_date").alias("d_prev"))
+    joined = visits.join(before, "g", "left")
+    same = F.col("p_prev") == F.col("patient_id")
+    return joined.select(
+        "app_id", "patient_id", "app_date",
+        F.when(same, F.col("id_prev")).alias("prev_app_id"),
+        F.when(same, F.datediff("app_date", "d_prev")).cast("int").alias("days_since_prev"))
 
 
 def repeat_cancellers(spark: SparkSession, base_dir: str, min_run: int = 3) -> DataFrame:
     """Patients with a run of at least ``min_run`` consecutive cancellations.
 
-    Gaps and islands: within a patient, the difference between the position
-    among all appointments and the position among cancelled ones is constant
-    along a run of cancellations.
+    Gaps and islands on global positions: along a run of cancellations both
+    the position among all visits and the position among cancelled visits
+    grow by one, so their difference names the run; runs and patients are
+    then plain aggregates (combined map-side), never a window per patient.
     """
     a = current_appointments(Tables(spark, base_dir)).filter(
-        F.col("patient_id").isNotNull() & F.col("app_date").isNotNull())
-    cancelled = F.col("status").eqNullSafe("Cancelled")
-    order = ("app_date", F.asc_nulls_last("app_id"))
-    pos = F.row_number().over(Window.partitionBy("patient_id").orderBy(*order))
-    marked = a.select("patient_id", "app_date", "app_id", cancelled.alias("c"),
-                      pos.alias("pos"))
-    runs = (marked.filter("c")
-            .withColumn("island", F.col("pos") - F.row_number().over(
-                Window.partitionBy("patient_id").orderBy(*order)))
-            .groupBy("patient_id", "island").agg(F.count(F.lit(1)).alias("run")))
+        F.col("patient_id").isNotNull() & F.col("app_date").isNotNull()
+    ).select("app_id", "patient_id", "app_date", "status")
+    visits = _ordered_visits(a)
+    cancelled = visits.filter(F.col("status").eqNullSafe("Cancelled")).select("patient_id", "g")
+    runs = (number_rows(cancelled, ["g"], 0, "c")
+            .groupBy("patient_id", (F.col("g") - F.col("c")).alias("island"))
+            .agg(F.count(F.lit(1)).alias("run")))
     return (runs.groupBy("patient_id")
             .agg(F.max("run").cast("int").alias("longest_run"),
                  F.count(F.when(F.col("run") >= min_run, 1)).cast("int").alias("runs"))
