@@ -14,7 +14,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.functions.time import age_in_years, utc_date, visit_hour
@@ -29,17 +29,24 @@ NUMERIC = ("weekday", "hour", "lead_days", "age", "prior_cancel_rate", "prior_vi
 def appointment_features(t: Tables) -> DataFrame:
     """One row per current appointment with model features and ``cancelled``.
 
-    ``prior_cancel_rate`` uses only the patient's earlier appointments (by
-    visit date), so training rows never see their own outcome.
+    ``prior_cancel_rate`` is the patient's cancellation rate over their other
+    resolved appointments (the row's own outcome left out), so training rows
+    never see their label; it comes from per-patient aggregates joined back,
+    which adaptive execution splits if one patient is very large.
     """
     a = current_appointments(t)
     d = current_doctors(t).select("doctor_id", "dept_id", "specialty")
     p = current_patients(t).select("patient_id", "dob")
     cancelled = F.col("status").eqNullSafe("Cancelled").cast("double")
     resolved = F.col("status").isin("Completed", "Cancelled").cast("double")
-    earlier = (Window.partitionBy("patient_id").orderBy(F.unix_date("app_date"))
-               .rangeBetween(Window.unboundedPreceding, -1))
-    j = a.join(d, "doctor_id", "left").join(p, "patient_id", "left")
+    history = (a.filter(F.col("patient_id").isNotNull()).groupBy("patient_id")
+               .agg(F.sum(cancelled).alias("p_cancelled"), F.sum(resolved).alias("p_resolved")))
+    own_c = F.coalesce(cancelled, F.lit(0.0))
+    own_r = F.coalesce(resolved, F.lit(0.0))
+    others_r = F.coalesce(F.col("p_resolved"), F.lit(0.0)) - own_r
+    others_c = F.coalesce(F.col("p_cancelled"), F.lit(0.0)) - own_c
+    j = (a.join(d, "doctor_id", "left").join(p, "patient_id", "left")
+          .join(history, "patient_id", "left"))
     return j.select(
         "app_id", "patient_id", "doctor_id", "app_date", "status",
         F.coalesce(F.lower(F.trim("visit_reason")), F.lit("none")).alias("reason"),
@@ -50,10 +57,8 @@ def appointment_features(t: Tables) -> DataFrame:
         F.coalesce(F.datediff("app_date", utc_date("entered_at")), F.lit(0))
         .cast("double").alias("lead_days"),
         F.coalesce(age_in_years("dob", "app_date"), F.lit(-1)).cast("double").alias("age"),
-        F.coalesce(F.try_divide(F.sum(cancelled).over(earlier), F.sum(resolved).over(earlier)),
-                   F.lit(0.0))
-        .alias("prior_cancel_rate"),
-        F.coalesce(F.sum(resolved).over(earlier), F.lit(0.0)).alias("prior_visits"),
+        F.coalesce(F.try_divide(others_c, others_r), F.lit(0.0)).alias("prior_cancel_rate"),
+        others_r.alias("prior_visits"),
         cancelled.alias("cancelled"))
 
 

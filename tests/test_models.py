@@ -61,3 +61,20 @@ def test_registered_models_run_on_tables(spark):
     assert bills.count() == spark.read.parquet(f"{base}/bill.parquet").count()
     fc = models.appointment_volume_forecast(spark, base)
     assert fc.count() > 0 and fc.filter("forecast < 0").count() == 0
+
+
+def test_prior_rate_leaves_out_the_row_itself(spark, tmp_path):
+    from clinicflow.sources.schema import APPOINTMENT, DOCTOR, PATIENT
+    from clinicflow.sources.tables import Tables
+
+    ts = dt.datetime(2025, 1, 1)
+    appts = [(1, dt.date(2025, 2, 1), "09:00", "flu", "Cancelled", "Paid", 7, 1, ts),
+             (2, dt.date(2025, 2, 2), "09:00", "flu", "Completed", "Paid", 7, 1, ts),
+             (3, dt.date(2025, 2, 3), "09:00", "flu", "Scheduled", "Paid", 7, 1, ts)]
+    spark.createDataFrame(appts, APPOINTMENT.schema).write.parquet(
+        str(tmp_path / "appointment.parquet"))
+    spark.createDataFrame([], PATIENT.schema).write.parquet(str(tmp_path / "patient.parquet"))
+    spark.createDataFrame([], DOCTOR.schema).write.parquet(str(tmp_path / "doctor.parquet"))
+    feats = {r["app_id"]: (r["prior_cancel_rate"], r["prior_visits"], r["cancelled"])
+             for r in models.appointment_features(Tables(spark, str(tmp_path))).collect()}
+    assert feats == {1: (0.0, 1.0, 1.0), 2: (1.0, 1.0, 0.0), 3: (0.5, 2.0, 0.0)}
