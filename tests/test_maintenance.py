@@ -107,3 +107,14 @@ def test_feed_rules_on_small_rows(spark, tmp_path):
         *store.current_paths("refused_requests")).collect()}
     assert {(4, "invalid value"), (5, "referenced by child rows"), (7, "invalid value"),
             (9, "unknown column"), (10, "no such row")} <= refused
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_merges_all_four_tables(spark, folder):
+    base = data_dir(folder)
+    store = TableStore(spark, run_folder(spark, "test_feed_all"))
+    out = change_feed.apply_change_feed(spark, Tables(spark, base), store)
+    con = duck(base)
+    for table in change_feed.FEED_TABLES:
+        assert_same_rows(spark_rows(out[table]),
+                         duck_rows(con, change_feed.merged_table_sql(table)))
