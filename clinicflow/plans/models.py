@@ -152,16 +152,18 @@ def daily_department_counts(t: Tables) -> DataFrame:
 
 
 def forecast_from_counts(counts: DataFrame, horizon_days: int = 28,
-                         history_weeks: int = 8) -> DataFrame:
+                         history_weeks: int = 8, last=None) -> DataFrame:
     """Seasonal-average forecast of daily counts per department.
 
     For each department, the expected count of a weekday is the mean count
-    of that weekday over the last ``history_weeks`` weeks before the last
-    visit date (days without visits count as zero); the forecast covers the
-    ``horizon_days`` days after that date. The calendar grid is one row per
-    department and day, so it is bounded by departments × days.
+    of that weekday over the ``history_weeks`` weeks ending at ``last``
+    (days without visits count as zero); the forecast covers the
+    ``horizon_days`` days after it. ``last`` defaults to the latest visit
+    date. The calendar grid is one row per department and day, so it is
+    bounded by departments × days.
     """
-    last = counts.agg(F.max("app_date").alias("last")).scalar()
+    if last is None:
+        last = counts.agg(F.max("app_date").alias("last")).scalar()
     days = history_weeks * 7
     depts = counts.select("dept_id").distinct()
     grid = depts.select("dept_id", F.explode(F.sequence(F.date_sub(last, days - 1), last))
@@ -182,5 +184,12 @@ def forecast_from_counts(counts: DataFrame, horizon_days: int = 28,
 
 def appointment_volume_forecast(spark: SparkSession, base_dir: str,
                                 horizon_days: int = 28) -> DataFrame:
-    """Forecast daily appointments per department for the weeks after the data ends."""
-    return forecast_from_counts(daily_department_counts(Tables(spark, base_dir)), horizon_days)
+    """Forecast daily appointments per department for the weeks after the data ends.
+
+    The data ends on the day of the last booking's arrival: visits are
+    booked ahead, so later visit dates are still filling in and are not used
+    as history; the forecast covers the days after that arrival day.
+    """
+    t = Tables(spark, base_dir)
+    last = t.appointment.agg(F.max(utc_date("entered_at"))).scalar()
+    return forecast_from_counts(daily_department_counts(t), horizon_days, last=last)
