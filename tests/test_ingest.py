@@ -122,3 +122,33 @@ def test_a_large_group_of_copies_is_spread_over_partitions(spark):
     assert sorted(r["k"] for r in out.collect()) == list(range(1, 3101))
     # the copies are split across range partitions instead of filling one task
     assert max(sizes) < 2000
+
+
+def test_reload_resumes_after_a_stop(spark, monkeypatch):
+    from clinicflow.sources.schema import LOAD_ORDER
+
+    base = data_dir("odd")
+    fresh_root = run_folder(spark, "test_reload_fresh")
+    fresh = sorted(map(tuple, ingest.reload_tables(spark, Tables(spark, base), fresh_root)
+                       .collect()))
+    root = run_folder(spark, "test_reload_stopped")
+    real_commit = ingest.commit_batch
+    calls = []
+
+    def stop_on_second(result, store, mode="append"):
+        calls.append(result.table)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        real_commit(result, store, mode)
+
+    monkeypatch.setattr(ingest, "commit_batch", stop_on_second)
+    with pytest.raises(RuntimeError):
+        ingest.reload_tables(spark, Tables(spark, base), root)
+    monkeypatch.setattr(ingest, "commit_batch", real_commit)
+    resumed = sorted(map(tuple, ingest.reload_tables(spark, Tables(spark, base), root).collect()))
+    assert resumed == fresh
+    fresh_store, store = TableStore(spark, fresh_root), TableStore(spark, root)
+    for t in LOAD_ORDER:
+        schema = spark.read.parquet(fresh_store.current_paths(t.name)[0]).schema
+        assert sorted(map(tuple, store.read(t.name, schema).collect())) == \
+            sorted(map(tuple, fresh_store.read(t.name, schema).collect()))
