@@ -10,7 +10,6 @@ appended only when there are none (one bad row refuses the whole batch).
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -218,25 +217,22 @@ def reload_tables(spark: SparkSession, batches: Tables, root: str,
                   as_of: dt.date | str | None = None) -> DataFrame:
     """Rebuild all five tables in ``root`` from their batches, parents first.
 
-    Each table runs its ingest job against its parents' batches (the same
-    check as loading that batch alone), in parent-before-child order. A
-    clean table replaces the stored one; a refused one is left empty. A
-    summary row per table is kept under ``_summary``; rerunning after a stop
-    skips tables whose summary is already written, and recomputes the rest
-    (keys and defaults are deterministic, so the contents are the same).
+    Each table is loaded after its parents and checked against them as just
+    reloaded, so children can refer to keys the parents were given from
+    their sequences, and a refused (empty) parent leaves its children's
+    references unmatched. A clean table replaces the stored one; a refused
+    one is left empty. A summary row per table is kept under ``_summary``;
+    rerunning after a stop skips tables whose summary is already written,
+    and recomputes the rest (keys and defaults are deterministic, so the
+    contents are the same).
     """
     store = TableStore(spark, root)
-    todo = [t for t in LOAD_ORDER if not store.exists(f"_summary_{t.name}")]
-
-    def check(table: TableSpec) -> IngestResult:
-        return check_batch(table.name, getattr(batches, table.name),
-                           _parents_from(batches, table), as_of=as_of)
-
-    # the checks are independent jobs and run side by side; writes follow
-    # in parent-before-child order
-    with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
-        checked = list(pool.map(check, todo))
-    for table, result in zip(todo, checked):
+    for table in LOAD_ORDER:
+        if store.exists(f"_summary_{table.name}"):
+            continue
+        parents = {col: store.read(parent, _stored_schema(spec(parent)))
+                   for col, (parent, _) in table.references.items()}
+        result = check_batch(table.name, getattr(batches, table.name), parents, as_of=as_of)
         commit_batch(result, store, mode="replace")
         row = [(table.name, result.input_rows, result.violation_count, result.written)]
         store.replace(f"_summary_{table.name}", spark.createDataFrame(row, SUMMARY_DDL))

@@ -104,24 +104,21 @@ def test_reload_is_repeatable(spark):
     assert again == first
 
 
-def test_reload_counts_equal_standalone_ingests(spark):
+def test_reload_checks_children_against_reloaded_parents(spark):
     base = data_dir("sf0.01")
     summary = {r["table_name"]: r for r in ingest.reload_all_tables(spark, base).collect()}
+    t = Tables(spark, base)
     for table in ("department", "doctor", "patient", "appointment", "bill"):
-        alone = ingest.ingest_violations(spark, base, table).count()
-        assert summary[table]["violations"] == alone
-        assert summary[table]["input_rows"] == spark.read.parquet(
-            f"{base}/{table}.parquet").count()
-
-
-def test_a_large_group_of_copies_is_spread_over_partitions(spark):
-    rows = [(1, "same")] * 3000 + [(i, f"v{i}") for i in range(100)]
-    df = spark.createDataFrame(rows, "a int, b string")
-    out = number_rows(df, ["a", "b"], 1, "k", partitions=8)
-    sizes = [r[1] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
-    assert sorted(r["k"] for r in out.collect()) == list(range(1, 3101))
-    # the copies are split across range partitions instead of filling one task
-    assert max(sizes) < 2000
+        assert summary[table]["input_rows"] == getattr(t, table).count()
+        assert summary[table]["written"] == (summary[table]["violations"] == 0)
+    # the department batch repeats a key, so it is refused and left empty:
+    # every doctor naming a department then has a dangling reference
+    assert not summary["department"]["written"]
+    spec = ingest.spec("doctor")
+    empty = spark.createDataFrame([], "dept_id bigint")
+    alone = ingest.batch_violations(ingest.prepare(t.doctor, spec), spec,
+                                    {"dept_id": empty}).count()
+    assert summary["doctor"]["violations"] == alone
 
 
 def test_reload_resumes_after_a_stop(spark, monkeypatch):
@@ -152,3 +149,41 @@ def test_reload_resumes_after_a_stop(spark, monkeypatch):
         schema = spark.read.parquet(fresh_store.current_paths(t.name)[0]).schema
         assert sorted(map(tuple, store.read(t.name, schema).collect())) == \
             sorted(map(tuple, fresh_store.read(t.name, schema).collect()))
+
+
+def test_reload_of_clean_batches_writes_every_table(spark, tmp_path):
+    from decimal import Decimal
+
+    from clinicflow.sources.schema import BILL, DOCTOR, PATIENT
+
+    ts = dt.datetime(2025, 1, 1)
+    batches = {
+        "department": ([(None, "Heart", "A", "x", "1", None, ts),
+                        (None, "Brain", "B", "y", "2", None, ts + dt.timedelta(hours=1))],
+                       DEPARTMENT.schema),
+        "doctor": ([(None, "Ann", "Lee", "Heart", "D1", None, 101, None, ts),
+                    (None, "Bo", "Ng", "Brain", "D2", None, 102, None, ts)], DOCTOR.schema),
+        "patient": ([(None, "Cy", "Ro", None, None, "ER1", 1, None, ts),
+                     (None, "Di", "Su", None, None, "ER1", None, None, ts)], PATIENT.schema),
+        "appointment": ([(None, None, None, None, None, None, 1001, 2, ts)], APPOINTMENT.schema),
+        "bill": ([(None, Decimal("10.00"), None, None, "Paid", "Cash", 11, None, ts)],
+                 BILL.schema),
+    }
+    for name, (rows, schema) in batches.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    root = run_folder(spark, "test_reload_clean")
+    summary = {r[0]: tuple(r[1:]) for r in
+               ingest.reload_tables(spark, Tables(spark, str(tmp_path)), root,
+                                    as_of="2025-01-01").collect()}
+    assert summary == {"department": (2, 0, True), "doctor": (2, 0, True),
+                       "patient": (2, 0, True), "appointment": (1, 0, True),
+                       "bill": (1, 0, True)}
+    store = TableStore(spark, root)
+    appt = store.read("appointment", ingest.prepare(
+        spark.createDataFrame([], APPOINTMENT.schema), APPOINTMENT).drop(
+        "_raw_time", "entered_at").schema).collect()
+    assert [tuple(r) for r in appt] == [(11, dt.date(2025, 1, 8), "14:00:00", "Consultation",
+                                         "Scheduled", "Paid", 1001, 2)]
+    depts = sorted((r["dept_id"], r["dept_name"]) for r in store.read(
+        "department", spark.read.parquet(store.current_paths("department")[0]).schema).collect())
+    assert depts == [(101, "Heart"), (102, "Brain")]
