@@ -57,3 +57,30 @@ def test_reference_check_does_not_shuffle_the_child(spark):
 def test_filters_reach_the_scan(spark):
     plan = _plan(workload.patients_of_doctors(spark, data_dir("sf0.001")))
     assert "PushedFilters: [In(doctor_id, [10,6])]" in plan or "In(doctor_id" in plan
+
+
+def test_current_versions_are_combined_before_the_shuffle(spark):
+    from clinicflow.operators.current import latest_per_key
+
+    df = latest_per_key(read_table(spark, data_dir("sf0.001"), "appointment"), "app_id")
+    plan = _plan(df)
+    # a partial min runs map-side, below the exchange on the key
+    partial = plan.index("partial_min")
+    exchange = plan.index("Exchange hashpartitioning(app_id")
+    assert exchange < partial
+
+
+def test_bills_are_reduced_per_appointment_before_the_join(spark):
+    from clinicflow.plans.revenue import _per_doctor
+    from clinicflow.sources.tables import Tables
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(_per_doctor(Tables(spark, data_dir("sf0.001"))))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join = plan.index("Join")
+    # the bill scan sits under an aggregate keyed by app_id below the join
+    below = plan[join:]
+    assert "HashAggregate(keys=[app_id" in below
+    assert below.index("HashAggregate(keys=[app_id") < below.index("bill.parquet")
