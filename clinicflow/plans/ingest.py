@@ -37,6 +37,7 @@ class IngestResult:
     input_rows: int
     violation_count: int
     written: bool
+    violations_stored: bool = False
 
 
 def cut_trailing_spaces(col: str, limit: int) -> Column:
@@ -117,30 +118,42 @@ def batch_violations(rows: DataFrame, table: TableSpec,
 
 
 def check_batch(table: str, batch: DataFrame, parents: dict[str, DataFrame] | None = None,
-                start: int | None = None, as_of: dt.date | str | None = None) -> IngestResult:
-    """Fill and check ``batch`` without writing anything.
-
-    The filled rows and the violations are written once, so the rows
-    checked are exactly the rows a later commit writes.
+                start: int | None = None, as_of: dt.date | str | None = None,
+                store: TableStore | None = None,
+                violations_mode: str = "append") -> IngestResult:
+    """Fill and check ``batch``; write nothing but (with ``store``) its violations.
+
+    The filled rows are written once to the work folder, so the rows checked
+    are exactly the rows a later commit writes. With ``store`` the
+    violations go straight to ``<table>_violations`` there (written once,
+    then counted; ``violations_mode="replace"`` replaces earlier ones, as a
+    full reload does); without it they are kept in the work folder.
     """
     t = spec(table)
     as_of_col = F.lit(as_of).cast("date") if as_of is not None else None
     filled = materialize(prepare(batch, t, start, as_of_col), f"{table}_filled")
-    violations = materialize(batch_violations(filled, t, parents or {}),
-                             f"{table}_violations")
+    found = batch_violations(filled, t, parents or {})
+    if store is None:
+        violations = materialize(found, f"{table}_violations")
+    else:
+        write = store.replace if violations_mode == "replace" else store.append
+        path = write(table + VIOLATIONS_SUFFIX, found)
+        violations = filled.sparkSession.read.schema(found.schema).parquet(path)
     n_bad = violations.count()
     rows = filled.select(*t.stored_columns)
-    return IngestResult(table, rows, violations, filled.count(), n_bad, n_bad == 0)
+    return IngestResult(table, rows, violations, filled.count(), n_bad, n_bad == 0,
+                        violations_stored=store is not None)
 
 
 def commit_batch(result: IngestResult, store: TableStore, mode: str = "append") -> None:
-    """Write a checked batch: violations always, rows only when clean.
+    """Write a checked batch: violations (unless already stored), rows only when clean.
 
     With ``mode="replace"`` a clean batch replaces the table and a refused
     one leaves it empty; with ``"append"`` a refused batch changes nothing.
     """
     table = result.table
-    store.append(table + VIOLATIONS_SUFFIX, result.violations)
+    if not result.violations_stored:
+        store.append(table + VIOLATIONS_SUFFIX, result.violations)
     if mode == "replace":
         if result.written:
             store.replace(table, result.rows)
@@ -154,7 +167,7 @@ def ingest(spark: SparkSession, table: str, batch: DataFrame, store: TableStore,
            parents: dict[str, DataFrame] | None = None, start: int | None = None,
            as_of: dt.date | str | None = None, mode: str = "append") -> IngestResult:
     """Fill and check ``batch``; write it to ``store`` only if it is clean."""
-    result = check_batch(table, batch, parents, start, as_of)
+    result = check_batch(table, batch, parents, start, as_of, store=store)
     commit_batch(result, store, mode)
     return result
 
@@ -232,7 +245,8 @@ def reload_tables(spark: SparkSession, batches: Tables, root: str,
             continue
         parents = {col: store.read(parent, _stored_schema(spec(parent)))
                    for col, (parent, _) in table.references.items()}
-        result = check_batch(table.name, getattr(batches, table.name), parents, as_of=as_of)
+        result = check_batch(table.name, getattr(batches, table.name), parents, as_of=as_of,
+                             store=store, violations_mode="replace")
         commit_batch(result, store, mode="replace")
         row = [(table.name, result.input_rows, result.violation_count, result.written)]
         store.replace(f"_summary_{table.name}", spark.createDataFrame(row, SUMMARY_DDL))

@@ -146,9 +146,10 @@ def test_reload_resumes_after_a_stop(spark, monkeypatch):
     assert resumed == fresh
     fresh_store, store = TableStore(spark, fresh_root), TableStore(spark, root)
     for t in LOAD_ORDER:
-        schema = spark.read.parquet(fresh_store.current_paths(t.name)[0]).schema
-        assert sorted(map(tuple, store.read(t.name, schema).collect())) == \
-            sorted(map(tuple, fresh_store.read(t.name, schema).collect()))
+        for name in (t.name, t.name + ingest.VIOLATIONS_SUFFIX):
+            schema = spark.read.parquet(fresh_store.current_paths(name)[0]).schema
+            assert sorted(map(tuple, store.read(name, schema).collect())) == \
+                sorted(map(tuple, fresh_store.read(name, schema).collect()))
 
 
 def test_reload_of_clean_batches_writes_every_table(spark, tmp_path):
