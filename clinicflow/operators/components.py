@@ -1,17 +1,18 @@
-"""Connected components of entities linked through shared groups.
-
-Links come as memberships ``(node, group)``: two nodes are linked when they
-share a group (a patient seen by two doctors, a phone number held by two
-patient records). Working on memberships instead of node pairs means no
-step ever emits all pairs inside a group, so a group holding a third of
-all nodes costs one row per member, not its square.
-
-Labels start as the node's own id and alternate between groups (minimum
-label of their members) and nodes (minimum label of their groups) until no
-label changes; the result labels every node with the smallest node id of
-its component. Both half-steps are hash aggregates with map-side combining,
-and each round's labels are written to the shared work folder so the plan
-does not grow with the number of rounds.
+"""Connected components, in a number of rounds that grows with the logarithm.
+
+Links come as edges, or as memberships ``(node, group)``: two nodes are linked
+when they share a group (a patient seen by two doctors, a phone number held by
+two patient records). A group becomes a star around its smallest node, so no
+step ever emits all pairs inside a group.
+
+Each round hangs every node's neighbours on the smallest of them, first the
+larger neighbours and then the smaller ones. Distances shrink by a factor each
+time, so a chain of thousands of links takes a handful of rounds, and there are
+never more edges than at the start. When nothing changes any more, every node
+hangs directly on the smallest node of its component.
+
+Each round's smallest neighbours are written to the shared work folder. That
+keeps plans short, and joins to them can split a node with very many neighbours.
 """
 
 from __future__ import annotations
@@ -22,29 +23,49 @@ from pyspark.sql import functions as F
 from clinicflow.session import materialize
 
 
-def connected_components(memberships: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 200) -> DataFrame:
+def _smallest(edges: DataFrame) -> DataFrame:
+    """``(u, m)``: each node and the smallest among it and its neighbours ``v``."""
+    return materialize(edges.groupBy("u").agg(F.min("v").alias("m"))
+                       .select("u", F.least("u", "m").alias("m")), "smallest")
+
+
+def components_of_edges(edges: DataFrame, u: str = "u", v: str = "v") -> DataFrame:
+    """``(node, component)`` for every node with an edge to another node.
+
+    ``component`` is the smallest node that can be reached. Edges have no
+    direction; repeated ones, loops and those with a null end change nothing.
+    """
+    ends = [F.greatest(u, v).alias("u"), F.least(u, v).alias("v")]
+    edges = materialize(edges.filter(F.col(u) != F.col(v)).select(*ends).distinct(), "edges")
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = (both.filter("v > u").join(_smallest(both), "u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        least = _smallest(large)
+        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = materialize(small.unionByName(least.withColumnRenamed("m", "v"))
+                            .filter("u > v").distinct(), "edges")
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")),
+                          F.sum(F.hash("u", "v").cast("long"))).first()
+        if state == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        before = state
+
+
+def connected_components(memberships: DataFrame, node: str = "node",
+                         group: str = "group") -> DataFrame:
     """``(node, component)`` for every node of ``memberships``.
 
     ``component`` is the smallest node id reachable through shared groups.
-    Raises if the labels have not settled after ``max_rounds``.
     """
-    edges = materialize(memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
-                        .filter(F.col("n").isNotNull() & F.col("g").isNotNull())
-                        .distinct(), "edges")
-    labels = edges.groupBy("g").agg(F.min("n").alias("label"))
-    labels = materialize(edges.join(labels, "g").groupBy("n")
-                         .agg(F.min("label").alias("label")), "labels")
-    for _ in range(max_rounds):
-        group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        new = materialize(edges.join(group_min, "g").groupBy("n")
-                          .agg(F.min("gl").alias("label")), "labels")
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "n")
-                      .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    rows = materialize(memberships.select(F.col(node).alias("n"), F.col(group).alias("g"))
+                       .dropna().distinct(), "memberships")
+    centre = materialize(rows.groupBy("g").agg(F.min("n").alias("m")), "centres")
+    linked = components_of_edges(rows.join(centre, "g"), "n", "m")
+    return (rows.select("n").distinct().join(linked, F.col("n") == F.col("node"), "left")
+            .select(F.col("n").alias(node), F.coalesce("component", "n").alias("component")))
 
 
 def with_component_size(labels: DataFrame, node: str, component: str = "component") -> DataFrame:
