@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinicflow.functions.time import visit_time
-from clinicflow.operators.joins import broadcast_if_small
+from clinicflow.session import materialize
 
 VIOLATION_COLUMNS = ("table_name", "rule", "row_key", "detail")
 VIOLATION_DDL = "table_name string, rule string, row_key bigint, detail string"
@@ -60,10 +60,10 @@ def dangling_references_many(checks: list[tuple]) -> DataFrame:
     """Reference violations for several ``(child, table, key, column, parent_keys)``.
 
     The distinct referenced values of every check (a map-side combined
-    aggregate) are outer-joined with the parent keys in one job; only the
-    dangling values survive. They are broadcast after a size check and
-    matched back to the child rows, so no child table is ever shuffled on a
-    (possibly skewed) reference column.
+    aggregate) are outer-joined with the distinct parent keys in one job; only
+    the dangling values survive. They are written down and matched back to the
+    child rows; coming straight from files, they leave adaptive execution free
+    to broadcast them or to split a skewed reference column.
     """
     used, parents = [], []
     for i, (child, _, _, column, parent_keys) in enumerate(checks):
@@ -75,10 +75,10 @@ def dangling_references_many(checks: list[tuple]) -> DataFrame:
     values = union_all(used).distinct()
     # an outer join plus a null test keeps the distinct below the join (an
     # anti-join would be pushed beneath it and see every child row)
-    dangling = broadcast_if_small(
-        values.join(union_all(parents), (F.col("_ref") == F.col("_pref"))
+    dangling = materialize(
+        values.join(union_all(parents).distinct(), (F.col("_ref") == F.col("_pref"))
                     & (F.col("_v") == F.col("_parent")), "left")
-              .filter(F.col("_parent").isNull()).select("_ref", "_v").distinct())
+              .filter(F.col("_parent").isNull()).select("_ref", "_v").distinct(), "dangling")
     found = []
     for i, (child, table, key, column, _) in enumerate(checks):
         mine = dangling.filter(F.col("_ref") == i)

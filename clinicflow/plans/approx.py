@@ -66,12 +66,18 @@ def stratified_bill_sample(spark: SparkSession, base_dir: str, fraction: float =
                            seed: int = 42) -> DataFrame:
     """Each bill row kept independently with probability ``fraction``.
 
-    Bernoulli sampling takes the same expected fraction of every payment
-    method, the empty method included, with no shuffle; the same seed and
-    table give the same sample.
+    This takes the same expected fraction of every payment method, the empty
+    method included. A row is chosen by a seeded hash of its content and, among
+    equal rows, its number, so the same seed and table give the same sample
+    however the table is stored.
     """
-    return Tables(spark, base_dir).bill.sample(withReplacement=False, fraction=fraction,
-                                               seed=seed)
+    bill = Tables(spark, base_dir).bill
+    counted = bill.groupBy(*bill.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    # nulls leave a hash as it is, so which columns are null goes in as well
+    nulls = F.concat(*[F.isnull(c).cast("string") for c in bill.columns])
+    draw = F.pmod(F.xxhash64(F.lit(seed), nulls, "_copy", *bill.columns), F.lit(1 << 53))
+    return copies.filter(draw < fraction * (1 << 53)).select(*bill.columns)
 
 
 # Reference SQL (DuckDB): the exact answer, which the per-doctor counts give.

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.functions.time import utc_date
-from clinicflow.operators.joins import broadcast_if_small
 from clinicflow.plans.common import CUR_APPOINTMENT, current_appointments
 from clinicflow.sources.tables import Tables
 
@@ -122,16 +121,15 @@ def receivables_aging(spark: SparkSession, base_dir: str,
 def bill_amount_outliers(spark: SparkSession, base_dir: str, threshold: float = 3.0) -> DataFrame:
     """Bills more than ``threshold`` population deviations above their method's mean.
 
-    Statistics are a partial/final aggregate per payment method; the
-    per-method table is broadcast after a size check, so the few large
-    method groups are never shuffled into one task each.
+    Statistics are a partial/final aggregate per payment method. They are
+    tiny next to the bills, which adaptive execution sees when they are done;
+    if they weren't, it would split the large methods instead.
     """
     b = Tables(spark, base_dir).bill
     amt = F.col("bill_amt").cast("double")
     stats = (b.groupBy(F.col("pay_method").alias("method"))
               .agg(F.avg(amt).alias("mean"), F.stddev_pop(amt).alias("sd"))
               .filter(F.col("sd") > 0))
-    stats = broadcast_if_small(stats)
     joined = b.select("bill_id", "pay_method", "bill_amt").join(
         stats, F.col("pay_method").eqNullSafe(F.col("method")))
     z = F.try_divide(F.col("bill_amt").cast("double") - F.col("mean"), F.col("sd"))

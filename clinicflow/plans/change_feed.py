@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from clinicflow.operators import integrity as ck
 from clinicflow.operators.current import latest_per_key
-from clinicflow.operators.joins import broadcast_if_small
 from clinicflow.plans.common import CUR_DOCTOR
 from clinicflow.session import materialize, run_folder
 from clinicflow.sources.schema import CHILDREN, PAYMENT_VALUES, STATUS_VALUES, spec
@@ -119,11 +118,10 @@ def merge_requests(rows: DataFrame, table: str, requests: DataFrame,
         F.max(F.when(F.col("column_name") == c,
                      F.struct(F.lit(True).alias("set"), F.col("new_value").alias("v"))))
         .alias(f"_set_{c}") for c in columns])
-    # both sides are at most one row per requested key: broadcast them when
-    # a size check allows, else both joins share one shuffle on the key
-    removed = broadcast_if_small(deletes.select("target_id").distinct())
+    # both sides have at most one row for each requested key
+    removed = deletes.select("target_id").distinct()
     kept = rows.join(removed, F.col(key) == F.col("target_id"), "left_anti")
-    merged = kept.join(broadcast_if_small(pivot), F.col(key) == F.col("target_id"), "left")
+    merged = kept.join(pivot, F.col(key) == F.col("target_id"), "left")
     out = merged.select(*[
         F.when(F.col(f"_set_{c}.set"), parse_value(F.col(f"_set_{c}.v"),
                                                    t.schema[c].dataType))

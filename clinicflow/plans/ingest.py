@@ -83,27 +83,33 @@ def prepare(batch: DataFrame, table: TableSpec, start: int | None = None,
 
 def batch_violations(rows: DataFrame, table: TableSpec,
                      parents: dict[str, DataFrame],
-                     earlier_keys: DataFrame | None = None) -> DataFrame:
+                     earlier: DataFrame | None = None) -> DataFrame:
     """Rule violations of a filled batch (see ``prepare``).
 
     ``parents`` maps a reference column to the parent rows it must match.
-    ``earlier_keys`` (one ``key`` column) are keys already loaded: a batch
-    key that repeats one of them is reported too, counting all holders.
+    ``earlier`` are the rows already loaded: a key or licence number of the
+    batch that repeats one of theirs is reported too, counting all holders.
     """
     name, key = table.name, table.key
-    if earlier_keys is None:
+    if earlier is None:
         found = [ck.key_repeated(rows, name, key)]
     else:
         keys = rows.select(key)
-        found = [ck.key_repeated(keys.unionByName(earlier_keys.select(key)), name, key)
-                 .join(keys.select(F.col(key).alias("row_key")), "row_key", "left_semi")]
+        found = [ck.key_repeated(keys.unionByName(earlier.select(key)), name, key)
+                 .join(keys.select(F.col(key).alias("row_key")), "row_key", "left_semi")
+                 .select(*ck.VIOLATION_COLUMNS)]
     limits = dict(table.limits)
     checks = []
     if name == "department":
         checks.append(ck.too_long_check("dept_phone", limits.pop("dept_phone"),
                                         "dept_phone_length"))
     if name == "doctor":
-        found.append(ck.value_repeated(rows, name, "doctor_num", "doctor_num_repeated"))
+        nums = rows.select("doctor_num")
+        if earlier is not None:
+            nums = nums.unionByName(earlier.select("doctor_num"))
+        found.append(ck.value_repeated(nums, name, "doctor_num", "doctor_num_repeated").join(
+            rows.select(F.col("doctor_num").alias("detail")), "detail", "left_semi")
+            .select(*ck.VIOLATION_COLUMNS))
     refs = [(rows, name, key, column, parents[column].select(parent_key))
             for column, (parent, parent_key) in table.references.items() if column in parents]
     if refs:
@@ -119,8 +125,8 @@ def batch_violations(rows: DataFrame, table: TableSpec,
 
 def check_batch(table: str, batch: DataFrame, parents: dict[str, DataFrame] | None = None,
                 start: int | None = None, as_of: dt.date | str | None = None,
-                store: TableStore | None = None,
-                violations_mode: str = "append") -> IngestResult:
+                store: TableStore | None = None, violations_mode: str = "append",
+                earlier: DataFrame | None = None) -> IngestResult:
     """Fill and check ``batch``; write nothing but (with ``store``) its violations.
 
     The filled rows are written once to the work folder, so the rows checked
@@ -132,7 +138,7 @@ def check_batch(table: str, batch: DataFrame, parents: dict[str, DataFrame] | No
     t = spec(table)
     as_of_col = F.lit(as_of).cast("date") if as_of is not None else None
     filled = materialize(prepare(batch, t, start, as_of_col), f"{table}_filled")
-    found = batch_violations(filled, t, parents or {})
+    found = batch_violations(filled, t, parents or {}, earlier)
     if store is None:
         violations = materialize(found, f"{table}_violations")
     else:
@@ -166,53 +172,82 @@ def commit_batch(result: IngestResult, store: TableStore, mode: str = "append")
 def ingest(spark: SparkSession, table: str, batch: DataFrame, store: TableStore,
            parents: dict[str, DataFrame] | None = None, start: int | None = None,
            as_of: dt.date | str | None = None, mode: str = "append") -> IngestResult:
-    """Fill and check ``batch``; write it to ``store`` only if it is clean."""
-    result = check_batch(table, batch, parents, start, as_of, store=store)
+    """Fill and check ``batch``; write it to ``store`` only if it is clean.
+
+    An append is checked against the rows already stored, and its sequence
+    goes on after the last key that any earlier load has drawn.
+    """
+    t, earlier = spec(table), None
+    start = t.sequence_start if start is None else start
+    if mode == "append":
+        if store.exists(table):
+            earlier = store.read(table, _stored_schema(t))
+        start = max(start, next_key(store, table))
+        drawn = batch.filter(F.col(t.key).isNull()).count()
+        # noted before any row is written, so a stopped load leaves a gap and no repeats
+        store.append(SEQUENCE_PREFIX + table,
+                     spark.createDataFrame([(start + drawn,)], SEQUENCE_DDL))
+    result = check_batch(table, batch, parents, start, as_of, store=store, earlier=earlier)
     commit_batch(result, store, mode)
     return result
 
 
+SEQUENCE_PREFIX, SEQUENCE_DDL = "_next_key_", "next_key bigint"
+
+
+def next_key(store: TableStore, table: str) -> int:
+    """The first key that no load into ``store`` has drawn from the table's sequence."""
+    noted = store.read(SEQUENCE_PREFIX + table,
+                       T.StructType([T.StructField("next_key", T.LongType())]))
+    return noted.agg(F.max("next_key")).first()[0] or 0
+
+
 def _parents_from(tables: Tables, table: TableSpec) -> dict[str, DataFrame]:
     return {col: getattr(tables, parent) for col, (parent, _) in table.references.items()}
 
 
 def _ingest_job(spark: SparkSession, base_dir: str, table: str,
-                start: int | None = None, as_of=None) -> DataFrame:
+                start: int | None = None, as_of=None, root: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
-    store = TableStore(spark, run_folder(spark, f"ingest_{table}"))
+    store = TableStore(spark, root or run_folder(spark, f"ingest_{table}"))
     result = ingest(spark, table, getattr(t, table), store,
                     _parents_from(t, spec(table)), start, as_of)
     return result.rows
 
 
-def ingest_departments(spark: SparkSession, base_dir: str, start: int = 101) -> DataFrame:
+def ingest_departments(spark: SparkSession, base_dir: str, start: int = 101,
+        root: str | None = None) -> DataFrame:
     """Load the department batch; returns the filled rows."""
-    return _ingest_job(spark, base_dir, "department", start)
+    return _ingest_job(spark, base_dir, "department", start, root=root)
 
 
-def ingest_doctors(spark: SparkSession, base_dir: str, start: int = 1) -> DataFrame:
+def ingest_doctors(spark: SparkSession, base_dir: str, start: int = 1,
+        root: str | None = None) -> DataFrame:
     """Load the doctor batch against the departments; returns the filled rows."""
-    return _ingest_job(spark, base_dir, "doctor", start)
+    return _ingest_job(spark, base_dir, "doctor", start, root=root)
 
 
-def ingest_patients(spark: SparkSession, base_dir: str, start: int = 1001) -> DataFrame:
+def ingest_patients(spark: SparkSession, base_dir: str, start: int = 1001,
+        root: str | None = None) -> DataFrame:
     """Load the patient batch against the doctors; returns the filled rows."""
-    return _ingest_job(spark, base_dir, "patient", start)
+    return _ingest_job(spark, base_dir, "patient", start, root=root)
 
 
 def ingest_appointments(spark: SparkSession, base_dir: str, start: int = 11,
-                        as_of: dt.date | str | None = None) -> DataFrame:
+                        as_of: dt.date | str | None = None,
+                        root: str | None = None) -> DataFrame:
     """Load the appointment batch against patients and doctors.
 
     Without ``as_of`` the defaults are taken as of the day after the batch's
     last arrival.
     """
-    return _ingest_job(spark, base_dir, "appointment", start, as_of)
+    return _ingest_job(spark, base_dir, "appointment", start, as_of, root)
 
 
-def ingest_bills(spark: SparkSession, base_dir: str, start: int = 11) -> DataFrame:
+def ingest_bills(spark: SparkSession, base_dir: str, start: int = 11,
+        root: str | None = None) -> DataFrame:
     """Load the bill batch against the appointments; returns the filled rows."""
-    return _ingest_job(spark, base_dir, "bill", start)
+    return _ingest_job(spark, base_dir, "bill", start, root=root)
 
 
 def ingest_violations(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -234,14 +269,14 @@ def reload_tables(spark: SparkSession, batches: Tables, root: str,
     reloaded, so children can refer to keys the parents were given from
     their sequences, and a refused (empty) parent leaves its children's
     references unmatched. A clean table replaces the stored one; a refused
-    one is left empty. A summary row per table is kept under ``_summary``;
-    rerunning after a stop skips tables whose summary is already written,
-    and recomputes the rest (keys and defaults are deterministic, so the
-    contents are the same).
+    one is left empty. Each reload writes a new summary for every table. A
+    table that is a summary ahead was finished by a reload that stopped
+    before the others, so the next call skips it and goes on from there.
     """
     store = TableStore(spark, root)
+    done = {table.name: store.generation(f"_summary_{table.name}") for table in LOAD_ORDER}
     for table in LOAD_ORDER:
-        if store.exists(f"_summary_{table.name}"):
+        if done[table.name] > min(done.values()):
             continue
         parents = {col: store.read(parent, _stored_schema(spec(parent)))
                    for col, (parent, _) in table.references.items()}
@@ -259,10 +294,10 @@ def _stored_schema(table: TableSpec) -> T.StructType:
     return T.StructType([f for f in table.schema.fields if f.name != "entered_at"])
 
 
-def reload_all_tables(spark: SparkSession, base_dir: str,
-                      as_of: dt.date | str | None = None) -> DataFrame:
-    """Reload the five tables from the batches in ``base_dir`` into a fresh folder."""
-    return reload_tables(spark, Tables(spark, base_dir), run_folder(spark, "reload"), as_of)
+def reload_all_tables(spark: SparkSession, base_dir: str, as_of: dt.date | str | None = None,
+                      root: str | None = None) -> DataFrame:
+    """Reload the five tables from the batches in ``base_dir`` into ``root`` (or a fresh folder)."""
+    return reload_tables(spark, Tables(spark, base_dir), root or run_folder(spark, "reload"), as_of)
 
 
 # Reference SQL (DuckDB) for the filled rows of each batch, used by the tests.

@@ -16,7 +16,7 @@ from clinicflow.operators import changes
 from clinicflow.operators import integrity as ck
 from clinicflow.plans.common import CUR_APPOINTMENT, CUR_PATIENT, current
 from clinicflow.session import materialize, run_folder
-from clinicflow.sources.schema import PAYMENT_VALUES, STATUS_VALUES, spec
+from clinicflow.sources.schema import LOAD_ORDER, PAYMENT_VALUES, STATUS_VALUES, spec
 from clinicflow.sources.store import TableStore
 from clinicflow.sources.tables import Tables, read_table
 
@@ -37,32 +37,35 @@ def delete_where(spark: SparkSession, base_dir: str, table: str = "bill",
     return store.read(table, kept.schema)
 
 
-def changed_row_violations(new: DataFrame, changed: DataFrame, table: str,
-                           parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Rule violations an update introduces, checked on the changed rows.
+def updated_table_violations(new: DataFrame, old: DataFrame, table: str, tables: Tables) -> DataFrame:
+    """Rules that the whole table would break after an update.
 
-    Keys and licence numbers must stay unique across the whole new table
-    (only values held by changed rows are reported); references, allowed
-    values and text limits are checked on the changed rows.
+    Those of ``integrity_audit`` for the table itself, and references from its
+    child tables to keys that only the old rows had.
     """
     t = spec(table)
-    found = [ck.key_repeated(new, table, t.key).join(
-        changed.select(F.col(t.key).alias("row_key")), "row_key", "left_semi")]
+    limits, checks = dict(t.limits), [ck.missing_key_check(t.key)]
+    found = [ck.key_repeated(new, table, t.key)]
     if table == "doctor":
-        found.append(ck.value_repeated(new, table, "doctor_num", "doctor_num_repeated").join(
-            changed.select(F.col("doctor_num").alias("detail")), "detail", "left_semi"))
+        found.append(ck.value_repeated(new, table, "doctor_num", "doctor_num_repeated"))
     if table == "department":
-        found.append(ck.too_long(changed, table, t.key, "dept_phone", 15, "dept_phone_length"))
+        checks.append(ck.too_long_check("dept_phone", limits.pop("dept_phone"), "dept_phone_length"))
     if table == "appointment":
-        found.append(ck.values_outside(changed, table, t.key, "status", STATUS_VALUES,
-                                       "status_value"))
-        found.append(ck.values_outside(changed, table, t.key, "payment", PAYMENT_VALUES,
-                                       "payment_value"))
-    refs = [(changed, table, t.key, column, parents[parent].select(parent_key))
+        checks += [ck.allowed_values_check("status", STATUS_VALUES, "status_value"),
+                   ck.allowed_values_check("payment", PAYMENT_VALUES, "payment_value"),
+                   ck.time_check()]
+    found.append(ck.row_checks(new, table, t.key, checks + ck.length_checks(limits)))
+    refs = [(new, table, t.key, column, getattr(tables, parent).select(parent_key))
             for column, (parent, parent_key) in t.references.items()]
+    gone = old.select(t.key).distinct().join(new.select(t.key).distinct(), t.key, "left_anti")
+    for child in LOAD_ORDER:
+        for column, (parent, parent_key) in child.references.items():
+            if parent == table:
+                rows = getattr(tables, child.name)
+                lost = rows.join(gone, rows[column] == gone[parent_key], "left_semi")
+                refs.append((lost, child.name, child.key, column, new.select(parent_key)))
     if refs:
         found.append(ck.dangling_references_many(refs))
-    found.append(ck.text_lengths(changed, table, t.key, t.limits))
     return ck.union_all(found)
 
 
@@ -75,17 +78,14 @@ def update_where(spark: SparkSession, base_dir: str, table: str = "doctor",
                  out_root: str | None = None) -> DataFrame:
     """Set columns (SQL expressions over the old row) where ``predicate`` is true.
 
-    The new version is written only if the changed rows break no rule; the
-    violations, if any, are written beside it. Returns the updated rows.
+    The new version is written only if the whole changed table breaks no rule;
+    the violations, if any, are written beside it. Returns the updated rows.
     """
     t = Tables(spark, base_dir)
     old = getattr(t, table)
     pred = F.expr(predicate)
     new = changes.update_where(old, pred, {c: F.expr(e) for c, e in assignments.items()})
-    changed = changes.update_where(old.filter(F.coalesce(pred, F.lit(False))), F.lit(True),
-                                   {c: F.expr(e) for c, e in assignments.items()})
-    parents = {p: getattr(t, p) for p, _ in spec(table).references.values()}
-    violations = materialize(changed_row_violations(new, changed, table, parents),
+    violations = materialize(updated_table_violations(new, old, table, t),
                              "update_violations")
     store = _store(spark, "update_where", out_root)
     store.append(table + "_violations", violations)

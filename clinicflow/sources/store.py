@@ -47,13 +47,18 @@ class TableStore:
 
     def _next(self, table: str, new_generation: bool) -> str:
         segs = self._segments(table)
-        gen = max((g for g, _, _, _ in segs), default=0)
-        if new_generation or gen == 0:
-            gen, seg = gen + 1, 1
-        else:
+        committed = self.generation(table)
+        if new_generation or committed == 0:
+            gen, seg = max((g for g, _, _, _ in segs), default=0) + 1, 1
+        else:  # never the generation of a replace that was stopped: it would hide the table
+            gen = committed
             seg = max(s for g, s, _, _ in segs if g == gen) + 1
         return f"{self._table_dir(table)}/g{gen:06d}-s{seg:06d}"
 
+    def generation(self, table: str) -> int:
+        """Number of the generation that readers see; 0 if nothing was ever committed."""
+        return max((g for g, _, _, done in self._segments(table) if done), default=0)
+
     def exists(self, table: str) -> bool:
         return any(done for *_, done in self._segments(table))
 

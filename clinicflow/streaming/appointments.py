@@ -3,7 +3,7 @@
 Each job reads its table as a stream with the declared schema, keeps its
 progress in a checkpoint folder below its output root, and runs with an
 available-now trigger (process what has arrived, then stop); run on a
-schedule or with a processing-time trigger for a continuous feed. The
+schedule, with the same ``root``, to go on where the last run stopped. The
 ``final_*`` readers give the job's result from what it has written.
 """
 
@@ -24,7 +24,7 @@ from clinicflow.sources.schema import APPOINTMENT, CHANGE_REQUEST
 from clinicflow.sources.store import TableStore
 from clinicflow.sources.tables import Tables
 from clinicflow.streaming.common import (read_batches, read_table_stream, run_to_end,
-                                         write_batch_once)
+                                         write_batch)
 
 BOOKINGS_SCHEMA = T.StructType([T.StructField("doctor_id", T.LongType()),
                                T.StructField("day", T.DateType()),
@@ -58,7 +58,7 @@ def run_doctor_daily_bookings(spark: SparkSession, base_dir: str, root: str,
               .groupBy("doctor_id", utc_date("entered_at").alias("day"))
               .agg(F.count(F.lit(1)).alias("bookings")))
     q = _start(counts, root, "bookings", mode="update",
-               process=lambda df, bid: write_batch_once(df, f"{root}/bookings", bid))
+               process=lambda df, bid: write_batch(df, f"{root}/bookings", bid))
     run_to_end(q)
 
 
@@ -67,9 +67,10 @@ def final_doctor_daily_bookings(spark: SparkSession, root: str) -> DataFrame:
     return updates.groupBy("doctor_id", "day").agg(F.max("bookings").alias("bookings"))
 
 
-def stream_doctor_daily_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_doctor_daily_bookings(spark: SparkSession, base_dir: str,
+        root: str | None = None) -> DataFrame:
     """Bookings per doctor and day from the appointment feed read as a stream."""
-    root = run_folder(spark, "stream_doctor_daily_bookings")
+    root = root or run_folder(spark, "stream_doctor_daily_bookings")
     run_doctor_daily_bookings(spark, base_dir, root)
     return final_doctor_daily_bookings(spark, root)
 
@@ -90,7 +91,7 @@ def run_dedupe_appointments(spark: SparkSession, base_dir: str, root: str,
     kept = (src.filter(F.col("app_id").isNotNull()).groupBy("app_id")
             .agg(F.min(version_order(cols, "app_id", "entered_at", newest=False)).alias("_m")))
     q1 = _start(kept, root, "keyed", mode="update",
-                process=lambda df, bid: write_batch_once(df, f"{root}/keyed", bid))
+                process=lambda df, bid: write_batch(df, f"{root}/keyed", bid))
     q2 = _start(src.filter(F.col("app_id").isNull()), root, "unkeyed",
                 path=f"{root}/unkeyed")
     run_to_end(q1)
@@ -110,9 +111,10 @@ def final_dedupe_appointments(spark: SparkSession, root: str) -> DataFrame:
     return unpack_version(keyed, cols, "app_id", "entered_at").unionByName(unkeyed)
 
 
-def stream_dedupe_appointments(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_dedupe_appointments(spark: SparkSession, base_dir: str,
+        root: str | None = None) -> DataFrame:
     """The appointment stream without repeated deliveries (first version kept)."""
-    root = run_folder(spark, "stream_dedupe_appointments")
+    root = root or run_folder(spark, "stream_dedupe_appointments")
     run_dedupe_appointments(spark, base_dir, root)
     return final_dedupe_appointments(spark, root)
 
@@ -137,35 +139,47 @@ def run_appointment_ingest(spark: SparkSession, base_dir: str, root: str, start:
     tables = Tables(spark, base_dir)
     parents = {"patient_id": tables.patient, "doctor_id": tables.doctor}
     stored = T.StructType([f for f in APPOINTMENT.schema.fields if f.name != "entered_at"])
+    as_of_col = F.lit(_first_as_of(spark, base_dir, root, as_of))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         used = batch.filter(F.col("app_id").isNull()).count()
-        write_batch_once(spark.createDataFrame([(batch_id, used)], LEDGER_SCHEMA),
+        write_batch(spark.createDataFrame([(batch_id, used)], LEDGER_SCHEMA),
                          f"{root}/ledger", batch_id)
         before = read_batches(spark, f"{root}/ledger", LEDGER_SCHEMA, before=batch_id)
         offset = before.agg(F.coalesce(F.sum("keys_used"), F.lit(0))).first()[0]
-        as_of_col = F.lit(as_of).cast("date") if as_of is not None else None
         filled = materialize(ingest.prepare(batch, APPOINTMENT, start + offset, as_of_col),
                              "stream_filled")
         earlier = read_batches(spark, f"{root}/rows", stored, before=batch_id)
         violations = ingest.batch_violations(filled, APPOINTMENT, parents,
-                                             earlier_keys=earlier.select("app_id"))
-        write_batch_once(filled.select(*stored.names), f"{root}/rows", batch_id)
-        write_batch_once(violations, f"{root}/violations", batch_id)
+                                             earlier=earlier.select("app_id"))
+        write_batch(filled.select(*stored.names), f"{root}/rows", batch_id)
+        write_batch(violations, f"{root}/violations", batch_id)
 
     src = read_table_stream(spark, base_dir, "appointment", max_files_per_trigger)
     run_to_end(_start(src, root, "ingest", process=process))
 
 
+def _first_as_of(spark: SparkSession, base_dir: str, root: str,
+                 as_of: dt.date | str | None) -> dt.date:
+    """The date that defaults count from: fixed at the first start and kept with the progress."""
+    store = TableStore(spark, f"{root}/settings")
+    if not store.exists("as_of"):
+        day = (F.lit(as_of).cast("date") if as_of is not None
+               else ingest.default_as_of(Tables(spark, base_dir).appointment))
+        store.replace("as_of", spark.range(1).select(day.alias("as_of")))
+    return store.read("as_of", T.StructType([T.StructField("as_of", T.DateType())])).first()[0]
+
+
 def final_appointment_ingest(spark: SparkSession, root: str) -> DataFrame:
     stored = T.StructType([f for f in APPOINTMENT.schema.fields if f.name != "entered_at"])
     return read_batches(spark, f"{root}/rows", stored)
 
 
 def stream_appointment_ingest(spark: SparkSession, base_dir: str, start: int = 11,
-                              as_of: dt.date | str | None = None) -> DataFrame:
+                              as_of: dt.date | str | None = None,
+                              root: str | None = None) -> DataFrame:
     """Appointments loaded from the feed read as a stream (keys, defaults, times)."""
-    root = run_folder(spark, "stream_appointment_ingest")
+    root = root or run_folder(spark, "stream_appointment_ingest")
     run_appointment_ingest(spark, base_dir, root, start, as_of)
     return final_appointment_ingest(spark, root)
 
@@ -186,7 +200,7 @@ def run_change_requests(spark: SparkSession, base_dir: str, root: str,
     referenced = referenced_keys(tables, "appointment")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(normalized_requests(batch), f"{root}/requests", batch_id)
+        write_batch(normalized_requests(batch), f"{root}/requests", batch_id)
         seen = read_batches(spark, f"{root}/requests", CHANGE_REQUEST.schema,
                             before=batch_id + 1).dropDuplicates(["change_id"])
         rows, refused = merge_requests(tables.appointment, "appointment", seen, referenced)
@@ -201,9 +215,10 @@ def final_change_requests(spark: SparkSession, root: str) -> DataFrame:
     return TableStore(spark, f"{root}/tables").read("appointment", APPOINTMENT.schema)
 
 
-def stream_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_change_requests(spark: SparkSession, base_dir: str,
+        root: str | None = None) -> DataFrame:
     """The appointment table after applying the change feed read as a stream."""
-    root = run_folder(spark, "stream_change_requests")
+    root = root or run_folder(spark, "stream_change_requests")
     run_change_requests(spark, base_dir, root)
     return final_change_requests(spark, root)
 

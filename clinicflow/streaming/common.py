@@ -3,8 +3,8 @@
 A micro-batch may be replayed after a restart (its offsets are logged
 before it runs, its commit after). Outputs written from ``foreachBatch``
 therefore go to ``<root>/batch_id=<n>/attempt=<id>``; readers take one
-committed attempt per batch, so a replay that already committed writes
-nothing new and a half-written attempt is never read.
+committed attempt per batch, so a replay adds no rows and a half-written
+attempt is never read.
 """
 
 from __future__ import annotations
@@ -62,14 +62,14 @@ def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     return found
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int) -> bool:
-    """Write ``df`` as batch ``batch_id`` unless that batch is already committed."""
-    spark = df.sparkSession
-    if batch_id in committed_batches(spark, root):
-        return False
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write an attempt of batch ``batch_id``.
+
+    A replayed batch is written again: only running it commits the stream's
+    state, without which the next batch can't start.
+    """
     df.write.mode("errorifexists").parquet(
         f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
-    return True
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,

@@ -1,19 +1,19 @@
-"""Exactly-once batch outputs: replays write nothing, partial attempts are ignored."""
+"""Exactly-once batch outputs: replays add no rows, partial attempts are ignored."""
 
 from __future__ import annotations
 
 import os
 
 from clinicflow.session import run_folder
-from clinicflow.streaming.common import committed_batches, read_batches, write_batch_once
+from clinicflow.streaming.common import committed_batches, read_batches, write_batch
 
 
-def test_replayed_batch_is_written_once(spark):
+def test_replayed_batch_counts_once(spark):
     root = run_folder(spark, "test_batches")
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    assert write_batch_once(df, root, 0)
-    assert not write_batch_once(df, root, 0)
-    assert write_batch_once(df.limit(1), root, 1)
+    write_batch(df, root, 0)
+    write_batch(df, root, 0)
+    write_batch(df.limit(1), root, 1)
     assert read_batches(spark, root, df.schema).count() == 3
     assert read_batches(spark, root, df.schema, before=1).count() == 2
 
@@ -26,5 +26,5 @@ def test_half_written_attempt_is_ignored(spark):
     df.write.parquet(partial)
     os.remove(os.path.join(partial, "_SUCCESS"))
     assert committed_batches(spark, root) == {}
-    assert write_batch_once(df, root, 0)
+    write_batch(df, root, 0)
     assert read_batches(spark, root, df.schema).count() == 1

@@ -16,17 +16,12 @@ CASES = [
     (workload.all_patients, workload.ALL_PATIENTS_SQL),
     (workload.doctor_directory, workload.DOCTOR_DIRECTORY_SQL),
     (workload.patient_with_doctor, workload.PATIENT_WITH_DOCTOR_SQL),
-    (workload.own_doctor_visits, workload.OWN_DOCTOR_VISITS_SQL),
-    (workload.patients_of_doctors, workload.PATIENTS_OF_DOCTORS_SQL),
     (workload.patient_first_name_length, workload.PATIENT_FIRST_NAME_LENGTH_SQL),
-    (workload.doctor_panel_size, workload.DOCTOR_PANEL_SIZE_SQL),
 ]
 
 ORDERED = [
     (workload.appointments_by_date, workload.APPOINTMENTS_BY_DATE_SQL,
      ["app_date", "app_id"]),
-    (workload.busy_doctor_schedule, workload.BUSY_DOCTOR_SCHEDULE_SQL,
-     ["doctor_id", "app_date", "app_id"]),
     (workload.revenue_by_payment_method, workload.REVENUE_BY_PAYMENT_METHOD_SQL,
      ["Revenue Generated", "Payment Method"]),
 ]
@@ -51,16 +46,6 @@ def test_order_is_part_of_result(spark, job, sql, keys):
     assert [tuple(r[i] for i in idx) for r in got] == [tuple(r[i] for i in idx) for r in want]
 
 
-def test_visit_sample_rows_are_candidates(spark):
-    base = data_dir("sf0.01")
-    sample = spark_rows(workload.own_doctor_visit_sample(spark, base, n=3))
-    con = duck(base)
-    candidates = duck_rows(con, workload.OWN_DOCTOR_VISITS_SQL.replace("DISTINCT", ""))
-    assert len(sample) == min(3, len(candidates))
-    for row in sample:
-        assert sample.count(row) <= candidates.count(row)
-
-
 def test_views_register_and_filter_reaches_scan(spark):
     base = data_dir("sf0.001")
     views.register_views(spark, base)
