@@ -80,14 +80,14 @@ def remove_repeated_chunks(docs: DataFrame, least: int = LEAST, key: str = "doc_
     Keys are whole numbers, unique and not null.
     """
     texts, table = store(docs, key, text)
-    told = ask(texts, lambda row: Chunks(row).question, range_bits(texts))
+    told = ask(texts, lambda row: Chunks(row).question, range_bits(texts), "told")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
                 chunks = Chunks(row)
-                gone = chunks.removed(row["told"] or [], least)
+                gone = chunks.removed(row["told"], least)
                 sizes = np.diff(chunks.starts)
                 stays = np.repeat(~gone, chunks.high - chunks.low)
                 before = np.concatenate([[0], np.cumsum(stays)])[chunks.starts]
@@ -99,7 +99,7 @@ def remove_repeated_chunks(docs: DataFrame, least: int = LEAST, key: str = "doc_
                      pa.array(np.bincount(chunks.text, minlength=len(sizes)))],
                     ["k", "text", "n_bytes", "n_removed", "n_chunks"])
 
-    result = materialize(texts.join(told, "piece", "left").mapInArrow(
+    result = materialize(told.mapInArrow(
         keep, "k long, text string, n_bytes long, n_removed long, n_chunks long"), "chunk_dedup")
     docs.sparkSession.sql(f"DROP TABLE {table}")
     return result.withColumnRenamed("k", key)

@@ -106,9 +106,7 @@ def remove_long_matches(docs: DataFrame, key: str = "doc_id", text: str = "text"
     bits = range_bits(texts)
 
     for number, question in enumerate(("first", "second", "third"), 1):
-        told = materialize(ask(texts, lambda row, q=question: getattr(Suffixes(row), q), bits), "told")
-        texts = texts.join(told.withColumnRenamed("told", f"told{number}"), "piece", "left")
-        texts = texts.withColumn(f"told{number}", F.coalesce(f"told{number}", F.array()))
+        texts = ask(texts, lambda row, q=question: getattr(Suffixes(row), q), bits, f"told{number}")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

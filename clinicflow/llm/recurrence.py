@@ -9,8 +9,8 @@ one twice as large, so that each fingerprint is moved a logarithmic number of
 times. Two bits come back for each: does a smaller document have it, and does
 it stand in different surroundings somewhere?
 
-The stored pieces are bucketed by number, so that answers come to the texts and
-the texts stay where they are.
+The stored pieces are bucketed by the task that wrote them, a file for each, so
+that answers come to the texts and the texts stay where they are.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.llm.textbytes import pieces, text_bytes
+from clinicflow.session import materialize
 
 #: Bytes of text whose fingerprints one range gathers, on average.
 RANGE_BYTES = 16 << 20
@@ -36,26 +37,28 @@ MIXED = 0
 def store(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, str]:
     """All texts, packed in pieces and written to a table of the warehouse; also its name.
 
-    Columns: piece, ids, starts (of each text) and data. The caller drops the table.
+    Columns: origin (the task that packed it), piece, ids, starts (of each text)
+    and data. The caller drops the table.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        origin = TaskContext.get().partitionId()
+        number = origin << 32
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             data, starts = text_bytes(batch.column(1))
             for low, high in pieces(starts):
                 number += 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number], pa.int64()),
+                    [pa.array([origin], pa.int32()), pa.array([number], pa.int64()),
                      *[pa.array([x.tobytes()], pa.binary()) for x in (
                          ids[low:high].astype("<i8"), starts[low:high + 1] - starts[low],
-                         data[starts[low]:starts[high]])]], ["piece", "ids", "starts", "data"])
+                         data[starts[low]:starts[high]])]], ["origin", "piece", "ids", "starts", "data"])
 
     spark, name = docs.sparkSession, f"text_pieces_{uuid.uuid4().hex}"
     (docs.select(F.col(key).cast("long"), F.col(text))
-     .mapInArrow(pack, "piece long, ids binary, starts binary, data binary")
+     .mapInArrow(pack, "origin int, piece long, ids binary, starts binary, data binary")
      .write.option("compression", "zstd")
-     .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "piece").saveAsTable(name))
+     .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "origin").saveAsTable(name))
     return spark.table(name), name
 
 
@@ -134,8 +137,8 @@ class Levels:
         return self.levels[0][1][at], self.levels[0][2][at]
 
 
-def ask(texts: DataFrame, question: Callable[[dict], Question], bits: int) -> DataFrame:
-    """Put the ``question`` of every stored piece; ``piece`` and ``told``, two bits for each key."""
+def ask(texts: DataFrame, question: Callable[[dict], Question], bits: int, told: str) -> DataFrame:
+    """Put the ``question`` of every stored piece; ``texts`` with the answers in a column ``told``."""
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.schema([("part", pa.int32()), ("piece", pa.int64()), ("keys", pa.binary()),
                           ("base", pa.int64()), ("away", pa.binary()), ("marks", pa.binary())])
@@ -145,7 +148,7 @@ def ask(texts: DataFrame, question: Callable[[dict], Question], bits: int) -> Da
                 yield pa.RecordBatch.from_pylist(list(question(row).rows(row["piece"], bits)), kind)
 
     def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def told(rows: list[tuple]) -> pa.RecordBatch:
+        def answers(rows: list[tuple]) -> pa.RecordBatch:
             levels, out = Levels(), []
             for _, keys, ids, marks in rows:
                 levels.add(keys, ids, marks)
@@ -161,7 +164,7 @@ def ask(texts: DataFrame, question: Callable[[dict], Question], bits: int) -> Da
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
                 if rows and row["part"] != part:
-                    yield told(rows)
+                    yield answers(rows)
                     rows = []
                 part, keys = row["part"], np.frombuffer(row["keys"], np.uint64)
                 ids = row["base"] + np.frombuffer(
@@ -170,15 +173,17 @@ def ask(texts: DataFrame, question: Callable[[dict], Question], bits: int) -> Da
                          else np.ones(len(keys), np.uint32))
                 rows.append((row["piece"], keys, ids, marks))
         if rows:
-            yield told(rows)
+            yield answers(rows)
 
     asked = texts.mapInArrow(put, "part int, piece long, keys binary, base long, away binary, "
                                   "marks binary")
     replies = (asked.repartition(1 << bits, "part").sortWithinPartitions("part")
                .mapInArrow(reply, "piece long, part int, bits binary"))
-    return replies.groupBy("piece").agg(
-        F.sort_array(F.collect_list(F.struct("part", "bits"))).alias("told")).select(
-        "piece", F.col("told.bits").alias("told"))
+    by_origin = materialize(replies.groupBy(F.shiftright("piece", 32).cast("int").alias("origin")).agg(
+        F.collect_list(F.struct("piece", "part", "bits")).alias("replies")), "replies")
+    own = F.sort_array(F.filter("replies", lambda r: r["piece"] == F.col("piece")))["bits"]
+    return (texts.join(by_origin, "origin", "left")
+            .withColumn(told, F.coalesce(own, F.array())).drop("replies"))
 
 
 def range_bits(texts: DataFrame) -> int:
