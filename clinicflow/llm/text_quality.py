@@ -28,8 +28,8 @@ SAMPLE = 20_000
 FEATURES = 1 << 18
 #: Rated texts that must hold a feature for it to get a weight.
 SUPPORT = 5
-#: Standard errors by which the mean grade of the texts that hold a feature must
-#: differ from that of all texts; with this many features, chance seldom gets there.
+#: Standard errors by which the share above some threshold must differ between the
+#: texts that hold a feature and all; with this many features, chance seldom gets there.
 SIGNAL = 4
 ROUNDS, RATE, SHRINK = 150, 0.05, 2e-5
 
@@ -66,8 +66,12 @@ class Model:
         """
         top, n = int(grades.max()), len(grades)
         held = np.bincount(found, minlength=FEATURES)
-        tilt = np.bincount(found, (grades - grades.mean())[texts], FEATURES)
-        enough = (held >= SUPPORT) & (abs(tilt) >= SIGNAL * grades.std() * np.sqrt(held))
+        enough = np.zeros(FEATURES, bool)
+        for k in range(top):
+            better = (grades > k).astype(float)
+            tilt = np.bincount(found, (better - better.mean())[texts], FEATURES)
+            enough |= abs(tilt) >= SIGNAL * better.std() * np.sqrt(held)
+        enough &= held >= SUPPORT
         found, texts = found[enough[found]], texts[enough[found]]
         # the first threshold, and the logarithms of the distances between the next
         reach = np.array([(grades > k).mean() for k in range(top)]).clip(1e-3, 1 - 1e-3)
