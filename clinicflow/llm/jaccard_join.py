@@ -125,7 +125,9 @@ def groups(sets: DataFrame, runs: int) -> DataFrame:
                   .groupBy("n", "a", "b").agg(F.min("node").alias("node")))
         done.append(rows.join(chosen, "node").select("doc", "node", "n"))
         if not last:
-            rows = rows.join(sizes.filter(F.col("n") > SMALL).select("node"), "node")
+            # written down, so that their true number decides how they are joined
+            large = materialize(sizes.filter(F.col("n") > SMALL).select("node"), "large_groups")
+            rows = rows.join(large, "node")
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
@@ -216,7 +218,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     mine = F.pmod(F.xxhash64("doc"), cuts).cast("int")
     placed = met.groupBy("doc").agg(
         F.collect_list(F.struct("node", cuts.alias("cuts"), mine.alias("mine"))).alias("met"))
-    rows = (sets.select("doc", "tokens").join(placed, "doc").join(firsts, "doc")
+    # both sides grow with the corpus, so neither is ever broadcast
+    rows = (sets.select("doc", "tokens").join(placed.join(firsts, "doc").hint("merge"), "doc")
             .select("doc", "tokens", "copies", F.col("met.node").alias("nodes"),
                     F.explode("met").alias("m"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("m.cuts") - 1)))
