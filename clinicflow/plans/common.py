@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from clinicflow.operators.current import latest_per_key
+from clinicflow.session import materialize
 from clinicflow.sources.schema import spec
 from clinicflow.sources.tables import Tables
 
@@ -33,6 +34,16 @@ def current_departments(t: Tables) -> DataFrame:
     return current(t.department, "department")
 
 
+def lookup(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written down, to be joined by key.
+
+    Adaptive execution splits a hot key only where both sides of a join come
+    straight from a shuffle. Current rows come from an aggregate on that same
+    key, so they'd be joined as they are, and the hot key would stay in one task.
+    """
+    return materialize(rows, name)
+
+
 # DuckDB helpers for the reference SQL of the reports: the current version
 # of a table as a common table expression.
 def current_sql(table: str, key: str, columns: list[str]) -> str:

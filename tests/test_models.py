@@ -63,18 +63,24 @@ def test_registered_models_run_on_tables(spark):
     assert fc.count() > 0 and fc.filter("forecast < 0").count() == 0
 
 
-def test_prior_rate_leaves_out_the_row_itself(spark, tmp_path):
+def test_features_hold_only_what_was_known_at_the_booking(spark, tmp_path):
     from clinicflow.sources.schema import APPOINTMENT, DOCTOR, PATIENT
     from clinicflow.sources.tables import Tables
 
-    ts = dt.datetime(2025, 1, 1)
-    appts = [(1, dt.date(2025, 2, 1), "09:00", "flu", "Cancelled", "Paid", 7, 1, ts),
-             (2, dt.date(2025, 2, 2), "09:00", "flu", "Completed", "Paid", 7, 1, ts),
-             (3, dt.date(2025, 2, 3), "09:00", "flu", "Scheduled", "Paid", 7, 1, ts)]
+    def visit(key, day, status, booked):
+        return (key, dt.date(2025, *day), "09:00", "flu", status, "Paid", 7, 1,
+                dt.datetime(2025, *booked, tzinfo=dt.timezone.utc))
+
+    appts = [visit(1, (2, 1), "Cancelled", (1, 1)), visit(2, (2, 2), "Completed", (1, 1)),
+             visit(3, (3, 3), "Scheduled", (2, 10)),
+             # corrected late: still booked on 10 February, and its outcome is known on 20 March
+             visit(4, (3, 10), "Scheduled", (2, 10)), visit(4, (3, 10), "Cancelled", (3, 20)),
+             visit(5, (4, 1), "Scheduled", (3, 20)), visit(6, (4, 1), "Scheduled", (3, 21))]
     spark.createDataFrame(appts, APPOINTMENT.schema).write.parquet(
         str(tmp_path / "appointment.parquet"))
     spark.createDataFrame([], PATIENT.schema).write.parquet(str(tmp_path / "patient.parquet"))
     spark.createDataFrame([], DOCTOR.schema).write.parquet(str(tmp_path / "doctor.parquet"))
-    feats = {r["app_id"]: (r["prior_cancel_rate"], r["prior_visits"], r["cancelled"])
+    feats = {r["app_id"]: (round(r["prior_cancel_rate"], 3), r["prior_visits"], r["lead_days"])
              for r in models.appointment_features(Tables(spark, str(tmp_path))).collect()}
-    assert feats == {1: (0.0, 1.0, 1.0), 2: (1.0, 1.0, 0.0), 3: (0.5, 2.0, 0.0)}
+    assert feats == {1: (0.0, 0.0, 31.0), 2: (0.0, 0.0, 32.0), 3: (0.5, 2.0, 21.0),
+                     4: (0.5, 2.0, 28.0), 5: (0.5, 2.0, 12.0), 6: (0.667, 3.0, 11.0)}
