@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.functions.time import utc_date
-from clinicflow.plans.common import CUR_APPOINTMENT, current_appointments
+from clinicflow.plans.common import CUR_APPOINTMENT, current_appointments, lookup
 from clinicflow.sources.tables import Tables
 
 OPEN_STATES = ("Pending", "Unpaid")
@@ -53,7 +53,7 @@ def bills_per_appointment_distribution(spark: SparkSession, base_dir: str) -> Da
 def unbilled_completed_appointments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed current appointments that no bill refers to."""
     t = Tables(spark, base_dir)
-    billed = t.bill.select("app_id").filter(F.col("app_id").isNotNull())
+    billed = t.bill.select("app_id").filter(F.col("app_id").isNotNull()).distinct()
     return (current_appointments(t).filter(F.col("status") == "Completed")
             .join(billed, "app_id", "left_anti")
             .select("app_id", "patient_id", "doctor_id", "app_date"))
@@ -81,8 +81,8 @@ def _state(col: str):
 def payment_state_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bills whose pay status disagrees with their appointment's payment state."""
     t = Tables(spark, base_dir)
-    apps = current_appointments(t).select("app_id", "payment").filter(
-        F.col("payment").isNotNull())
+    apps = lookup(current_appointments(t).select("app_id", "payment").filter(
+        F.col("payment").isNotNull()), "payment_states")
     return (t.bill.select("bill_id", "app_id", "pay_status")
             .filter(F.col("pay_status").isNotNull())
             .join(apps, "app_id")

@@ -14,7 +14,7 @@ from clinicflow.functions.time import age_in_years, month_start
 from clinicflow.operators.sequence import number_rows
 from clinicflow.plans.common import (CUR_APPOINTMENT, CUR_DOCTOR, CUR_PATIENT,
                                      current_appointments, current_doctors,
-                                     current_patients)
+                                     current_patients, lookup)
 from clinicflow.sources.tables import Tables
 
 
@@ -110,12 +110,16 @@ AGE_BANDS = ((17, "0-17"), (39, "18-39"), (64, "40-64"))
 
 
 def patient_age_at_visit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Completed visits per department and patient age band at the visit."""
+    """Completed visits per department and patient age band at the visit.
+
+    Visits are counted per patient, doctor and day before they are joined, so a
+    patient (or a missing one) with very many visits doesn't fill one task.
+    """
     t = Tables(spark, base_dir)
-    a = current_appointments(t).filter(_completed()).select(
-        "patient_id", "doctor_id", "app_date")
+    a = (current_appointments(t).filter(_completed())
+         .groupBy("patient_id", "doctor_id", "app_date").agg(F.count(F.lit(1)).alias("n")))
     p = current_patients(t).select("patient_id", "dob")
-    d = current_doctors(t).select("doctor_id", "dept_id")
+    d = lookup(current_doctors(t).select("doctor_id", "dept_id"), "doctor_departments")
     age = age_in_years("dob", "app_date")
     band = F.when(F.col("dob").isNull() | F.col("app_date").isNull()
                   | (F.col("dob") > F.col("app_date")), "unknown")
@@ -124,22 +128,26 @@ def patient_age_at_visit(spark: SparkSession, base_dir: str) -> DataFrame:
     band = band.otherwise("65+")
     return (a.join(p, "patient_id", "left").join(d, "doctor_id", "left")
              .groupBy("dept_id", band.alias("age_band"))
-             .agg(F.count(F.lit(1)).alias("visits")))
+             .agg(F.sum("n").alias("visits")))
 
 
 def visits_outside_own_doctor(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Visits to a doctor other than the assigned one, per (own, visiting) pair."""
+    """Visits to a doctor other than the assigned one, per (own, visiting) pair.
+
+    Visits are counted per patient and doctor before they are joined, so a
+    patient takes part once for each doctor seen.
+    """
     t = Tables(spark, base_dir)
-    a = current_appointments(t).filter(
-        F.col("patient_id").isNotNull() & F.col("doctor_id").isNotNull()
-    ).select("patient_id", F.col("doctor_id").alias("visiting_doctor_id"))
+    a = (current_appointments(t)
+         .filter(F.col("patient_id").isNotNull() & F.col("doctor_id").isNotNull())
+         .groupBy("patient_id", F.col("doctor_id").alias("visiting_doctor_id"))
+         .agg(F.count(F.lit(1)).alias("n")))
     p = current_patients(t).filter(F.col("doctor_id").isNotNull()).select(
         "patient_id", F.col("doctor_id").alias("own_doctor_id"))
     return (a.join(p, "patient_id")
              .filter(F.col("own_doctor_id") != F.col("visiting_doctor_id"))
              .groupBy("own_doctor_id", "visiting_doctor_id")
-             .agg(F.count(F.lit(1)).alias("visits"),
-                  F.countDistinct("patient_id").alias("patients")))
+             .agg(F.sum("n").alias("visits"), F.count(F.lit(1)).alias("patients")))
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.text import normalized_words
 from clinicflow.functions.time import month_start, visit_hour, visit_time
-from clinicflow.plans.common import CUR_APPOINTMENT, CUR_DOCTOR, current_appointments, current_doctors
+from clinicflow.plans.common import (CUR_APPOINTMENT, CUR_DOCTOR, current_appointments,
+                                     current_doctors, lookup)
 from clinicflow.sources.tables import Tables
 
 
@@ -86,7 +87,7 @@ def department_daily_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     """Appointments and distinct patients per department and visit date."""
     t = Tables(spark, base_dir)
     a = current_appointments(t).filter(F.col("app_date").isNotNull())
-    docs = current_doctors(t).select("doctor_id", "dept_id")
+    docs = lookup(current_doctors(t).select("doctor_id", "dept_id"), "doctor_departments")
     return (a.select("doctor_id", "app_date", "patient_id")
              .join(docs, "doctor_id", "left")
              .groupBy("dept_id", "app_date")
