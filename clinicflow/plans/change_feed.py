@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinicflow.functions.coerce import coerce
 from clinicflow.operators import integrity as ck
 from clinicflow.operators.current import latest_per_key
 from clinicflow.plans.common import CUR_DOCTOR
@@ -50,8 +51,7 @@ def updatable_columns(table: str) -> list[str]:
 def parse_value(text: Column, data_type: T.DataType) -> Column:
     """``text`` as ``data_type``; null when it does not fit.
 
-    Dates must be yyyy-MM-dd, whole numbers digits only, amounts at most
-    two decimals.
+    Dates must be yyyy-MM-dd, whole numbers digits only; amounts are rounded.
     """
     if isinstance(data_type, T.DateType):
         return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
@@ -59,7 +59,7 @@ def parse_value(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.LongType):
         return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
     if isinstance(data_type, T.DecimalType):
-        return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$"), text.try_cast(data_type))
+        return coerce(text, data_type)
     return text
 
 
@@ -159,6 +159,54 @@ def apply_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return apply_change_feed(spark, Tables(spark, base_dir), store)["appointment"]
 
 
+def refused_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests that the merge refuses, as stored, with the first reason that applies.
+
+    ``table`` or ``action``: not one that the feed knows. ``column``: an update of
+    a column that can't be set. ``referenced``: a delete of a row with children.
+    ``value``: the latest update of a row's column sets a value that doesn't fit.
+    Requests for rows that don't exist do nothing and aren't listed.
+    """
+    t = Tables(spark, base_dir)
+    known = ck.union_all([getattr(t, name).select(
+        F.lit(name).alias("table"), F.col(spec(name).key).alias("target_id")).distinct()
+        for name in FEED_TABLES]).withColumn("exists", F.lit(True))
+    parents = ck.union_all([referenced_keys(t, name).select(
+        F.lit(name).alias("table"), F.col("ref").alias("target_id"))
+        for name in FEED_TABLES if CHILDREN[name]]).withColumn("has_children", F.lit(True))
+    columns, fits = F.lit(False), F.lit(False)
+    for name in FEED_TABLES:
+        here = F.col("table") == name
+        columns |= here & F.col("column_name").isin(*updatable_columns(name))
+        for c in updatable_columns(name):
+            value = parse_value(F.col("new_value"), spec(name).schema[c].dataType)
+            good = value.isNotNull()
+            if (name, c) in ALLOWED_VALUES:
+                good &= value.isin(*ALLOWED_VALUES[(name, c)])
+            fits = F.when(here & (F.col("column_name") == c), good).otherwise(fits)
+    action = F.lower(F.trim("action"))
+    reason = (F.when(~F.col("table").isin(*FEED_TABLES), "table")
+              .when(~action.isin("update", "delete"), "action")
+              .when(F.col("exists").isNull(), "no row")
+              .when((action == "update") & ~F.coalesce(columns, F.lit(False)), "column")
+              .when((action == "delete") & F.col("has_children"), "referenced")
+              .when(action == "delete", "none"))
+    stored = ["change_id", "target_table", "target_id", "action", "column_name", "new_value"]
+    judged = materialize(
+        t.change_request.dropDuplicates(["change_id"])
+        .withColumn("table", F.lower(F.trim("target_table")))
+        .join(known, ["table", "target_id"], "left").join(parents, ["table", "target_id"], "left")
+        .select("table", "requested_at", *stored, reason.alias("reason")), "judged_requests")
+    latest = (judged.filter(F.col("reason").isNull()).groupBy("table", "target_id", "column_name")
+              .agg(F.max(F.struct("requested_at", "change_id", "target_table", "action",
+                                  "new_value")).alias("last"))
+              .select("table", "target_id", "column_name", "last.*")
+              .filter(F.col("new_value").isNotNull() & ~fits)
+              .select(*stored, F.lit("value").alias("reason")))
+    refused = judged.filter(F.col("reason").isin("table", "action", "column", "referenced"))
+    return refused.select(*stored, "reason").unionByName(latest)
+
+
 def check_delete_restrict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requested deletes that would remove a row other rows still reference.
 
@@ -221,7 +269,7 @@ def _fits_sql(table: str, column: str) -> str:
     elif isinstance(dtype, T.LongType):
         fits = "regexp_full_match(new_value, '-?[0-9]+') AND TRY_CAST(new_value AS BIGINT) IS NOT NULL"
     elif isinstance(dtype, T.DecimalType):
-        fits = ("regexp_full_match(new_value, '-?[0-9]+([.][0-9]{1,2})?') "
+        fits = ("regexp_full_match(new_value, '-?[0-9]+([.][0-9]+)?') "
                 "AND TRY_CAST(new_value AS DECIMAL(10,2)) IS NOT NULL")
     else:
         fits = "true"

@@ -258,6 +258,15 @@ def ingest_violations(spark: SparkSession, base_dir: str, table: str) -> DataFra
     return batch_violations(filled, ts, _parents_from(t, ts))
 
 
+def load_violations(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The violations that the five batch loads write into ``root``, in one list."""
+    t = Tables(spark, base_dir)
+    store = TableStore(spark, root or run_folder(spark, "load_violations"))
+    return ck.union_all([
+        ingest(spark, s.name, getattr(t, s.name), store, _parents_from(t, s)).violations
+        for s in LOAD_ORDER])
+
+
 SUMMARY_DDL = "table_name string, input_rows bigint, violations bigint, written boolean"
 
 

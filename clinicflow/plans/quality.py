@@ -53,7 +53,7 @@ def integrity_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit({s.name: getattr(t, s.name) for s in LOAD_ORDER})
 
 
-def _normalized_patients(t: Tables) -> DataFrame:
+def normalized_patients(t: Tables) -> DataFrame:
     p = current_patients(t).filter(F.col("patient_fname").isNotNull()
                                    & F.col("patient_lname").isNotNull()
                                    & F.col("dob").isNotNull())
@@ -68,7 +68,7 @@ def duplicate_patient_candidates(spark: SparkSession, base_dir: str) -> DataFram
     normalised identity; ``patient_identity_clusters`` gives the same
     grouping without pairs.
     """
-    p = _normalized_patients(Tables(spark, base_dir))
+    p = normalized_patients(Tables(spark, base_dir))
     a, b = p.alias("a"), p.alias("b")
     cond = ((F.col("a.nf") == F.col("b.nf")) & (F.col("a.nl") == F.col("b.nl"))
             & (F.col("a.dob") == F.col("b.dob"))
@@ -90,7 +90,7 @@ def patient_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
         "patient_id", digits_only("patient_phone").alias("d")).filter(
         F.length("d") >= MIN_PHONE_DIGITS).select(
         "patient_id", F.concat(F.lit("phone:"), F.col("d")).alias("group"))
-    ident = _normalized_patients(t).select("patient_id", F.format_string(
+    ident = normalized_patients(t).select("patient_id", F.format_string(
         "identity:%d:%s|%d:%s|%s", F.length("nf"), F.col("nf"), F.length("nl"), F.col("nl"),
         F.col("dob").cast("string")).alias("group"))
     labels = connected_components(phones.unionByName(ident), "patient_id", "group")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clinicflow.plans import billing, patients, revenue, scheduling
+from clinicflow.plans import billing, patients, records, revenue, scheduling
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 CASES = [
@@ -41,6 +41,11 @@ CASES = [
     (patients.shared_er_numbers, patients.SHARED_ER_NUMBERS_SQL),
     (patients.patient_age_at_visit, patients.PATIENT_AGE_AT_VISIT_SQL),
     (patients.visits_outside_own_doctor, patients.VISITS_OUTSIDE_OWN_DOCTOR_SQL),
+    (records.department_directory, records.DEPARTMENT_DIRECTORY_SQL),
+    (records.doctor_schedule_gaps, records.DOCTOR_SCHEDULE_GAPS_SQL),
+    (records.patient_retention_cohorts, records.PATIENT_RETENTION_COHORTS_SQL),
+    (records.check_key_change, records.CHECK_KEY_CHANGE_SQL),
+    (records.merge_duplicate_patients, records.MERGE_DUPLICATE_PATIENTS_SQL),
 ]
 
 
