@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.plans import (approx, billing, change_feed, ingest, maintenance, models, patients,
-                              quality, records, revenue, scheduling, views, workload)
+                              quality, records, revenue, row_loads, scheduling, views, workload)
 from clinicflow.streaming import appointments as streams
 
 _MODULES = (views, workload, billing, revenue, scheduling, patients, records, quality, ingest,
-            maintenance, change_feed, approx, models, streams)
+            row_loads, maintenance, change_feed, approx, models, streams)
 
 # Public functions of these modules that take (spark, base_dir, ...) but are
 # helpers rather than jobs.

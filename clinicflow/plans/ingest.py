@@ -73,14 +73,35 @@ def prepare(batch: DataFrame, table: TableSpec, start: int | None = None,
     """The filled batch: keys, defaults, cut text; all declared columns kept."""
     df = batch.select(*table.columns)
     df = fill_missing_keys(df, table.key, table.sequence_start if start is None else start)
+    if table.name == "appointment" and as_of is None:
+        as_of = default_as_of(batch)
+    return fill_fields(df, table, as_of)
+
+
+def fill_fields(df: DataFrame, table: TableSpec, as_of: Column | None = None) -> DataFrame:
+    """Defaults of appointments (``_raw_time`` keeps the time as given) and cut text."""
     if table.name == "appointment":
         df = df.withColumn("_raw_time", F.col("app_time"))
-        df = fill_appointment_fields(df, as_of if as_of is not None else default_as_of(batch))
+        df = fill_appointment_fields(df, as_of)
     cuts = [cut_trailing_spaces(c, table.limits[c]) if c in table.limits else F.col(c)
             for c in df.columns]
     return df.select(*cuts)
 
 
+def value_checks(table: TableSpec) -> list[tuple[str, Column, Column]]:
+    """The rules that a filled row of ``table`` can break by itself."""
+    limits, checks = dict(table.limits), []
+    if table.name == "department":
+        checks.append(ck.too_long_check("dept_phone", limits.pop("dept_phone"),
+                                        "dept_phone_length"))
+    if table.name == "appointment":
+        checks += [ck.allowed_values_check("status", STATUS_VALUES, "status_value"),
+                   ck.allowed_values_check("payment", PAYMENT_VALUES, "payment_value"),
+                   ("time_value", F.col("_raw_time").isNotNull() & F.col("app_time").isNull(),
+                    F.col("_raw_time"))]
+    return checks + ck.length_checks(limits)
+
+
 def batch_violations(rows: DataFrame, table: TableSpec,
                      parents: dict[str, DataFrame],
                      earlier: DataFrame | None = None) -> DataFrame:
@@ -98,11 +119,6 @@ def batch_violations(rows: DataFrame, table: TableSpec,
         found = [ck.key_repeated(keys.unionByName(earlier.select(key)), name, key)
                  .join(keys.select(F.col(key).alias("row_key")), "row_key", "left_semi")
                  .select(*ck.VIOLATION_COLUMNS)]
-    limits = dict(table.limits)
-    checks = []
-    if name == "department":
-        checks.append(ck.too_long_check("dept_phone", limits.pop("dept_phone"),
-                                        "dept_phone_length"))
     if name == "doctor":
         nums = rows.select("doctor_num")
         if earlier is not None:
@@ -114,12 +130,7 @@ def batch_violations(rows: DataFrame, table: TableSpec,
             for column, (parent, parent_key) in table.references.items() if column in parents]
     if refs:
         found.append(ck.dangling_references_many(refs))
-    if name == "appointment":
-        checks += [ck.allowed_values_check("status", STATUS_VALUES, "status_value"),
-                   ck.allowed_values_check("payment", PAYMENT_VALUES, "payment_value"),
-                   ("time_value", F.col("_raw_time").isNotNull() & F.col("app_time").isNull(),
-                    F.col("_raw_time"))]
-    found.append(ck.row_checks(rows, name, key, checks + ck.length_checks(limits)))
+    found.append(ck.row_checks(rows, name, key, value_checks(table)))
     return ck.union_all(found)
 
 
