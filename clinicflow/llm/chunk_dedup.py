@@ -4,7 +4,8 @@ A gear hash rolls over the last 16 bytes, and a chunk begins where the hash is
 smaller than at all 16 places before and after. Cuts therefore follow the
 content: text inserted in one place moves the chunks after it but doesn't
 change them. A chunk that a smaller document also has is a repeat, and runs of
-repeats that are long enough are taken out.
+repeats that are long enough are taken out. Lines are looked up as wholes too,
+and a repeated one is taken out however short it is.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from clinicflow.session import materialize
 
 #: Places on either side at which a cut's hash is the smallest; also the bytes in the hash.
 REACH = 16
-#: Bytes of neighbouring repeated chunks that are taken out together, at least.
+#: Bytes of neighbouring repeated chunks that are taken out from within a line, at least.
 LEAST = 100
 
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64))
@@ -58,25 +59,53 @@ class Chunks(Piece):
         self.low = np.union1d(cuts, self.starts[:-1][np.diff(self.starts) > 0])
         self.high = np.append(self.low[1:], len(self.data))[:len(self.low)]
         self.text = np.searchsorted(self.starts, self.low, side="right") - 1
-        self.digests = Fingerprints(self.data).of(self.low, self.high)
-        self.question = Question(self.digests, self.ids[self.text])
+        prints = Fingerprints(self.data)
+        self.digests = prints.of(self.low, self.high)
+        self.find_lines(prints)
+        self.keys = np.concatenate([self.digests, self.lines])
+        self.of = self.ids[np.concatenate([self.text, self.line_text])]
+        self.question = Question(self.keys, self.of)
+
+    def find_lines(self, prints: Fingerprints) -> None:
+        """Where lines start and end, the text of each, and digests without the space around them.
+
+        Blank lines belong to the line before, or to the first one of their text.
+        """
+        seen = self.data > 32
+        blank = np.diff(np.concatenate([[0], np.cumsum(seen)])[self.starts]) == 0
+        seen = np.flatnonzero(seen | np.repeat(blank, np.diff(self.starts)))  # a blank text is its own line
+        breaks = np.union1d(self.starts[:-1], np.flatnonzero(self.data == 10) + 1)
+        line = np.searchsorted(breaks, seen, side="right") - 1
+        first = np.flatnonzero(np.append(True, line[1:] != line[:-1])[:len(line)])
+        last = np.append(first[1:], len(seen))[:len(first)] - 1
+        # not the digest of a chunk with the same text: that may be a part of a longer line
+        self.lines = ~prints.of(seen[first], seen[last] + 1)
+        text = self.line_text = np.searchsorted(self.starts, seen[first], side="right") - 1
+        opens = np.append(True, text[1:] != text[:-1])[:len(text)]
+        self.line_low = np.where(opens, self.starts[text], breaks[line[first]])
+        self.line_high = np.where(np.append(opens[1:], True)[:len(text)], self.starts[text + 1],
+                                  np.append(self.line_low[1:], 0)[:len(text)])
 
     def removed(self, told: list[bytes], least: int) -> np.ndarray:
-        """Whether each chunk goes."""
-        earlier, _ = self.question.answer(told, self.digests, self.ids[self.text])
+        """Whether each byte goes."""
+        earlier, _ = self.question.answer(told, self.keys, self.of)
         if not len(earlier):
-            return earlier
+            return np.zeros(len(self.data), bool)
+        earlier, lines = np.split(earlier, [len(self.digests)])
         new_run = np.append(True, (earlier[1:] != earlier[:-1]) | (self.text[1:] != self.text[:-1]))
         run = np.cumsum(new_run) - 1
-        return earlier & (np.bincount(run, self.high - self.low)[run] >= least)
+        gone = earlier & (np.bincount(run, self.high - self.low)[run] >= least)
+        # lines follow each other without a gap, as chunks do
+        return np.repeat(gone, self.high - self.low) | np.repeat(lines, self.line_high - self.line_low)
 
 
 def remove_repeated_chunks(docs: DataFrame, least: int = LEAST, key: str = "doc_id",
                            text: str = "text") -> DataFrame:
-    """Every text without the chunks that a document with a smaller key also has.
+    """Every text without the lines and chunks that a document with a smaller key also has.
 
-    Columns: ``key``, text, n_bytes, n_removed and n_chunks. Runs of repeats of
-    under ``least`` bytes stay, so common phrases do. Null texts become empty.
+    Columns: ``key``, text, n_bytes, n_removed and n_chunks. Within a line, runs of
+    repeats of under ``least`` bytes stay, so common phrases do; whole lines go at
+    any length, and so do copies of short texts. Null texts become empty.
     Keys are whole numbers, unique and not null.
     """
     texts, table = store(docs, key, text)
@@ -87,9 +116,8 @@ def remove_repeated_chunks(docs: DataFrame, least: int = LEAST, key: str = "doc_
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
                 chunks = Chunks(row)
-                gone = chunks.removed(row["told"], least)
+                stays = ~chunks.removed(row["told"], least)
                 sizes = np.diff(chunks.starts)
-                stays = np.repeat(~gone, chunks.high - chunks.low)
                 before = np.concatenate([[0], np.cumsum(stays)])[chunks.starts]
                 kept = chunks.data[stays].tobytes()
                 yield pa.RecordBatch.from_arrays(

@@ -70,6 +70,17 @@ def test_repeated_passages_go_and_other_texts_stay(docs):
     assert all(got[k].text == texts[k] for k in (0, 4, 6, 7, 8, 13, *range(14, 44)))
 
 
+def test_repeated_lines_and_short_copies_go_at_any_length(spark):
+    line = "All rights reserved."
+    texts = ["A short text.", "A short text.", f"{prose(1, 9)}\n{line}", f"\n\n  {line}\r\n\n{prose(2, 9)}\n\n",
+             f"{prose(3, 9)}\n\n{line}\n{prose(4, 9)}", f"{prose(5, 5)} {line}", "a\n\nb\n", "a\n\nb\n", " \n", " \n",
+             None, "", f"\n{prose(6, 9)}\n \n{prose(7, 9)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.text for r in chunk_dedup.remove_repeated_chunks(docs).collect()}
+    changed = {1: "", 3: f"{prose(2, 9)}\n\n", 4: f"{prose(3, 9)}\n\n{prose(4, 9)}", 7: "", 9: "", 10: ""}
+    assert got == {i: changed.get(i, t) for i, t in enumerate(texts)}
+
+
 def test_phrases_and_near_phrases(spark, docs):
     words = prose(5, 4000).split()
     items = spark.createDataFrame(
