@@ -3,8 +3,8 @@
 A gear hash rolls over the last 16 bytes, and a chunk begins where the hash is
 smaller than at all 16 places before and after. Cuts therefore follow the
 content: text inserted in one place moves the chunks after it but doesn't
-change them. A chunk that a smaller document also has is a repeat, and runs of
-repeats that are long enough are taken out. Lines are looked up as wholes too,
+change them. A chunk that a smaller document also has, or that stood before in
+its own, is a repeat, and runs of repeats that are long enough are taken out. Lines are looked up as wholes too,
 and a repeated one is taken out however short it is.
 """
 
@@ -91,6 +91,10 @@ class Chunks(Piece):
         earlier, _ = self.question.answer(told, self.keys, self.of)
         if not len(earlier):
             return np.zeros(len(self.data), bool)
+        text = np.concatenate([self.text, self.line_text])
+        order = np.lexsort((self.keys, text))  # equal ones stay in the order of the text
+        again = (np.diff(self.keys[order]) == 0) & (np.diff(text[order]) == 0)
+        earlier[order[1:][again]] = True
         earlier, lines = np.split(earlier, [len(self.digests)])
         new_run = np.append(True, (earlier[1:] != earlier[:-1]) | (self.text[1:] != self.text[:-1]))
         run = np.cumsum(new_run) - 1
@@ -101,7 +105,7 @@ class Chunks(Piece):
 
 def remove_repeated_chunks(docs: DataFrame, least: int = LEAST, key: str = "doc_id",
                            text: str = "text") -> DataFrame:
-    """Every text without the lines and chunks that a document with a smaller key also has.
+    """Every text without the lines and chunks that it, or one with a smaller key, had before.
 
     Columns: ``key``, text, n_bytes, n_removed and n_chunks. Within a line, runs of
     repeats of under ``least`` bytes stay, so common phrases do; whole lines go at

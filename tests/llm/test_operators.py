@@ -81,6 +81,15 @@ def test_repeated_lines_and_short_copies_go_at_any_length(spark):
     assert got == {i: changed.get(i, t) for i, t in enumerate(texts)}
 
 
+def test_passages_repeated_within_a_text_go(spark):
+    passage, line = prose(1, 60), prose(2, 30)
+    texts = [f"{prose(3, 40)} {passage} {prose(4, 40)} {passage} {prose(5, 40)}", f"{line}\n{prose(6, 9)}\n{line}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r for r in chunk_dedup.remove_repeated_chunks(docs).collect()}
+    assert 200 < got[0].n_removed <= len(passage) + 2 and passage in got[0].text
+    assert got[1].text == f"{line}\n{prose(6, 9)}\n"
+
+
 def test_phrases_and_near_phrases(spark, docs):
     words = prose(5, 4000).split()
     items = spark.createDataFrame(
