@@ -9,6 +9,10 @@ as are titles, so that gender shows as before; card numbers stay valid.
 An entity gets the same surrogate wherever it occurs, in whatever letter case
 or punctuation, and no two entities get the same one: a permutation can't
 map two values to one. Nothing has to be looked up or shared between tasks.
+
+Names are recognized by a title before them. Each of their words is mapped by
+itself and replaced wherever else it stands in the same text, so that "Mrs Anna
+Weber" and "Weber" still belong together.
 """
 
 from __future__ import annotations
@@ -23,8 +27,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Titles before a name.
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora",
-          "Господин", "Госпожа")
+TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Doctor", "Prof", "Professor", "Herr", "Frau", "Monsieur",
+          "Madame", "Señor", "Señora", "Господин", "Госпожа")
+#: Words in lower case that may stand within a name; they stay as they are.
+PARTICLES = ("van", "von", "der", "den", "de", "del", "della", "di", "da", "dos", "du", "la", "le", "ten",
+             "ter", "zu", "zur", "bin", "ibn", "al", "el", "y")
+#: Words between two titles, as in "Mr and Mrs".
+_JOINING = ("and", "or", "und", "oder", "et", "ou", "y", "o", "e", "и", "или")
+
+_LETTERS = [*map(chr, range(0x1F000))]
+_SMALL = "".join(filter(str.islower, _LETTERS))
+_CAPITALS = "".join(c for c in _LETTERS if c.isupper() or c.istitle())
+_TITLE = rf"(?:{'|'.join(TITLES)})\b"
+_PARTICLE = rf"(?:{'|'.join(PARTICLES)})\b"
+# the rest of a word; the 's of "Weber's" isn't part of the name
+_REST = r"[\w-]*(?:['’](?!s\b)[\w-]+)*"
+_NO_MAIL = r"(?![\w.+-]+@)"
+# a word with a capital, or initials; a script without capitals gives one more word at most
+_CAPITAL_WORD = rf"(?!{_TITLE}){_NO_MAIL}(?:(?:[{_CAPITALS}]\.)+|[{_CAPITALS}]{_REST})"
+_NAME = (rf"(?!(?:{'|'.join(_JOINING)})\b)(?!{_TITLE}){_NO_MAIL}"
+         rf"(?:(?:[{_CAPITALS}]\.)+(?= ?[{_CAPITALS}])|[^\W\d_]{_REST})"
+         rf"(?:(?:(?: {_PARTICLE})* {_CAPITAL_WORD})+|(?: {_NO_MAIL}(?![{_SMALL}{_CAPITALS}])[^\W\d_]{_REST})?)")
 
 _BEFORE, _AFTER = r"(?<![\w.+-])", r"(?![\w-]|\.\d)"
 PATTERNS = {
@@ -37,11 +60,13 @@ PATTERNS = {
              r"|\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}"
              r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})" + _AFTER,
     "card": _BEFORE + r"\d(?:[ -]?\d){12,18}" + _AFTER,
-    "name": rf"\b(?:{'|'.join(TITLES)})\b\.? (?P<name_value>[^\W\d_][\w'’-]*(?: [^\W\d_][\w'’-]+)?)",
+    "name": rf"\b(?:{_TITLE}\.? ){{1,4}}(?P<name_value>{_NAME})",
 }
 # without one of these a text has no entity, and most texts have none
 _HINT = re.compile(r"[\d@=:]").search
 _FIND = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items())).finditer
+# words that may be a part of a name found elsewhere in the text
+_MENTIONS = re.compile(rf"\b(?![{_SMALL}])[^\W\d_](?:(?:['’](?!s\b))?\w)+").finditer
 
 # characters that may stand for each other, in lower case
 _KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäãåæéèêëíìîïóòôöõøœúùûü", "çñß",
@@ -136,8 +161,8 @@ def surrogate(kind: str, entity: str, key: bytes) -> str | None:
     if kind == "access_key":
         return entity[:4] + disguise(entity[4:], key, kind)
     if kind == "name":  # word by word, so that a surname alone is recognized
-        return " ".join(disguise(w, key, kind, lambda i, n=len(w): n > 3 and i == n - 1)
-                        for w in entity.split(" "))
+        return "".join(w if w in PARTICLES else disguise(w, key, kind, lambda i, n=len(w): n > 3 and i == n - 1)
+                       for w in re.split("([ -])", entity))
     if re.fullmatch("[0-9a-f]+", entity):
         size = 16 ** len(entity)
         return f"{permuted(int(entity, 16), size, key, 'hex'):0{len(entity)}x}"
@@ -148,15 +173,24 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
     """``text`` with surrogates, and kind, place (in the new text) and surrogate of each."""
     if not _HINT(text) and not any(title in text for title in TITLES):
         return text, []
-    out, at, size, found = [], 0, 0, []
+    spans, names = [], set()
     for match in _FIND(text):
-        kind = match.lastgroup.removesuffix("_value")
         kind = next(k for k in PATTERNS if match.start(k) >= 0)
         group = f"{kind}_value" if f"{kind}_value" in match.re.groupindex else kind
         new = surrogate(kind, match[group], key)
         if new is None:
             continue
-        start, end = match.span(group)
+        spans.append((*match.span(group), kind, new))
+        if kind == "name":
+            names.update(m[0].lower() for m in _MENTIONS(match[group]))
+    if names:
+        ends, starts = [0, *(s[1] for s in spans)], [*(s[0] for s in spans), len(text)]
+        spans += [(*m.span(), "name", surrogate("name", m[0], key))
+                  for low, high in zip(ends, starts) for m in _MENTIONS(text, low, high)
+                  if m[0].lower() in names]
+        spans.sort()
+    out, at, size, found = [], 0, 0, []
+    for start, end, kind, new in spans:
         out += [text[at:start], new]
         size += start - at + len(new)
         found.append({"kind": kind, "start": size - len(new), "end": size, "surrogate": new})

@@ -142,6 +142,21 @@ def test_surrogates_are_distinct_consistent_and_of_the_same_form(spark):
     assert "ana.1" not in got[0] and got[0].endswith(" now") and got[1:] == texts[1:]
 
 
+def test_names_keep_their_surrogates_and_other_words_stay():
+    # the people are made up for this test
+    def change(text):
+        return surrogates.replace_entities(text, b"k" * 32)[0]
+
+    anna, weber = (surrogates.surrogate("name", w, b"k" * 32) for w in ("Anna", "Weber"))
+    for text in ["Mrs Anna Weber called. Weber said Anna's car is here", "Weber came. Mr Weber went home",
+                 "Prof. Dr. Anna Anna Anna Weber sat", "Herr und Frau Weber", "Frau von der Weber kam"]:
+        assert change(text) == text.replace("Anna", anna).replace("Weber", weber)
+    assert change("Dr. J. R. Weber sat").endswith(f". {weber} sat")
+    got, found = surrogates.replace_entities("Mr O'Brien met O'Brien's son, 김 and Anna@mail.example.com", b"k" * 32)
+    assert [e["kind"] for e in found] == ["name", "name", "email"] and found[0]["surrogate"] == found[1]["surrogate"]
+    assert all(got[e["start"]:e["end"]] == e["surrogate"] for e in found)
+
+
 def test_tokens_equal_tiktoken_and_decode(spark):
     texts = ["Hello  wörld's 123\n\n", "中文 😀a", "aaaaaaaaaaaa----", "", None, " \t x", "ab" * 500]
     ranks = byte_bpe.vocabulary(spark)
