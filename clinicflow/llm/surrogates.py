@@ -63,7 +63,7 @@ PATTERNS = {
     "name": rf"\b(?:{_TITLE}\.? ){{1,4}}(?P<name_value>{_NAME})",
 }
 # without one of these a text has no entity, and most texts have none
-_HINT = re.compile(r"[\d@=:]").search
+_HINT = re.compile(r"[\d@=:]|A[KS]IA").search
 _FIND = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items())).finditer
 # words that may be a part of a name found elsewhere in the text
 _MENTIONS = re.compile(rf"\b(?![{_SMALL}])[^\W\d_](?:(?:['’](?!s\b))?\w)+").finditer

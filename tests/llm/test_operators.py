@@ -157,6 +157,12 @@ def test_names_keep_their_surrogates_and_other_words_stay():
     assert all(got[e["start"]:e["end"]] == e["surrogate"] for e in found)
 
 
+def test_access_keys_of_letters_only_are_replaced():
+    made_up = "AKIA" + "ABCDEFGH" * 2  # no real key
+    got, found = surrogates.replace_entities(f"the key {made_up} is old", b"k" * 32)
+    assert made_up not in got and [e["kind"] for e in found] == ["access_key"]
+
+
 def test_tokens_equal_tiktoken_and_decode(spark):
     texts = ["Hello  wörld's 123\n\n", "中文 😀a", "aaaaaaaaaaaa----", "", None, " \t x", "ab" * 500]
     ranks = byte_bpe.vocabulary(spark)
