@@ -1,6 +1,6 @@
 """A positional inverted index of a corpus, searched for benchmark passages.
 
-The index is split by document: a row holds the postings of a few megabytes of
+The index is split by document: a row holds the postings of a quarter megabyte of
 text, every word's positions in ascending order. It is written once to the
 shared work folder and can answer any number of searches without reading the
 texts again.
@@ -10,12 +10,14 @@ positions of that word, moved back by its place in the phrase, are candidate
 starts, and the postings of the next rarest words, moved back likewise, thin
 them out. With room for a few words between the lists, the same search finds
 passages that were edited.
+
+The passages are packed into blocks, and every block meets every part of the
+index, so neither side has to fit in one machine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,10 @@ from clinicflow.session import materialize
 WINDOW = 10
 #: Words that a near match may be off its place.
 SLOP = 3
-#: Words of phrases searched for in one pass over the index.
-PHRASE_WORDS = 2_000_000
+#: Bytes of text in a row of the index; larger rows burden the JVM's garbage collector.
+ROW_BYTES = 1 << 18
+#: Bytes of items' text in a block, on average.
+BLOCK_BYTES = 1 << 20
 
 _PLACES = np.uint64(32)
 
@@ -47,7 +51,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
             data, starts = text_bytes(batch.column(1))
-            for low, high in pieces(starts):
+            for low, high in pieces(starts, ROW_BYTES):
                 hashes, firsts = words(data[starts[low]:starts[high]],
                                        starts[low:high + 1] - starts[low])
                 order = np.argsort(hashes, kind="stable")
@@ -65,40 +69,40 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         index, "keys binary, firsts binary, terms binary, ends binary, steps binary")
 
 
-@dataclass
+def build_blocks(items: DataFrame, item: str, text: str) -> DataFrame:
+    """The words of ``items`` in rows of bounded size: names, begins (first word of each) and words."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                found = batch.slice(at, 1).to_pylist()[0]["found"]
+                hashes, begins = words(*text_bytes(pa.array([f["text"] for f in found], pa.large_string())))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([[f["name"] for f in found]], pa.list_(pa.string())),
+                     pa.array([begins.astype("<i8").tobytes()], pa.binary()),
+                     pa.array([hashes.tobytes()], pa.binary())], ["names", "begins", "words"])
+
+    wanted = items.select(F.col(item).cast("string").alias("name"), F.col(text).alias("text")).dropna().distinct()
+    size = wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("name", "text"), F.lit(-(-size // BLOCK_BYTES) or 1))
+    return (wanted.groupBy(block.alias("block")).agg(F.collect_list(F.struct("name", "text")).alias("found"))
+            .select("found").mapInArrow(pack, "names array<string>, begins binary, words binary"))
+
+
 class Phrases:
-    """Phrases of up to ``WINDOW`` words: hashes (0 past a short phrase's end) and items."""
-
-    terms: np.ndarray
-    sizes: np.ndarray
-    items: np.ndarray
-    names: list[str]
-
-
-def phrases(items: Iterator[tuple[str, str]], window: int = WINDOW) -> Iterator[Phrases]:
-    """All windows of the items' texts, in parts of about ``PHRASE_WORDS`` words."""
-    terms, sizes, numbers, names, held = [], [], [], [], 0
-
-    def part() -> Phrases:
-        return Phrases(np.concatenate(terms), np.concatenate(sizes), np.concatenate(numbers), names)
-
-    for name, text in items:
-        found, _ = words(*text_bytes(pa.array([text], pa.large_string())))
-        if not len(found):
-            continue
-        size = min(window, len(found))
-        rows = np.zeros((len(found) - size + 1, window), np.uint64)
-        rows[:, :size] = np.lib.stride_tricks.sliding_window_view(found, size)
-        terms.append(rows)
-        sizes.append(np.full(len(rows), size))
-        numbers.append(np.full(len(rows), len(names)))
-        names.append(name)
-        held += rows.size
-        if held > PHRASE_WORDS:
-            yield part()
-            terms, sizes, numbers, names, held = [], [], [], [], 0
-    if names:
-        yield part()
+    """All windows of a block's items: hashes (0 past a short phrase's end), sizes and items."""
+
+    def __init__(self, row: dict, window: int):
+        self.names = row["names"]
+        begins, hashes = np.frombuffer(row["begins"], "<i8"), np.frombuffer(row["words"], np.uint64)
+        sizes = np.minimum(np.diff(begins), window)
+        counts = np.where(sizes > 0, np.diff(begins) - sizes + 1, 0)
+        self.items = np.repeat(np.arange(len(counts)), counts)
+        self.sizes = sizes[self.items]
+        start = np.arange(len(self.items)) + (begins[:-1] - np.cumsum(counts) + counts)[self.items]
+        self.terms = np.zeros((len(start), window), np.uint64)
+        for k in range(window):
+            used = self.sizes > k
+            self.terms[used, k] = hashes[start[used] + k]
 
 
 class Postings:
@@ -163,46 +167,40 @@ def search(index: DataFrame, items: DataFrame, item: str = "item_id", text: str
     numbers of its words within exact matches; ``items``, ids (as text) of
     items with exact matches; ``near_items``, of those with all words of a
     window within ``slop`` places. An item shorter than a window is one
-    window; one without id, text or words matches nothing. Items stream
-    through in parts of bounded size, each searched for in one pass.
+    window; one without id, text or words matches nothing.
     """
-    spark = index.sparkSession
-    wanted = items.select(F.col(item).cast("string"), F.col(text)).dropna().distinct()
     kind = "doc_key long, hits array<int>, items array<string>, near_items array<string>"
 
-    def one_pass(shared) -> DataFrame:
-        def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            asked = shared.value
-            names = np.array(asked.names, object)
-            for batch in batches:
-                for row in batch.to_pylist():
-                    postings = Postings(row)
-                    phrase, start = postings.find(asked)
-                    close, near = postings.find(asked, slop)
-                    of_near = np.searchsorted(postings.firsts, near, side="right") - 1
-                    of = np.searchsorted(postings.firsts, start, side="right") - 1
-                    out = []
-                    for doc in np.unique(of_near):
-                        mine = of == doc
-                        spans = [np.arange(s, s + n) for s, n in
-                                 zip(start[mine], asked.sizes[phrase[mine]])]
-                        hits = np.unique(np.concatenate(spans or [np.empty(0, np.int64)]))
-                        out.append({
-                            "doc_key": postings.keys[doc],
-                            "hits": hits - postings.firsts[doc],
-                            "items": list(names[np.unique(asked.items[phrase[mine]])]),
-                            "near_items": list(names[np.unique(asked.items[close[of_near == doc]])])})
-                    yield pa.RecordBatch.from_pylist(out, pa.schema([
-                        ("doc_key", pa.int64()), ("hits", pa.list_(pa.int32())),
-                        ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string()))]))
-
-        return index.mapInArrow(look, kind)
-
-    parts = [one_pass(spark.sparkContext.broadcast(p))
-             for p in phrases(map(tuple, wanted.toLocalIterator()), window)]
-    found = parts[0] if parts else spark.createDataFrame([], kind)
-    for more in parts[1:]:
-        found = found.unionByName(more)
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = None
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
+                if row["keys"] != keys:  # the next blocks often meet the same part of the index
+                    postings, keys = Postings(row), row["keys"]
+                asked = Phrases(row, window)
+                names = np.array(asked.names, object)
+                phrase, start = postings.find(asked)
+                close, near = postings.find(asked, slop)
+                of_near = np.searchsorted(postings.firsts, near, side="right") - 1
+                of = np.searchsorted(postings.firsts, start, side="right") - 1
+                out = []
+                for doc in np.unique(of_near):
+                    mine = of == doc
+                    spans = [np.arange(s, s + n) for s, n in
+                             zip(start[mine], asked.sizes[phrase[mine]])]
+                    hits = np.unique(np.concatenate(spans or [np.empty(0, np.int64)]))
+                    out.append({
+                        "doc_key": postings.keys[doc],
+                        "hits": hits - postings.firsts[doc],
+                        "items": list(names[np.unique(asked.items[phrase[mine]])]),
+                        "near_items": list(names[np.unique(asked.items[close[of_near == doc]])])})
+                yield pa.RecordBatch.from_pylist(out, pa.schema([
+                    ("doc_key", pa.int64()), ("hits", pa.list_(pa.int32())),
+                    ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string()))]))
+
+    blocks = materialize(build_blocks(items, item, text), "phrase_blocks")
+    found = index.crossJoin(blocks).mapInArrow(look, kind)
     gathered = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
                 for c in ("hits", "items", "near_items")]
     return found.groupBy("doc_key").agg(*gathered)

@@ -101,6 +101,21 @@ def test_phrases_and_near_phrases(spark, docs):
     assert not any(r.contaminated for r in phrase_index.contamination(docs, items.limit(0)).collect())
 
 
+def test_phrases_are_packed_and_searched_outside_the_driver(spark, docs, monkeypatch):
+    items = spark.createDataFrame([(f"i{i}", prose(100 + i, 40)) for i in range(30)], "item_id string, text string")
+    whole = sorted(phrase_index.contamination(docs, items).collect())
+    assert sum(r.contaminated for r in whole) == 30
+    monkeypatch.setattr(phrase_index, "BLOCK_BYTES", 500)
+    assert phrase_index.build_blocks(items, "item_id", "text").count() > 5
+    monkeypatch.setattr(type(items), "toLocalIterator", None)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(phrase_index.contamination(docs, items).collect()) == whole
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_language_of_unseen_texts(spark):
     def text(seed, letters):
         rng = random.Random(seed)
