@@ -34,7 +34,7 @@ LARGEST = 2 ** 28
 def whole_numbers(vectors: DataFrame, key: str, vector: str, label: str) -> DataFrame:
     """``id``, ``v`` (every component times ``SCALE``, rounded down) and ``label`` of sound vectors.
 
-    Left out are vectors that are null or hold null or non-finite components. Numbers
+    Left out are vectors that are null or empty or hold null or non-finite components. Numbers
     beyond ``LARGEST`` (components beyond 65,536) are taken as that.
     """
     def whole(c: Column) -> Column:
@@ -44,7 +44,7 @@ def whole_numbers(vectors: DataFrame, key: str, vector: str, label: str) -> Data
     sound = F.forall(x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
     return (vectors.select(F.col(key).alias("id"), x.alias("x"), sound.alias("sound"),
                            F.col(label).alias("label"))
-            .filter("sound")
+            .filter("sound and size(x) > 0")
             .select("id", F.transform("x", whole).alias("v"), "label"))
 
 
@@ -312,7 +312,7 @@ def compress(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
         raise ValueError(f"vectors of {length} components can't be cut into {PARTS} equal parts")
     rows = rows.filter(F.size("v") == length)
     start = [row.v for row in rows.orderBy("id", "v").limit(ENTRIES).collect()]
-    books = np.array(start, np.int64).reshape(len(start), PARTS, -1).transpose(1, 0, 2)
+    books = np.array(start, np.int64).reshape(len(start), PARTS, length // PARTS).transpose(1, 0, 2)
     blocks = materialize(plant(rows), "part_trees")
     for _ in range(ROUNDS if start else 0):
         books = improved(blocks, books)
