@@ -30,6 +30,8 @@ BLOCK_BYTES = 1 << 22
 QUERIES = 2048
 #: Places read from every list at first; each further step reads twice as many.
 FIRST_STEP = 8
+#: Words of all queries that every task may hold at once, at 24 bytes each.
+HELD = 1 << 20
 #: Queries whose state a task keeps before it passes their results on.
 KEPT = 4 * QUERIES
 
@@ -96,13 +98,17 @@ def packed(terms: DataFrame, count: int) -> DataFrame:
 def met(index: DataFrame, blocks: DataFrame, count: int) -> DataFrame:
     """Every row of the index with every block of queries.
 
-    A fixed number of tasks shares the parts of the index. Each gets a copy of the queries.
+    Up to ``HELD`` words go to all tasks, and the index stays where it is. If there are
+    more, a fixed number of tasks shares the parts of the index, each with a copy of the
+    queries.
     """
+    left = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    if (blocks.agg(F.sum(F.size("asked"))).first()[0] or 0) <= HELD:
+        return left.join(F.broadcast(blocks), "block")
     parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = index.withColumns({"part": F.pmod(F.xxhash64("part"), F.lit(parts)).cast("int"),
-                              "block": F.explode(F.sequence(F.lit(0), F.lit(count - 1)))})
+    left = left.withColumn("part", F.pmod(F.xxhash64("part"), F.lit(parts)).cast("int"))
     right = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return left.join(right, ["block", "part"])
+    return left.join(right.hint("merge"), ["block", "part"])
 
 
 class Asked:
@@ -138,7 +144,8 @@ def document_counts(index: DataFrame, terms: DataFrame, count: int) -> DataFrame
 
     # each word is asked for once, whatever the number of its queries
     once = terms.select(F.col("term").alias("query"), "term", F.lit(0).cast("long").alias("weight"))
-    return (met(index.select("part", "terms", "ends"), packed(once.distinct(), count), count)
+    blocks = materialize(packed(once.distinct(), count), "term_blocks")
+    return (met(index.select("part", "terms", "ends"), blocks, count)
             .mapInArrow(add, "term long, df long").groupBy("term").agg(F.sum("df").alias("df")))
 
 

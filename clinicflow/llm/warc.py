@@ -29,8 +29,8 @@ LEAST = 100
 FILE_BYTES = 1 << 30
 #: Records at most so far apart are read at once, up to so many bytes.
 GAP_BYTES, READ_BYTES = 1 << 16, 1 << 23
-#: Part of an archive whose records one task reads.
-STRETCH_BYTES = 1 << 26
+#: Neighbouring part of an archive that goes to one task, and what a task reads in all.
+STRETCH_BYTES, TASK_BYTES = 1 << 24, 1 << 27
 
 INDEX = ("key string, url string, record_type string, refers_to string, payload_digest string, "
          "payload_bytes long, file string, offset long, length long")
@@ -173,9 +173,11 @@ def read_records(selected: DataFrame) -> DataFrame:
                         rows.append(described(parsed(zlib.decompress(member, wbits=31))))
                     yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
-    # a task takes whole stretches of an archive, in the order they lie in
+    # the lines are small, but not what they stand for: without a number, few tasks would get them all
+    size = selected.agg(F.sum("length")).first()[0] or 0
+    tasks = max(int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES)
     stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-    return (selected.select("file", "offset", "length").repartition("file", stretch)
+    return (selected.select("file", "offset", "length").repartition(tasks, "file", stretch)
             .sortWithinPartitions("file", "offset").mapInArrow(look, RECORDS))
 
 

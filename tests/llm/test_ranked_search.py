@@ -44,8 +44,10 @@ ITEMS = [(1, "w1 w2 w3"), (2, "W3, w3; w50 rare"), (3, None), (4, "unheard"), (5
          (None, "w9"), (1, "w1 w2 w3"), *enumerate(made_up_texts(20, 2), 10)]
 
 
-@pytest.mark.parametrize("block_bytes", [400, ranked_search.BLOCK_BYTES])
-def test_equals_a_plain_count(spark, monkeypatch, block_bytes):
+@pytest.mark.parametrize("block_bytes, held", [(400, 0), (400, ranked_search.HELD),
+                                               (ranked_search.BLOCK_BYTES, 0)])
+def test_equals_a_plain_count(spark, monkeypatch, block_bytes, held):
+    monkeypatch.setattr(ranked_search, "HELD", held)
     monkeypatch.setattr(ranked_search, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(ranked_search, "QUERIES", 10)
     docs = spark.createDataFrame(list(DOCS.items()), "doc_id long, text string").selectExpr(
