@@ -123,6 +123,13 @@ class Model:
             codes, texts = codes[left], texts[left]
         return out + 8 * np.bincount(texts, minlength=len(out))[:, None]
 
+    def likeliest(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's likeliest language (by number), its probability and the bits it needs."""
+        bits = self.score(codes, starts)
+        least = bits.min(axis=1)
+        return (bits.argmin(axis=1),
+                1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1), least)
+
 
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, key: str = "doc_id",
           text: str = "text", lang: str = "lang") -> Model | None:
@@ -169,10 +176,7 @@ def identify(docs: DataFrame, model: Model | None, key: str = "doc_id",
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, codes, starts in contexts(batch.column(1)):
-                bits = shared.value.score(codes, starts)
-                best = bits.argmin(axis=1)
-                least = bits.min(axis=1)
-                chance = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
+                best, chance, least = shared.value.likeliest(codes, starts)
                 rows = batch.slice(low, high - low)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), rows.column(2),
@@ -194,6 +198,26 @@ def identify(docs: DataFrame, model: Model | None, key: str = "doc_id",
         F.when(F.col("letters"), F.col("score")).otherwise(0.0).alias("score"), "bits_per_byte")
 
 
+def recognized(docs: DataFrame, model: Model | None, least: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose ``text`` is in one of the learned languages.
+
+    That is, it has a letter and its likeliest language a score of ``least`` or more (see
+    ``identify``). The rows are judged where they are read, and keep all their columns.
+    """
+    if model is None:
+        return docs.filter(F.lit(False))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, codes, starts in contexts(batch.column(place)):
+                chance = shared.value.likeliest(codes, starts)[1]
+                yield batch.slice(low, high - low).filter(pa.array(chance >= least))
+
+    return docs.filter(F.col(text).rlike(r"\p{L}")).mapInArrow(pick, docs.schema)
+
+
 def held_out(key: str = "doc_id") -> Column:
     """Whether a document belongs to the quarter that is never learned from."""
     return F.crc32(F.col(key).cast("string")) % 4 == 2

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -68,6 +69,9 @@ _FIND = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
 # words that may be a part of a name found elsewhere in the text
 _MENTIONS = re.compile(rf"\b(?![{_SMALL}])[^\W\d_](?:(?:['’](?!s\b))?\w)+").finditer
 
+#: Characters of a longer entity that are mapped together.
+PIECE = 256
+
 # characters that may stand for each other, in lower case
 _KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäãåæéèêëíìîïóòôöõøœúùûü", "çñß",
           "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
@@ -89,10 +93,14 @@ def permuted(number: int, size: int, key: bytes, domain: str) -> int:
     half = max(1, (max(size - 1, 1).bit_length() + 1) // 2)
     mask = (1 << half) - 1
 
+    # numbers are hashed as bytes: writing out those of long entities as text takes too long
+    width = half // 8 + 1
+    ground = hashlib.blake2b(f"{domain}/{half}/".encode() + size.to_bytes(2 * width + 1, "big"),
+                             key=key, digest_size=32).digest()
+
     def turn(step: int, value: int) -> int:
-        text = f"{domain}/{size}/{step}/{value}".encode()
-        digest = hashlib.blake2b(text, key=key, digest_size=16 if half <= 128 else 64).digest()
-        return int.from_bytes(digest * (1 + half // 512), "big") & mask
+        digest = hashlib.shake_256(ground + bytes([step]) + value.to_bytes(width, "big")).digest(width)
+        return int.from_bytes(digest, "big") & mask
 
     def walk(value: int, steps: range) -> int:
         while True:  # until back among the numbers below size
@@ -109,6 +117,13 @@ def permuted(number: int, size: int, key: bytes, domain: str) -> int:
 
 def disguise(text: str, key: bytes, domain: str, keep: Callable[[int], bool] = lambda i: False) -> str:
     """``text`` with its letters and digits changed within their kinds, except where ``keep``."""
+    if len(text) > PIECE:  # each piece is mapped by itself, in a way that depends on those before
+        out = ""
+        for at in range(0, len(text), PIECE):
+            before = hashlib.blake2b(text[:at].lower().encode(), digest_size=16).hexdigest() if at else ""
+            out += disguise(text[at:at + PIECE], key, f"{domain}/{len(text)}/{before}",
+                            lambda i, at=at: keep(at + i))
+        return out
     kinds, low = _kind_of(), text.lower()
     if len(low) != len(text):  # a few characters have longer lower-case forms
         low = text
@@ -163,7 +178,7 @@ def surrogate(kind: str, entity: str, key: bytes) -> str | None:
     if kind == "name":  # word by word, so that a surname alone is recognized
         return "".join(w if w in PARTICLES else disguise(w, key, kind, lambda i, n=len(w): n > 3 and i == n - 1)
                        for w in re.split("([ -])", entity))
-    if re.fullmatch("[0-9a-f]+", entity):
+    if len(entity) <= PIECE and re.fullmatch("[0-9a-f]+", entity):
         size = 16 ** len(entity)
         return f"{permuted(int(entity, 16), size, key, 'hex'):0{len(entity)}x}"
     return disguise(entity, key, kind)
@@ -204,7 +219,9 @@ ENTITIES = "array<struct<kind: string, start: int, end: int, surrogate: string>>
 def pseudonymize(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     """``docs`` with ``text`` rewritten and a new column ``pii_entities``.
 
-    Every other column stays as it is. Null texts stay null and have no entities.
+    Whoever knows ``secret`` can undo the surrogates: keep it safe, or draw it for one run
+    only. Every other column stays as it is, but for one named ``pii_entities``, which is
+    replaced. Null texts stay null and have no entities. Entities may be of any length.
     """
     key = hashlib.blake2b(secret.encode(), digest_size=32).digest()
     place = docs.columns.index(text)
@@ -227,9 +244,12 @@ def pseudonymize(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     return docs.drop("pii_entities").mapInArrow(rewrite, f"{kinds}, pii_entities {ENTITIES}")
 
 
-def pseudonymized_documents(spark: SparkSession, base_dir: str,
-                            secret: str = "change-me") -> DataFrame:
-    """doc_id, rewritten text, number of entities, and the entities, of every document."""
+def pseudonymized_documents(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
+    """doc_id, rewritten text, number of entities, and the entities, of every document.
+
+    Without ``secret``, one is drawn and forgotten, so that nobody can undo the surrogates.
+    """
+    secret = secret or secrets.token_hex(32)
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     return pseudonymize(docs, secret).select(
         "doc_id", "text", F.size("pii_entities").alias("n_entities"), "pii_entities")
