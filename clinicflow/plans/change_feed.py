@@ -63,6 +63,18 @@ def parse_value(text: Column, data_type: T.DataType) -> Column:
     return text
 
 
+def fits(table: str, column: Column, text: Column) -> Column:
+    """Whether ``text`` can be the value of the column of ``table`` named in ``column``."""
+    out = F.lit(False)
+    for c in updatable_columns(table):
+        value = parse_value(text, spec(table).schema[c].dataType)
+        good = value.isNotNull()
+        if (table, c) in ALLOWED_VALUES:
+            good &= value.isin(*ALLOWED_VALUES[(table, c)])
+        out = F.when(column == c, good).otherwise(out)
+    return out
+
+
 def referenced_keys(tables: Tables, table: str) -> DataFrame | None:
     """Keys of ``table`` that some child row still references."""
     kids = CHILDREN[table]
@@ -100,14 +112,8 @@ def merge_requests(rows: DataFrame, table: str, requests: DataFrame,
                .groupBy("target_id", "column_name")
                .agg(F.max(F.struct("requested_at", "change_id", "new_value")).alias("w"))
                .select("target_id", "column_name", "w.change_id", "w.new_value"))
-    ok = F.lit(False)
-    for c in columns:
-        parsed = parse_value(F.col("new_value"), t.schema[c].dataType)
-        fits = parsed.isNotNull()
-        if (table, c) in ALLOWED_VALUES:
-            fits = fits & parsed.isin(*ALLOWED_VALUES[(table, c)])
-        ok = F.when(F.col("column_name") == c, F.col("new_value").isNull() | fits).otherwise(ok)
-    winners = winners.withColumn("ok", ok)
+    winners = winners.withColumn("ok", F.col("new_value").isNull()
+                                 | fits(table, F.col("column_name"), F.col("new_value")))
     refusals.append(winners.filter(~F.col("ok"))
                     .select("change_id", "target_id", F.lit("invalid value").alias("reason")))
     refusals.append(req.join(keys, "target_id", "left_anti")
@@ -174,16 +180,11 @@ def refused_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     parents = ck.union_all([referenced_keys(t, name).select(
         F.lit(name).alias("table"), F.col("ref").alias("target_id"))
         for name in FEED_TABLES if CHILDREN[name]]).withColumn("has_children", F.lit(True))
-    columns, fits = F.lit(False), F.lit(False)
+    columns, good = F.lit(False), F.lit(False)
     for name in FEED_TABLES:
         here = F.col("table") == name
         columns |= here & F.col("column_name").isin(*updatable_columns(name))
-        for c in updatable_columns(name):
-            value = parse_value(F.col("new_value"), spec(name).schema[c].dataType)
-            good = value.isNotNull()
-            if (name, c) in ALLOWED_VALUES:
-                good &= value.isin(*ALLOWED_VALUES[(name, c)])
-            fits = F.when(here & (F.col("column_name") == c), good).otherwise(fits)
+        good = F.when(here, fits(name, F.col("column_name"), F.col("new_value"))).otherwise(good)
     action = F.lower(F.trim("action"))
     reason = (F.when(~F.col("table").isin(*FEED_TABLES), "table")
               .when(~action.isin("update", "delete"), "action")
@@ -201,7 +202,7 @@ def refused_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:
               .agg(F.max(F.struct("requested_at", "change_id", "target_table", "action",
                                   "new_value")).alias("last"))
               .select("table", "target_id", "column_name", "last.*")
-              .filter(F.col("new_value").isNotNull() & ~fits)
+              .filter(F.col("new_value").isNotNull() & ~good)
               .select(*stored, F.lit("value").alias("reason")))
     refused = judged.filter(F.col("reason").isin("table", "action", "column", "referenced"))
     return refused.select(*stored, "reason").unionByName(latest)

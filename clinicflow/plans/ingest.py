@@ -20,6 +20,7 @@ from clinicflow.functions.time import utc_date, visit_time
 from clinicflow.operators import integrity as ck
 from clinicflow.operators.sequence import fill_missing_keys
 from clinicflow.session import materialize, run_folder
+from clinicflow.sources.keys import reserve_keys
 from clinicflow.sources.schema import (APPOINTMENT_DEFAULT_DAYS_AHEAD, APPOINTMENT_DEFAULTS,
                                        LOAD_ORDER, PAYMENT_VALUES, STATUS_VALUES, TableSpec,
                                        spec)
@@ -104,15 +105,18 @@ def value_checks(table: TableSpec) -> list[tuple[str, Column, Column]]:
 
 def batch_violations(rows: DataFrame, table: TableSpec,
                      parents: dict[str, DataFrame],
-                     earlier: DataFrame | None = None) -> DataFrame:
+                     earlier: DataFrame | None = None, keys_too: bool = True) -> DataFrame:
     """Rule violations of a filled batch (see ``prepare``).
 
     ``parents`` maps a reference column to the parent rows it must match.
     ``earlier`` are the rows already loaded: a key or licence number of the
     batch that repeats one of theirs is reported too, counting all holders.
+    Repeated keys are left to the caller if ``keys_too`` is false.
     """
     name, key = table.name, table.key
-    if earlier is None:
+    if not keys_too:
+        found = []
+    elif earlier is None:
         found = [ck.key_repeated(rows, name, key)]
     else:
         keys = rows.select(key)
@@ -185,34 +189,22 @@ def ingest(spark: SparkSession, table: str, batch: DataFrame, store: TableStore,
            as_of: dt.date | str | None = None, mode: str = "append") -> IngestResult:
     """Fill and check ``batch``; write it to ``store`` only if it is clean.
 
-    An append is checked against the rows already stored, and its sequence
-    goes on after the last key that any earlier load has drawn.
+    An append is checked against the rows already stored. It draws keys that no other
+    load has drawn, not even one that runs at the same time.
     """
     t, earlier = spec(table), None
     start = t.sequence_start if start is None else start
     if mode == "append":
         if store.exists(table):
             earlier = store.read(table, _stored_schema(t))
-        start = max(start, next_key(store, table))
         drawn = batch.filter(F.col(t.key).isNull()).count()
-        # noted before any row is written, so a stopped load leaves a gap and no repeats
-        store.append(SEQUENCE_PREFIX + table,
-                     spark.createDataFrame([(start + drawn,)], SEQUENCE_DDL))
+        if drawn:  # before any row is written, so a stopped load leaves a gap and no repeats
+            start = reserve_keys(spark, f"{store.root}/_next_keys/{table}", drawn, start)
     result = check_batch(table, batch, parents, start, as_of, store=store, earlier=earlier)
     commit_batch(result, store, mode)
     return result
 
 
-SEQUENCE_PREFIX, SEQUENCE_DDL = "_next_key_", "next_key bigint"
-
-
-def next_key(store: TableStore, table: str) -> int:
-    """The first key that no load into ``store`` has drawn from the table's sequence."""
-    noted = store.read(SEQUENCE_PREFIX + table,
-                       T.StructType([T.StructField("next_key", T.LongType())]))
-    return noted.agg(F.max("next_key")).first()[0] or 0
-
-
 def _parents_from(tables: Tables, table: TableSpec) -> dict[str, DataFrame]:
     return {col: getattr(tables, parent) for col, (parent, _) in table.references.items()}
 

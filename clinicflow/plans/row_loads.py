@@ -20,8 +20,12 @@ from clinicflow.operators import integrity as ck
 from clinicflow.operators.current import latest_per_key, version_order
 from clinicflow.operators.sequence import fill_missing_keys, number_rows
 from clinicflow.plans.ingest import default_as_of, fill_fields, value_checks
-from clinicflow.session import materialize, run_folder
-from clinicflow.sources.schema import APPOINTMENT, CHILDREN, LOAD_ORDER, TableSpec
+from clinicflow.session import materialize, run_folder, side_by_side
+from clinicflow.sources.buckets import BucketTable
+from clinicflow.sources.delimited import read_delimited
+from clinicflow.sources.keys import reserve_keys
+from clinicflow.sources.schema import (APPOINTMENT, BILL, CHILDREN, DEPARTMENT, DOCTOR, LOAD_ORDER, PATIENT,
+                                       TableSpec)
 from clinicflow.sources.store import TableStore
 from clinicflow.sources.tables import Tables
 
@@ -124,7 +128,8 @@ def append_monthly_appointments(spark: SparkSession, base_dir: str, start: int |
     the first day of the next month. Refused are rows that break a rule of the
     appointment table and rows whose key an earlier good row holds. Good rows
     without a key take the next numbers in order of arrival, from ``start`` (one
-    above the largest key, if not given) at the first load.
+    above the largest key, if not given) at the first load. Later loads go on from
+    there, or above keys that have been delivered since.
 
     All months up to ``through`` are loaded at once, with the same rows as one
     by one: the first good row of a key also lies in its first month. A load
@@ -135,10 +140,12 @@ def append_monthly_appointments(spark: SparkSession, base_dir: str, start: int |
     store = TableStore(spark, root)
     loads = store.read("loads", LOADS_SCHEMA).sort("through").collect()  # one line per load
     feed = tables.appointment.withColumn("month", month_start(utc_date("entered_at")))
+    unused = (tables.appointment.agg(F.max("app_id")).first()[0] or 0) + 1
     if loads:
-        feed, next_key = feed.filter(F.col("month") > loads[-1].through), loads[-1].next_key
+        feed = feed.filter(F.col("month") > loads[-1].through)
+        next_key = max(loads[-1].next_key, unused)
     else:
-        next_key = start or (tables.appointment.agg(F.max("app_id")).first()[0] or 0) + 1
+        next_key = start or unused
     if through:
         feed = feed.filter(F.col("month") <= F.lit(through))
     last = feed.agg(F.max("month")).first()[0]
@@ -173,27 +180,80 @@ def _monthly_rows(spark: SparkSession, root: str, loads: list[T.Row]) -> DataFra
     return spark.read.schema(schema).parquet(*[f"{root}/rows/{line.load}" for line in loads])
 
 
-# -- appointments delivered as text ------------------------------------------------------
+# -- several loads at once ---------------------------------------------------------------
 
-#: Stands for a quoted empty text while reading, which Spark otherwise takes for a null.
-_EMPTY = "﷐empty﷐"
+def load_part(rows: DataFrame, root: str, number: int, start: int) -> None:
+    """Append ``rows`` to the appointment table below ``root`` as load ``number``.
 
+    Any loads may run at the same time, also from other sessions. Rows without a key get
+    keys that no other load draws, from ``start`` on. A load that stopped is run again with
+    its number; one that is stored already changes nothing.
+    """
+    spark = rows.sparkSession
+    table = BucketTable(spark, f"{root}/appointment", APPOINTMENT.schema, "app_id")
+    if number in table.loads():
+        return
+    missing = rows.filter("app_id IS NULL").count()
+    first = reserve_keys(spark, f"{root}/next_keys", missing, start) if missing else start
+    table.write(number, fill_missing_keys(rows, "app_id", first))
 
-def import_text_appointments(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """Appointments from comma-separated files with a header, in their declared types.
 
-    Quotes are doubled within quoted text, which may span lines; an empty field
-    is null and a quoted empty one is empty text. A value that doesn't fit its
-    column becomes null and the column is named in ``bad_columns``. Rows with
-    such values are also written below ``root`` as delivered. A file is read by
-    one task, since only its start tells whether a line break lies within quotes.
+def parallel_appointment_loads(spark: SparkSession, base_dir: str, loads: int = 4, start: int | None = None,
+                               root: str | None = None) -> DataFrame:
+    """Load all appointments by ``loads`` loads that run at the same time; returns the table.
+
+    Without ``start``, new keys are larger than all given ones.
     """
-    text = T.StructType([T.StructField(c, T.StringType()) for c in APPOINTMENT.columns])
-    raw = spark.read.schema(text).csv(path, header=True, multiLine=True, escape='"', emptyValue=_EMPTY)
-    raw = raw.select(*[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) for c in raw.columns])
-    typed = {f.name: coerce(F.col(f.name), f.dataType, f.name) for f in APPOINTMENT.schema.fields}
+    rows, root = Tables(spark, base_dir).appointment, root or run_folder(spark, "parallel_loads")
+    if start is None:
+        start = max(rows.agg(F.max("app_id")).first()[0] or 0, APPOINTMENT.sequence_start - 1) + 1
+    desk = F.pmod(F.xxhash64(*APPOINTMENT.columns), F.lit(loads))
+    side_by_side(*[lambda n=n: load_part(rows.filter(desk == n), root, n, start) for n in range(loads)])
+    return BucketTable(spark, f"{root}/appointment", APPOINTMENT.schema, "app_id").read()
+
+
+# -- tables delivered as text ------------------------------------------------------------
+
+def import_text(spark: SparkSession, path: str, table: TableSpec, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """Import comma-separated files of ``table`` (see ``read_delimited``) into ``store``.
+
+    A value that doesn't fit its column becomes null and the column is named in
+    ``bad_columns``. Stores the typed rows, and in ``<table>_unfit`` those with such
+    values, as delivered. Returns both.
+    """
+    raw = read_delimited(spark, path, table.columns)
+    typed = {f.name: coerce(F.col(f.name), f.dataType, f.name) for f in table.schema.fields}
     unfit = F.array(*[F.when(F.col(c).isNotNull() & value.isNull(), F.lit(c)) for c, value in typed.items()])
     checked = raw.withColumn("bad_columns", F.sort_array(F.array_compact(unfit)))
-    TableStore(spark, root or run_folder(spark, "text_appointments")).append(
-        "appointment_unfit", checked.filter(F.size("bad_columns") > 0))
-    return checked.select(*[value.alias(c) for c, value in typed.items()], "bad_columns")
+    as_delivered = F.when(F.size("bad_columns") > 0, F.struct(*table.columns))
+    rows = checked.select(*[value.alias(c) for c, value in typed.items()], "bad_columns",
+                          as_delivered.alias("delivered"))
+    stored = spark.read.schema(rows.schema).parquet(store.append(table.name, rows))
+    bad = stored.filter("delivered IS NOT NULL").select("delivered.*", "bad_columns")
+    store.append(f"{table.name}_unfit", bad)
+    return stored.drop("delivered"), bad
+
+
+def import_text_appointments(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Appointments from comma-separated files, in their declared types, with ``bad_columns``."""
+    return import_text(spark, path, APPOINTMENT, TableStore(spark, root or run_folder(spark, "text_appointments")))[0]
+
+
+#: Tables that ``import_text_clinic`` takes.
+TEXT_TABLES = (DEPARTMENT, DOCTOR, PATIENT, BILL)
+
+
+def import_text_clinic(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Import departments, doctors, patients and bills from ``folder``/<table>.
+
+    Returns one row for each value that doesn't fit: table_name, row_key, column_name and
+    delivered, the value as it stood.
+    """
+    store, found = TableStore(spark, root or run_folder(spark, "text_clinic")), []
+    for table in TEXT_TABLES:
+        unfit = import_text(spark, f"{folder}/{table.name}", table, store)[1]
+        value = F.create_map(*[x for c in table.columns for x in (F.lit(c), F.col(c))])
+        found.append(unfit.withColumn("column_name", F.explode("bad_columns")).select(
+            F.lit(table.name).alias("table_name"), coerce(F.col(table.key), T.LongType()).alias("row_key"),
+            "column_name", value[F.col("column_name")].alias("delivered")))
+    return ck.union_all(found)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,3 +107,10 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     path = run_folder(spark, f"materialized/{label}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def side_by_side(*jobs: Callable[[], object]) -> None:
+    """Run independent Spark jobs at the same time; the first failure is raised."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for done in [pool.submit(job) for job in jobs]:
+            done.result()

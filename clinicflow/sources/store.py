@@ -12,11 +12,12 @@ writes the same rows again.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_SEGMENT = re.compile(r"^g(\d{6})-s(\d{6})$")
+_SEGMENT = re.compile(r"^g(\d{6})-s(\d{6})(-[0-9a-f]{32})?$")
 
 
 class TableStore:
@@ -77,7 +78,8 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def append(self, table: str, df: DataFrame) -> str:
-        path = self._next(table, new_generation=False)
+        # loads may append at the same time and take the same number
+        path = f"{self._next(table, new_generation=False)}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         return path
 

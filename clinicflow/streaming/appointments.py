@@ -17,14 +17,16 @@ from pyspark.sql import types as T
 
 from clinicflow.functions.time import utc_date
 from clinicflow.operators.current import unpack_version, version_order
+from clinicflow.operators.integrity import VIOLATION_DDL
 from clinicflow.plans import ingest
 from clinicflow.plans.change_feed import merge_requests, normalized_requests, referenced_keys
-from clinicflow.session import materialize, run_folder
+from clinicflow.session import materialize, run_folder, side_by_side
+from clinicflow.sources.buckets import BucketTable
 from clinicflow.sources.schema import APPOINTMENT, CHANGE_REQUEST
 from clinicflow.sources.store import TableStore
 from clinicflow.sources.tables import Tables
-from clinicflow.streaming.common import (read_batches, read_table_stream, run_to_end,
-                                         write_batch)
+from clinicflow.streaming.common import (committed_attempt, committed_batches, read_batches,
+                                         read_table_stream, run_to_end, write_batch)
 
 BOOKINGS_SCHEMA = T.StructType([T.StructField("doctor_id", T.LongType()),
                                T.StructField("day", T.DateType()),
@@ -121,8 +123,8 @@ def stream_dedupe_appointments(spark: SparkSession, base_dir: str,
 
 # -- loading appointments as they arrive -------------------------------------------------
 
-LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
-                             T.StructField("keys_used", T.LongType())])
+SEQUENCE_SCHEMA = T.StructType([T.StructField("keys_used", T.LongType())])
+KEYS_SCHEMA = T.StructType([T.StructField("app_id", T.LongType()), T.StructField("n", T.LongType())])
 
 
 def run_appointment_ingest(spark: SparkSession, base_dir: str, root: str, start: int = 11,
@@ -130,33 +132,61 @@ def run_appointment_ingest(spark: SparkSession, base_dir: str, root: str, start:
                            max_files_per_trigger: int | None = None) -> None:
     """Fill keys, defaults and times of each arriving batch and append it.
 
-    Keys for keyless rows continue the sequence across batches: a ledger
-    records how many keys each batch used, and a batch starts after the sum
-    of all earlier batches, so a replayed batch gets the same keys and none
-    is reused. Rows are written even when they break a rule; violations
-    (a key repeated anywhere in the stream included) go to their own output.
+    Keys for keyless rows continue the sequence across batches: each batch notes
+    how many keys were used up to its end, and the next goes on from there, so a
+    replayed batch gets the same keys and none is reused. Rows are written even
+    when they break a rule; violations go to their own output. How often each
+    supplied key came is kept as streaming state, so no batch reads what earlier
+    ones wrote (see ``ingest_violations``).
     """
     tables = Tables(spark, base_dir)
     parents = {"patient_id": tables.patient, "doctor_id": tables.doctor}
-    stored = T.StructType([f for f in APPOINTMENT.schema.fields if f.name != "entered_at"])
     as_of_col = F.lit(_first_as_of(spark, base_dir, root, as_of))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        used = batch.filter(F.col("app_id").isNull()).count()
-        write_batch(spark.createDataFrame([(batch_id, used)], LEDGER_SCHEMA),
-                         f"{root}/ledger", batch_id)
-        before = read_batches(spark, f"{root}/ledger", LEDGER_SCHEMA, before=batch_id)
-        offset = before.agg(F.coalesce(F.sum("keys_used"), F.lit(0))).first()[0]
-        filled = materialize(ingest.prepare(batch, APPOINTMENT, start + offset, as_of_col),
+        before = keys_used(spark, root, batch_id - 1)
+        used = before + batch.filter(F.col("app_id").isNull()).count()
+        write_batch(spark.createDataFrame([(used,)], SEQUENCE_SCHEMA), f"{root}/sequence", batch_id)
+        filled = materialize(ingest.prepare(batch, APPOINTMENT, start + before, as_of_col),
                              "stream_filled")
-        earlier = read_batches(spark, f"{root}/rows", stored, before=batch_id)
-        violations = ingest.batch_violations(filled, APPOINTMENT, parents,
-                                             earlier=earlier.select("app_id"))
-        write_batch(filled.select(*stored.names), f"{root}/rows", batch_id)
+        violations = ingest.batch_violations(filled, APPOINTMENT, parents, keys_too=False)
+        write_batch(filled.select(*APPOINTMENT.stored_columns), f"{root}/rows", batch_id)
         write_batch(violations, f"{root}/violations", batch_id)
 
     src = read_table_stream(spark, base_dir, "appointment", max_files_per_trigger)
-    run_to_end(_start(src, root, "ingest", process=process))
+    queries = [_start(src, root, "ingest", process=process),
+               _start(key_counts(src), root, "keys", mode="update",
+                      process=lambda df, bid: write_batch(df, f"{root}/keys", bid))]
+    for query in queries:
+        run_to_end(query)
+
+
+def key_counts(appointments: DataFrame) -> DataFrame:
+    """``n``, the number of rows so far, of every key; a stream gives the keys of each batch."""
+    return (appointments.filter("app_id IS NOT NULL").groupBy("app_id")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def keys_used(spark: SparkSession, root: str, batch_id: int) -> int:
+    """How many keys were drawn from the sequence up to the end of a batch."""
+    path = committed_attempt(spark, f"{root}/sequence", batch_id)
+    return spark.read.schema(SEQUENCE_SCHEMA).parquet(path).first()[0] if path else 0
+
+
+def ingest_violations(spark: SparkSession, root: str, start: int = 11) -> DataFrame:
+    """All violations so far of the rows that the stream has loaded into ``root``.
+
+    A key counts as repeated with all rows that came with it, and with the row that was
+    given it from the sequence.
+    """
+    last = max(committed_batches(spark, f"{root}/sequence"), default=-1)
+    drawn = F.col("app_id").between(start, start + keys_used(spark, root, last) - 1)
+    repeated = (read_batches(spark, f"{root}/keys", KEYS_SCHEMA).groupBy("app_id")
+                .agg((F.max("n") + drawn.cast("long")).alias("n")).filter("n > 1"))
+    others = read_batches(spark, f"{root}/violations", spark.createDataFrame([], VIOLATION_DDL).schema)
+    return others.unionByName(repeated.select(
+        F.lit("appointment").alias("table_name"), F.lit("key_repeated").alias("rule"),
+        F.col("app_id").alias("row_key"), F.col("n").cast("string").alias("detail")))
 
 
 def _first_as_of(spark: SparkSession, base_dir: str, root: str,
@@ -171,7 +201,7 @@ def _first_as_of(spark: SparkSession, base_dir: str, root: str,
 
 
 def final_appointment_ingest(spark: SparkSession, root: str) -> DataFrame:
-    stored = T.StructType([f for f in APPOINTMENT.schema.fields if f.name != "entered_at"])
+    stored = APPOINTMENT.schema[:-1]  # all but the time of arrival
     return read_batches(spark, f"{root}/rows", stored)
 
 
@@ -187,32 +217,51 @@ def stream_appointment_ingest(spark: SparkSession, base_dir: str, start: int = 1
 # -- applying the change feed as it arrives ----------------------------------------------
 
 def run_change_requests(spark: SparkSession, base_dir: str, root: str,
-                        max_files_per_trigger: int | None = None) -> None:
+                        max_files_per_trigger: int | None = None, buckets: int = 16) -> None:
     """Merge each arriving batch of change requests into the appointment table.
 
-    Requests are kept (once per change_id) as they arrive; after each batch
-    the stored appointment table is rebuilt from the base rows and every
-    request seen so far, so an older request arriving late never overrides
-    a newer one, and a replayed batch produces the same table.
+    The table lies in buckets by key, and so do the requests, kept as they arrive. A
+    batch reads and rewrites only the buckets with a row that it names: they are built
+    anew from the rows as they first were and every request for them so far. So an
+    older request arriving late never overrides a newer one, and a replayed batch
+    produces the same table.
     """
     tables = Tables(spark, base_dir)
-    store = TableStore(spark, f"{root}/tables")
-    referenced = referenced_keys(tables, "appointment")
+    table, requests, parents, refused = (BucketTable(spark, f"{root}/{name}", schema, key, buckets)
+                                         for name, (schema, key) in CHANGE_TABLES.items())
+    side_by_side(lambda: table.write(0, tables.appointment),
+                 lambda: parents.write(0, referenced_keys(tables, "appointment")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(normalized_requests(batch), f"{root}/requests", batch_id)
-        seen = read_batches(spark, f"{root}/requests", CHANGE_REQUEST.schema,
-                            before=batch_id + 1).dropDuplicates(["change_id"])
-        rows, refused = merge_requests(tables.appointment, "appointment", seen, referenced)
-        store.replace("appointment", rows)
-        store.replace("refused_requests", refused)
+        load = batch_id + 1
+        new = normalized_requests(batch).filter("target_table = 'appointment'")
+        requests.write(load, new)
+        touched = table.touched(new.select("target_id"))
+        if not touched:
+            return
+        seen = materialize(requests.read(touched).dropDuplicates(["change_id"]), "requests_of_buckets")
+        rows, bad = merge_requests(table.read(touched, through=0), "appointment", seen, parents.read(touched))
+        side_by_side(lambda: table.write(load, changed=rows, touched=touched),
+                     lambda: refused.write(load, changed=bad, touched=touched))
 
     src = read_table_stream(spark, base_dir, "change_request", max_files_per_trigger)
     run_to_end(_start(src, root, "changes", process=process))
 
 
+#: What the merge keeps below its root: schema and key of each table.
+CHANGE_TABLES = {
+    "appointment": (APPOINTMENT.schema, "app_id"),
+    "requests": (CHANGE_REQUEST.schema, "target_id"),
+    "referenced": (T.StructType([T.StructField("ref", T.LongType())]), "ref"),
+    "refused_requests": (T.StructType([T.StructField("change_id", T.LongType()),
+                                       T.StructField("target_table", T.StringType()),
+                                       T.StructField("target_id", T.LongType()),
+                                       T.StructField("reason", T.StringType())]), "target_id"),
+}
+
+
 def final_change_requests(spark: SparkSession, root: str) -> DataFrame:
-    return TableStore(spark, f"{root}/tables").read("appointment", APPOINTMENT.schema)
+    return BucketTable(spark, f"{root}/appointment", *CHANGE_TABLES["appointment"]).read()
 
 
 def stream_change_requests(spark: SparkSession, base_dir: str,

@@ -40,26 +40,23 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
+def committed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """Path of the first committed attempt of one batch."""
+    p, fs = _fs(spark, f"{root}/batch_id={batch_id}")
+    if not fs.exists(p):
+        return None
+    attempts = sorted(a.getPath().getName() for a in fs.listStatus(p) if a.isDirectory())
+    found = [f"{root}/batch_id={batch_id}/{a}" for a in attempts if a.startswith("attempt=")]
+    return next((a for a in found if fs.exists(_fs(spark, f"{a}/_SUCCESS")[0])), None)
+
+
 def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     """batch id -> path of its first committed attempt."""
     p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return {}
-    found: dict[int, str] = {}
-    for batch in fs.listStatus(p):
-        name = batch.getPath().getName()
-        if not (batch.isDirectory() and name.startswith("batch_id=")):
-            continue
-        bid = int(name.split("=", 1)[1])
-        attempts = sorted(a.getPath().getName() for a in fs.listStatus(batch.getPath())
-                          if a.isDirectory() and a.getPath().getName().startswith("attempt="))
-        for att in attempts:
-            full = f"{root}/{name}/{att}"
-            q, _ = _fs(spark, f"{full}/_SUCCESS")
-            if fs.exists(q):
-                found[bid] = full
-                break
-    return found
+    names = [b.getPath().getName() for b in fs.listStatus(p)] if fs.exists(p) else []
+    ids = [int(name.partition("=")[2]) for name in names if name.startswith("batch_id=")]
+    found = {i: committed_attempt(spark, root, i) for i in ids}
+    return {i: path for i, path in found.items() if path}
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
