@@ -6,18 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import (approx, billing, change_feed, ingest, maintenance, models, patients,
-                              quality, records, revenue, row_loads, scheduling, views, workload)
+from clinicflow.plans import (approx, bill_upkeep, billing, change_feed, dependents, ingest, maintenance,
+                              models, patients, quality, records, revenue, row_loads, scheduling, views,
+                              workload)
 from clinicflow.streaming import appointments as streams
+from clinicflow.streaming import violations
 
-_MODULES = (views, workload, billing, revenue, scheduling, patients, records, quality, ingest,
-            row_loads, maintenance, change_feed, approx, models, streams)
+_MODULES = (views, workload, billing, revenue, scheduling, patients, records, quality, ingest, row_loads,
+            bill_upkeep, maintenance, change_feed, dependents, approx, models, streams, violations)
 
 # Public functions of these modules that take (spark, base_dir, ...) but are
 # helpers rather than jobs.
 _NOT_JOBS = {"register_views", "reload_tables", "ingest_violations", "apply_change_feed",
              "fill_appointment_fields", "run_appointment_ingest", "run_change_requests",
-             "run_dedupe_appointments", "run_doctor_daily_bookings"}
+             "run_appointment_violations", "run_dedupe_appointments", "run_doctor_daily_bookings"}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

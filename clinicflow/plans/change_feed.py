@@ -159,9 +159,12 @@ def apply_change_feed(spark: SparkSession, tables: Tables, store: TableStore) ->
     return {t: done[t][0] for t in FEED_TABLES}
 
 
-def apply_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The appointment table after merging the change feed (all four tables written)."""
-    store = TableStore(spark, run_folder(spark, "apply_change_requests"))
+def apply_change_requests(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The appointment table after merging the change feed.
+
+    All four changed tables replace those in ``root`` (default: a fresh folder).
+    """
+    store = TableStore(spark, root or run_folder(spark, "apply_change_requests"))
     return apply_change_feed(spark, Tables(spark, base_dir), store)["appointment"]
 
 
@@ -209,7 +212,7 @@ def refused_change_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_delete_restrict(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requested deletes that would remove a row other rows still reference.
+    """Requested deletes of doctors, patients and appointments that other rows still reference.
 
     Child rows are counted per referenced key first (map-side combined),
     then joined to the delete requests.
@@ -218,8 +221,8 @@ def check_delete_restrict(spark: SparkSession, base_dir: str) -> DataFrame:
     deletes = normalized_requests(t.change_request).filter(F.col("action") == "delete") \
         .select("change_id", "target_table", "target_id")
     found = []
-    for parent, kids in CHILDREN.items():
-        for child, col in kids:
+    for parent in ("doctor", "patient", "appointment"):
+        for child, col in CHILDREN[parent]:
             counts = (getattr(t, child).filter(F.col(col).isNotNull()).groupBy(col)
                       .agg(F.count(F.lit(1)).alias("child_rows")))
             found.append(deletes.filter(F.col("target_table") == parent)

@@ -7,13 +7,18 @@ holds about a tenth of all rows, is reduced before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+from calendar import monthrange
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.text import normalized_words
-from clinicflow.functions.time import month_start, visit_hour, visit_time
+from clinicflow.functions.time import month_start, utc_date, visit_hour, visit_time
 from clinicflow.plans.common import (CUR_APPOINTMENT, CUR_DOCTOR, current_appointments,
                                      current_doctors, lookup)
+from clinicflow.session import run_folder
+from clinicflow.sources.dated import read_dates, write_by_date
 from clinicflow.sources.tables import Tables
 
 
@@ -162,7 +167,31 @@ def same_day_multi_visits(spark: SparkSession, base_dir: str) -> DataFrame:
              .filter(F.col("visits") >= 2))
 
 
+def month_schedule(spark: SparkSession, base_dir: str, month: dt.date | None = None,
+                   path: str | None = None) -> DataFrame:
+    """Appointments of one month (default: that of the last arrival), by date.
+
+    They are read from a copy in date order, of which only that month's files are opened.
+    ``path`` names the copy; without it, one is written first. Reading several months this
+    way pays off from the second on.
+    """
+    rows = Tables(spark, base_dir).appointment
+    month = month or rows.agg(F.max(utc_date("entered_at"))).first()[0]
+    if path is None:
+        path = run_folder(spark, "appointments_by_date")
+        write_by_date(rows, path, "app_date", "app_id")
+    first = (month or dt.date.min).replace(day=1)
+    last = first.replace(day=monthrange(first.year, first.month)[1])
+    return read_dates(spark, path, rows.schema, "app_date", first, last).orderBy("app_date", "app_id")
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
+MONTH_SCHEDULE_SQL = """
+SELECT * FROM appointment
+WHERE date_trunc('month', app_date) = (
+  SELECT date_trunc('month', max(CAST(entered_at AT TIME ZONE 'UTC' AS DATE))) FROM appointment)
+"""
+
 _A = f"WITH a AS {CUR_APPOINTMENT}"
 
 DOCTOR_MONTHLY_WORKLOAD_SQL = _A + """
