@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
+from clinicflow.llm.workers import tidy
+
 # How a text is split before merging: contractions, words, numbers, symbols, spaces.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
@@ -100,15 +102,19 @@ def _codec_of(shared) -> Codec:
 
 
 def encode_texts(docs: DataFrame, ranks, key: str = "doc_id", text: str = "text",
-                 offsets: bool = False) -> DataFrame:
+                 offsets: bool = False, decoded: bool = False) -> DataFrame:
     """``key``, ``n_tokens`` and ``ids`` of every text, in the order of the text.
 
     ``ids`` is binary: unsigned 32-bit integers, little-endian. With
     ``offsets``, ``token_ends`` holds the character at which each token ends;
-    several tokens of one split character share it. A null or empty text has
+    several tokens of one split character share it. With ``decoded``, a column of
+    that name holds the bytes that the ids decode to. A null or empty text has
     no tokens. Other columns of ``docs`` are ignored; ``ranks`` is a broadcast
     of ``read_ranks``.
     """
+    names = ["doc_key", "n_tokens", "ids", *["token_ends"] * offsets, *["decoded"] * decoded]
+
+    @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec_of(ranks)
         for batch in batches:
@@ -121,13 +127,14 @@ def encode_texts(docs: DataFrame, ranks, key: str = "doc_id", text: str = "text"
                 if offsets:
                     columns.append(pa.array([codec.ends(i, t) for i, t in zip(ids, texts)],
                                             pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays(
-                    columns, ["doc_key", "n_tokens", "ids", "token_ends"][:len(columns)])
+                if decoded:
+                    columns.append(pa.array([codec.decode(i) for i in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = dict(docs.dtypes)[key]
     out = docs.select(F.col(key), F.col(text)).mapInArrow(
         encode, f"doc_key {kind}, n_tokens long, ids binary"
-        + ", token_ends array<int>" * offsets)
+        + ", token_ends array<int>" * offsets + ", decoded binary" * decoded)
     return out.withColumnRenamed("doc_key", key)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm.textbytes import mix, pieces, text_bytes, words
+from clinicflow.llm.workers import tidy
 from clinicflow.operators.components import components_of_edges
 from clinicflow.session import materialize
 
@@ -62,6 +63,7 @@ def shingle_sets(docs: DataFrame, runs: int, key: str = "doc_id", text: str = "t
     orders = rng.randint(0, 1 << 32, (2, _places(runs)), dtype=np.uint64).astype(np.uint32)
     orders[0] |= 1
 
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = text_bytes(batch.column(1))
@@ -228,6 +230,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
                     (F.col("m.mine") > F.col("other")).cast("int").alias("side"),
                     "doc", "copies", "nodes", "tokens"))
 
+    @tidy
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finished(rows: list[dict]) -> pa.RecordBatch:
             pair = rows[0]["i"] != rows[0]["j"]

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm.textbytes import pieces, text_bytes
+from clinicflow.llm.workers import tidy
 
 DEPTH = 3
 #: Labelled texts learned from, for each language, on average.
@@ -146,6 +147,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, key: str
     rate = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]
     chosen = rows.filter(F.pmod(F.xxhash64("k"), F.lit(1_000_003)) < rate * 1_000_003)
 
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, codes, starts in contexts(batch.column("t")):
@@ -173,6 +175,7 @@ def identify(docs: DataFrame, model: Model | None, key: str = "doc_id",
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @tidy
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, codes, starts in contexts(batch.column(1)):
@@ -209,6 +212,7 @@ def recognized(docs: DataFrame, model: Model | None, least: float, text: str = "
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index(text)
 
+    @tidy
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, codes, starts in contexts(batch.column(place)):

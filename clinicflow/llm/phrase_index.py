@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm.textbytes import pieces, text_bytes, words
+from clinicflow.llm.workers import tidy
 from clinicflow.session import materialize
 
 #: Consecutive words of an item that count as a leak.
@@ -47,6 +48,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     ascending. ends: end of each word's postings. steps: the postings, as
     distances within each word's list. Null texts have no words.
     """
+    @tidy
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
@@ -171,6 +173,7 @@ def search(index: DataFrame, items: DataFrame, item: str = "item_id", text: str
     """
     kind = "doc_key long, hits array<int>, items array<string>, near_items array<string>"
 
+    @tidy
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = None
         for batch in batches:

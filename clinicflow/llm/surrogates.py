@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow.llm.workers import tidy
+
 #: Titles before a name.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Doctor", "Prof", "Professor", "Herr", "Frau", "Monsieur",
           "Madame", "Señor", "Señora", "Господин", "Госпожа")
@@ -226,6 +228,7 @@ def pseudonymize(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     key = hashlib.blake2b(secret.encode(), digest_size=32).digest()
     place = docs.columns.index(text)
 
+    @tidy
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                    ("end", pa.int32()), ("surrogate", pa.string())]))
