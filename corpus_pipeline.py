@@ -58,8 +58,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of all documents, and the digest of what they decode to."""
-    ranks = byte_bpe.vocabulary(spark)
-    encoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
+    encoded = byte_bpe.encode_texts(docs, byte_bpe.vocabulary(spark), decoded=True)
     return encoded.select("doc_id", "n_tokens", "ids",
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
