@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +75,7 @@ class Codec:
         except KeyError:
             pass
         if len(self.known) > REMEMBERED or self.known_bytes > REMEMBERED_BYTES:
-            self.known, self.known_bytes = {}, 0
+            self.forget()
         new = [m for m in set(found) if m not in self.known]
         as_bytes = [m.encode().decode("latin-1").translate(self.character_of) for m in new]
         for match, shown in zip(new, as_bytes):
@@ -85,6 +84,10 @@ class Codec:
             self.known_bytes += 4 * len(ids) + len(match)
         return b"".join(map(self.known.__getitem__, found))
 
+    def forget(self) -> None:
+        """Drop the ids of matches met so far."""
+        self.known, self.known_bytes = {}, 0
+
     def decode(self, ids: bytes) -> bytes:
         """Bytes of ids that ``encode`` gave."""
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -96,9 +99,16 @@ class Codec:
         return np.concatenate([[0], np.cumsum(begins)])[np.cumsum(sizes, dtype=int)].tolist()
 
 
-@lru_cache(maxsize=2)
+_codecs: dict[int, Codec] = {}
+
+
 def _codec_of(shared) -> Codec:
-    return Codec(shared.value)
+    """The codec of this worker, made anew only for another vocabulary."""
+    number = hash(frozenset(shared.value.items()))
+    if number not in _codecs:
+        _codecs.clear()
+        _codecs[number] = Codec(shared.value)
+    return _codecs[number]
 
 
 def encode_texts(docs: DataFrame, ranks, key: str = "doc_id", text: str = "text",
@@ -130,6 +140,7 @@ def encode_texts(docs: DataFrame, ranks, key: str = "doc_id", text: str = "text"
                 if decoded:
                     columns.append(pa.array([codec.decode(i) for i in ids], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names)
+        codec.forget()
 
     kind = dict(docs.dtypes)[key]
     out = docs.select(F.col(key), F.col(text)).mapInArrow(
