@@ -9,6 +9,7 @@ import pytest
 from clinicflow.operators.components import components_of_edges
 from clinicflow.plans import approx, ingest
 from clinicflow.session import run_folder
+from clinicflow.sources.buckets import BucketTable
 from clinicflow.sources.schema import DEPARTMENT
 from clinicflow.sources.store import TableStore
 from clinicflow.streaming import appointments as streams
@@ -66,15 +67,17 @@ def test_sample_does_not_depend_on_file_splits(spark):
 def test_stream_restarts_after_a_stop_inside_a_batch(spark, monkeypatch, name):
     base = data_dir("odd")
     run, job = getattr(streams, f"run_{name}"), getattr(streams, f"stream_{name}")
-    root, write = run_folder(spark, f"test_stop_{name}"), streams.write_batch
+    place = (BucketTable, "write") if name == "change_requests" else (streams, "write_batch")
+    root, write = run_folder(spark, f"test_stop_{name}"), getattr(*place)
 
-    def write_and_stop(df, path, batch):
-        write(df, path, batch)
-        raise RuntimeError("stopped after writing")
+    def write_and_stop(*args, **more):
+        write(*args, **more)
+        if args[1:2] != (0,):  # the tables to be changed are copied as load 0, before the first batch
+            raise RuntimeError("stopped after writing")
 
-    monkeypatch.setattr(streams, "write_batch", write_and_stop)
+    monkeypatch.setattr(*place, write_and_stop)
     with pytest.raises(Exception, match="stopped after writing"):
         run(spark, base, root)
-    monkeypatch.setattr(streams, "write_batch", write)
+    monkeypatch.setattr(*place, write)
     assert sorted(map(repr, spark_rows(job(spark, base, root=root)))) == sorted(
         map(repr, spark_rows(job(spark, base))))
