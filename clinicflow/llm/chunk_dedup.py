@@ -4,8 +4,9 @@ A gear hash rolls over the last 16 bytes, and a chunk begins where the hash is
 smaller than at all 16 places before and after. Cuts therefore follow the
 content: text inserted in one place moves the chunks after it but doesn't
 change them. A chunk that a smaller document also has, or that stood before in
-its own, is a repeat, and runs of repeats that are long enough are taken out. Lines are looked up as wholes too,
-and a repeated one is taken out however short it is.
+its own, is a repeat, and runs of repeats that are long enough are taken out. Lines and
+texts are looked up as wholes too: repeated lines go unless they are short, and copies of
+texts at any length.
 """
 
 from __future__ import annotations
@@ -28,6 +29,11 @@ LEAST = 100
 
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64))
 
+#: Bytes of a single line, without the space around it, that may be removed.
+LEAST_LINE = 40
+#: Sets digests of whole texts apart from those of chunks.
+_WHOLE = np.uint64(0x5A5A5A5A5A5A5A5A)
+
 
 def gear(data: np.ndarray) -> np.ndarray:
     """The gear hash at every byte, of it and those before: twice the last hash plus the byte's number."""
@@ -62,8 +68,11 @@ class Chunks(Piece):
         prints = Fingerprints(self.data)
         self.digests = prints.of(self.low, self.high)
         self.find_lines(prints)
-        self.keys = np.concatenate([self.digests, self.lines])
-        self.of = self.ids[np.concatenate([self.text, self.line_text])]
+        self.whole = np.flatnonzero(np.diff(self.starts))  # texts that aren't empty, to find whole copies
+        copies = prints.of(self.starts[self.whole], self.starts[self.whole + 1]) ^ _WHOLE
+        self.keys = np.concatenate([self.digests, self.lines, copies])
+        self.key_text = np.concatenate([self.text, self.line_text, self.whole])
+        self.of = self.ids[self.key_text]
         self.question = Question(self.keys, self.of)
 
     def find_lines(self, prints: Fingerprints) -> None:
@@ -80,6 +89,7 @@ class Chunks(Piece):
         last = np.append(first[1:], len(seen))[:len(first)] - 1
         # not the digest of a chunk with the same text: that may be a part of a longer line
         self.lines = ~prints.of(seen[first], seen[last] + 1)
+        self.long_line = seen[last] + 1 - seen[first] >= LEAST_LINE
         text = self.line_text = np.searchsorted(self.starts, seen[first], side="right") - 1
         opens = np.append(True, text[1:] != text[:-1])[:len(text)]
         self.line_low = np.where(opens, self.starts[text], breaks[line[first]])
@@ -91,16 +101,19 @@ class Chunks(Piece):
         earlier, _ = self.question.answer(told, self.keys, self.of)
         if not len(earlier):
             return np.zeros(len(self.data), bool)
-        text = np.concatenate([self.text, self.line_text])
+        text = self.key_text
         order = np.lexsort((self.keys, text))  # equal ones stay in the order of the text
         again = (np.diff(self.keys[order]) == 0) & (np.diff(text[order]) == 0)
         earlier[order[1:][again]] = True
-        earlier, lines = np.split(earlier, [len(self.digests)])
+        earlier, lines, copies = np.split(earlier, np.cumsum([len(self.digests), len(self.lines)]))
         new_run = np.append(True, (earlier[1:] != earlier[:-1]) | (self.text[1:] != self.text[:-1]))
         run = np.cumsum(new_run) - 1
         gone = earlier & (np.bincount(run, self.high - self.low)[run] >= least)
+        copied = np.zeros(len(self.ids), bool)
+        copied[self.whole] = copies
         # lines follow each other without a gap, as chunks do
-        return np.repeat(gone, self.high - self.low) | np.repeat(lines, self.line_high - self.line_low)
+        return (np.repeat(gone, self.high - self.low) | np.repeat(copied, np.diff(self.starts))
+                | np.repeat(lines & self.long_line, self.line_high - self.line_low))
 
 
 def remove_repeated_chunks(docs: DataFrame, least: int = LEAST, key: str = "doc_id",
@@ -108,8 +121,9 @@ def remove_repeated_chunks(docs: DataFrame, least: int = LEAST, key: str = "doc_
     """Every text without the lines and chunks that it, or one with a smaller key, had before.
 
     Columns: ``key``, text, n_bytes, n_removed and n_chunks. Within a line, runs of
-    repeats of under ``least`` bytes stay, so common phrases do; whole lines go at
-    any length, and so do copies of short texts. Null texts become empty.
+    repeats of under ``least`` bytes stay, so common phrases do. Whole lines go from
+    ``LEAST_LINE`` bytes on, so that short lines of code and lists stay. Copies of whole
+    texts go at any length. Null texts become empty.
     Keys are whole numbers, unique and not null.
     """
     texts, table = store(docs, key, text)

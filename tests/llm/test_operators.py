@@ -70,8 +70,8 @@ def test_repeated_passages_go_and_other_texts_stay(docs):
     assert all(got[k].text == texts[k] for k in (0, 4, 6, 7, 8, 13, *range(14, 44)))
 
 
-def test_repeated_lines_and_short_copies_go_at_any_length(spark):
-    line = "All rights reserved."
+def test_repeated_licence_lines_and_copies_of_any_length_go(spark):
+    line = "Copyright the authors. All rights reserved."
     texts = ["A short text.", "A short text.", f"{prose(1, 9)}\n{line}", f"\n\n  {line}\r\n\n{prose(2, 9)}\n\n",
              f"{prose(3, 9)}\n\n{line}\n{prose(4, 9)}", f"{prose(5, 5)} {line}", "a\n\nb\n", "a\n\nb\n", " \n", " \n",
              None, "", f"\n{prose(6, 9)}\n \n{prose(7, 9)}"]
@@ -81,6 +81,16 @@ def test_repeated_lines_and_short_copies_go_at_any_length(spark):
     assert got == {i: changed.get(i, t) for i, t in enumerate(texts)}
 
 
+def test_code_and_lists_stay_whole(spark):
+    program = "def a(x):\n    if x:\n        return None\n    for i in x:\n        if i:\n            return None\n    return x\n"
+    braces = "int main() {\n  if (a) {\n    b();\n  }\n  if (c) {\n    b();\n  }\n}\n"
+    lists = ["- milk\n- bread\n- milk\n- eggs\n- bread\n", "- bread\n- eggs\n- milk\n"]
+    texts = [program, braces, *lists, f"{program}{braces}", lists[1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.text for r in chunk_dedup.remove_repeated_chunks(docs).collect()}
+    assert [got[i] for i in range(4)] == texts[:4] and got[5] == ""
+
+
 def test_passages_repeated_within_a_text_go(spark):
     passage, line = prose(1, 60), prose(2, 30)
     texts = [f"{prose(3, 40)} {passage} {prose(4, 40)} {passage} {prose(5, 40)}", f"{line}\n{prose(6, 9)}\n{line}"]
