@@ -6,14 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicflow.plans import (approx, bill_upkeep, billing, change_feed, dependents, ingest, maintenance,
-                              models, patients, quality, records, revenue, row_loads, scheduling, views,
-                              workload)
+from clinicflow.plans import (approx, bill_upkeep, billing, change_feed, closing, dependents, episodes, erasure,
+                              ingest, maintenance, models, patients, profile, quality, records, revenue, row_loads,
+                              scheduling, staffing, views, workload)
 from clinicflow.streaming import appointments as streams
 from clinicflow.streaming import violations
 
 _MODULES = (views, workload, billing, revenue, scheduling, patients, records, quality, ingest, row_loads,
-            bill_upkeep, maintenance, change_feed, dependents, approx, models, streams, violations)
+            bill_upkeep, maintenance, change_feed, dependents, approx, models, streams, violations, episodes,
+            closing, erasure, staffing, profile)
 
 # Public functions of these modules that take (spark, base_dir, ...) but are
 # helpers rather than jobs.

@@ -9,7 +9,7 @@ from tests.conftest import data_dir
 
 def test_catalog_lists_jobs_only():
     names = jobs()
-    assert len(names) == 97
+    assert len(names) == 104
     assert "revenue_by_department" in names and "run_change_requests" not in names
 
 
