@@ -8,8 +8,8 @@ texts again.
 A phrase is looked up from its rarest word in each part of the index: the
 positions of that word, moved back by its place in the phrase, are candidate
 starts, and the postings of the next rarest words, moved back likewise, thin
-them out. With room for a few words between the lists, the same search finds
-passages that were edited.
+them out. With room for a few words between neighbours, the same search finds
+passages into which words were inserted.
 
 The passages are packed into blocks, and every block meets every part of the
 index, so neither side has to fit in one machine.
@@ -30,14 +30,17 @@ from clinicflow.session import materialize
 
 #: Consecutive words of an item that count as a leak.
 WINDOW = 10
-#: Words that a near match may be off its place.
+#: Other words that may stand between two neighbours of a near match.
 SLOP = 3
 #: Bytes of text in a row of the index; larger rows burden the JVM's garbage collector.
 ROW_BYTES = 1 << 18
 #: Bytes of items' text in a block, on average.
 BLOCK_BYTES = 1 << 20
+#: Candidate starts followed up at once.
+TOGETHER = 1 << 18
 
 _PLACES = np.uint64(32)
+_BEFORE = 1 << 16  # room for places before the first word
 
 
 def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -83,7 +86,8 @@ def build_blocks(items: DataFrame, item: str, text: str) -> DataFrame:
                      pa.array([begins.astype("<i8").tobytes()], pa.binary()),
                      pa.array([hashes.tobytes()], pa.binary())], ["names", "begins", "words"])
 
-    wanted = items.select(F.col(item).cast("string").alias("name"), F.col(text).alias("text")).dropna().distinct()
+    wanted = (items.select(F.col(item).cast("string").alias("name"), F.col(text).alias("text"))
+              .filter("text is not null").distinct())
     size = wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("name", "text"), F.lit(-(-size // BLOCK_BYTES) or 1))
     return (wanted.groupBy(block.alias("block")).agg(F.collect_list(F.struct("name", "text")).alias("found"))
@@ -121,44 +125,76 @@ class Postings:
         sizes = self.ends - self.begins
         self.places = summed - np.repeat(summed[self.begins] - steps[self.begins], sizes)
         # word and position in one number, ascending: the lists of all words on end
-        self.lists = (np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes) << _PLACES
-                      | (self.places + (1 << 16)).astype(np.uint64))
+        words = np.repeat(np.arange(len(sizes)), sizes)
+        self.lists = words.astype(np.uint64) << _PLACES | (self.places + _BEFORE).astype(np.uint64)
+        self.text = np.empty(len(words), np.int32)  # the word at each place
+        self.text[self.places] = words
 
-    def find(self, wanted: Phrases, slop: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of phrases and the word positions at which they start.
+    def find(self, wanted: Phrases, slop: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Where phrases occur, in parts: their numbers, a word of each match, and if it is exact.
 
-        With ``slop``, each word may stand so many places before or after its own.
+        The words follow each other within one document, with up to ``slop`` others between
+        neighbours. The word named is the phrase's rarest; in an exact match, its first.
         """
-        nothing = np.empty(0, np.int64), np.empty(0, np.int64)
         if not len(self.terms):
-            return nothing
+            return
         at = np.minimum(np.searchsorted(self.terms, wanted.terms), len(self.terms) - 1)
         used = np.arange(wanted.terms.shape[1]) < wanted.sizes[:, None]
         alive = np.flatnonzero(((self.terms[at] == wanted.terms) | ~used).all(axis=1))
-        if not len(alive):
-            return nothing
         at, used = at[alive], used[alive]
         counts = np.where(used, (self.ends - self.begins)[at], np.iinfo(np.int64).max)
         order = np.argsort(counts, axis=1, kind="stable")
-        rarest = order[:, 0]
-        row = np.arange(len(alive))
-        sizes = counts[row, rarest]
-        phrase = np.repeat(row, sizes)
-        within = np.arange(len(phrase)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        start = self.places[self.begins[at[row, rarest]][phrase] + within] - rarest[phrase]
-        text = np.searchsorted(self.firsts, start + rarest[phrase], side="right") - 1
-        fits = (start >= self.firsts[text]) & (start + wanted.sizes[alive][phrase]
-                                               <= self.firsts[text + 1])
-        phrase, start = phrase[fits], start[fits]
-        for k in range(1, order.shape[1]):
-            place = order[phrase, k]
-            aim = (at[phrase, place].astype(np.uint64) << _PLACES
-                   | (start + place + (1 << 16)).astype(np.uint64))
-            near = np.searchsorted(self.lists, aim - np.uint64(slop))
-            hit = self.lists[np.minimum(near, len(self.lists) - 1)]
-            stays = (hit >= aim - np.uint64(slop)) & (hit <= aim + np.uint64(slop)) | ~used[phrase, place]
-            phrase, start = phrase[stays], start[stays]
-        return alive[phrase], start
+        ends = np.cumsum(counts[np.arange(len(alive)), order[:, 0]])
+        for low in range(0, ends[-1] if len(ends) else 0, TOGETHER):
+            number = np.arange(low, min(low + TOGETHER, ends[-1]))
+            phrase = np.searchsorted(ends, number, side="right")
+            rarest = order[phrase, 0]
+            within = number - np.append(0, ends)[phrase]
+            found = self.places[self.begins[at[phrase, rarest]] + within]
+            for k in range(1, order.shape[1]):  # the lists of the other words, rarest first
+                away = order[phrase, k] - order[phrase, 0]
+                near, far = found + away, found + away * (1 + slop)
+                near, far = np.minimum(near, far), np.maximum(near, far)
+                word = at[phrase, order[phrase, k]].astype(np.uint64) << _PLACES
+                first = np.searchsorted(self.lists, word | np.maximum(near + _BEFORE, 0).astype(np.uint64))
+                stays = ((self.lists[np.minimum(first, len(self.lists) - 1)]
+                          <= (word | np.maximum(far + _BEFORE, 0).astype(np.uint64))) & (first < len(self.lists))
+                         | ~used[phrase, order[phrase, k]])
+                phrase, found = phrase[stays], found[stays]
+            rarest, sizes = order[phrase, 0], wanted.sizes[alive[phrase]]
+            joined = self.chained(at[phrase], rarest, sizes, found, slop)
+            phrase, found, rarest, sizes = phrase[joined], found[joined], rarest[joined], sizes[joined]
+            exact = self.chained(at[phrase], rarest, sizes, found, 0) if slop else np.ones(len(found), bool)
+            yield alive[phrase], np.where(exact, found - rarest, found), exact
+
+    def chained(self, terms: np.ndarray, anchor: np.ndarray, sizes: np.ndarray, found: np.ndarray,
+                slop: int) -> np.ndarray:
+        """Whether each phrase's words follow each other through the ``anchor``-th, which is at ``found``.
+
+        Goes from neighbour to neighbour, first to the end of the phrase and then to its start, with
+        all places that the word before can have.
+        """
+        text = np.searchsorted(self.firsts, found, side="right") - 1
+        low, high = self.firsts[text], self.firsts[text + 1]
+        good = np.ones(len(found), bool)
+        for way in (1, -1):
+            rows, reach = np.flatnonzero(good), np.ones((np.count_nonzero(good), 1), bool)
+            for step in range(1, terms.shape[1]):
+                word = anchor[rows] + way * step
+                goes_on = (word >= 0) & (word < sizes[rows])
+                rows, reach, word = rows[goes_on], reach[goes_on], word[goes_on]
+                if not len(rows):
+                    break
+                wider = np.zeros((len(rows), reach.shape[1] + slop), bool)
+                for gap in range(slop + 1):
+                    wider[:, gap:gap + reach.shape[1]] |= reach
+                place = found[rows, None] + way * (step + np.arange(wider.shape[1]))
+                inside = (place >= low[rows, None]) & (place < high[rows, None])
+                there = self.text[np.where(inside, place, 0)] == terms[rows, word][:, None]
+                reach = wider & inside & there
+                good[rows] = reach.any(axis=1)
+                rows, reach = rows[good[rows]], reach[good[rows]]
+        return good
 
 
 def search(index: DataFrame, items: DataFrame, item: str = "item_id", text: str = "text",
@@ -168,8 +204,9 @@ def search(index: DataFrame, items: DataFrame, item: str = "item_id", text: str
     A row for each document with a near or exact match: doc_key; ``hits``,
     numbers of its words within exact matches; ``items``, ids (as text) of
     items with exact matches; ``near_items``, of those with all words of a
-    window within ``slop`` places. An item shorter than a window is one
-    window; one without id, text or words matches nothing.
+    window in order, up to ``slop`` others between neighbours. An item shorter
+    than a window is one window; one without text or words matches nothing, and
+    one without id counts for ``hits`` alone.
     """
     kind = "doc_key long, hits array<int>, items array<string>, near_items array<string>"
 
@@ -183,21 +220,21 @@ def search(index: DataFrame, items: DataFrame, item: str = "item_id", text: str
                     postings, keys = Postings(row), row["keys"]
                 asked = Phrases(row, window)
                 names = np.array(asked.names, object)
-                phrase, start = postings.find(asked)
-                close, near = postings.find(asked, slop)
-                of_near = np.searchsorted(postings.firsts, near, side="right") - 1
-                of = np.searchsorted(postings.firsts, start, side="right") - 1
-                out = []
-                for doc in np.unique(of_near):
-                    mine = of == doc
-                    spans = [np.arange(s, s + n) for s, n in
-                             zip(start[mine], asked.sizes[phrase[mine]])]
-                    hits = np.unique(np.concatenate(spans or [np.empty(0, np.int64)]))
-                    out.append({
-                        "doc_key": postings.keys[doc],
-                        "hits": hits - postings.firsts[doc],
-                        "items": list(names[np.unique(asked.items[phrase[mine]])]),
-                        "near_items": list(names[np.unique(asked.items[close[of_near == doc]])])})
+                change, pairs = np.zeros(len(postings.text) + 1, np.int64), []
+                for phrase, place, exact in postings.find(asked, slop):
+                    np.add.at(change, place[exact], 1)
+                    np.add.at(change, place[exact] + asked.sizes[phrase[exact]], -1)
+                    of = np.searchsorted(postings.firsts, place, side="right") - 1
+                    pairs.append(np.unique(np.stack([of, asked.items[phrase], exact], 1), axis=0))
+                pairs = np.unique(np.concatenate([np.empty((0, 3), np.int64), *pairs]), axis=0)
+                hit, out = np.cumsum(change) > 0, []
+                for doc in np.unique(pairs[:, 0]):
+                    _, item, exact = pairs[slice(*np.searchsorted(pairs[:, 0], [doc, doc + 1]))].T
+                    low, high = postings.firsts[doc:doc + 2]
+                    near, own = ([n for n in names[np.unique(i)] if n is not None]
+                                 for i in (item, item[exact == 1]))
+                    out.append({"doc_key": postings.keys[doc], "hits": np.flatnonzero(hit[low:high]),
+                                "items": own, "near_items": near})
                 yield pa.RecordBatch.from_pylist(out, pa.schema([
                     ("doc_key", pa.int64()), ("hits", pa.list_(pa.int32())),
                     ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string()))]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -111,6 +112,40 @@ def test_phrases_and_near_phrases(spark, docs):
     assert not any(r.contaminated for r in phrase_index.contamination(docs, items.limit(0)).collect())
 
 
+def follows(text: list[str], item: list[str], at: int, slop: int) -> bool:
+    """Whether ``item`` starts at ``at`` in ``text``, with up to ``slop`` words between neighbours."""
+    return text[at] == item[0] and (len(item) == 1 or any(
+        follows(text, item[1:], b, slop) for b in range(at + 1, min(at + 2 + slop, len(text)))))
+
+
+@pytest.mark.parametrize("row_bytes", [40, 1 << 18])
+def test_phrases_equal_brute_force_however_packed(spark, monkeypatch, row_bytes):
+    monkeypatch.setattr(phrase_index, "ROW_BYTES", row_bytes)
+    monkeypatch.setattr(phrase_index, "TOGETHER", 50)
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices("abcd", k=rng.choice([0, 1, 3, 9, 30]))) for _ in range(120)]
+    items = {i: rng.choices("abcd", k=rng.choice([1, 2, 4, 5, 7])) for i in range(12)}
+    items |= {12: ["a", "a", "a", "a"], 13: [], 14: ["so", "so"]}
+    docs = spark.createDataFrame(list(enumerate([*texts, None, "so"])), "doc_id long, text string").coalesce(1)
+    asked = spark.createDataFrame([(str(i) if i else None, " ".join(w)) for i, w in items.items()],
+                                  "item_id string, text string")
+    got = {r.doc_id: r for r in phrase_index.contamination(docs, asked, window=4, slop=1).collect()}
+    for key, text in enumerate([*texts, "", "so"]):
+        words, hit, exact, near = text.split(), set(), set(), set()
+        for i, item in items.items():
+            for window in [item[j:j + 4] for j in range(max(1, len(item) - 3))] if item else []:
+                for at in range(len(words)):
+                    if follows(words, window, at, 0):
+                        hit |= set(range(at, at + len(window)))
+                        exact.add(i)
+                    if follows(words, window, at, 1):
+                        near.add(i)
+        ids = ",".join(sorted(str(i) for i in exact if i))
+        assert (got[key].n_words, got[key].n_hit) == (len(words), len(hit))
+        assert (got[key].n_items, got[key].n_near_items) == (len(exact - {0}), len(near - {0}))
+        assert got[key].items_sha256 == hashlib.sha256(ids.encode()).hexdigest()
+
+
 def test_phrases_are_packed_and_searched_outside_the_driver(spark, docs, monkeypatch):
     items = spark.createDataFrame([(f"i{i}", prose(100 + i, 40)) for i in range(30)], "item_id string, text string")
     whole = sorted(phrase_index.contamination(docs, items).collect())
