@@ -1,9 +1,10 @@
 """Comma-separated files read in parts, also where quoted text spans lines.
 
 A line break ends a row only outside quotes, and whether a place lies within quotes
-depends on all quote marks before it. So the marks in every part of a file are counted
-first. A running sum of the counts, one number for each part, tells whether a part begins
-within quotes, and then all parts can be read at once.
+depends on all quote marks before it. So the marks in every piece of a file are counted
+first. A running sum of the counts, one number for each piece, tells whether a piece begins
+within quotes, and then all pieces can be read at once. A task takes several pieces and
+holds one at a time, so its memory doesn't grow with the files.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Most and fewest bytes of a file that one task reads; between them, all cores get a part.
 PART_BYTES, LEAST_BYTES = 1 << 26, 1 << 21
+#: Most bytes of a file that a task holds at a time.
+PIECE_BYTES = 1 << 21
 #: Bytes read at a time to find the end of a part's last row.
 STEP_BYTES = 1 << 16
 
@@ -62,8 +65,8 @@ def part_size(files: DataFrame) -> int:
     return min(PART_BYTES, max(LEAST_BYTES, share))
 
 
-def parts(files: DataFrame, size: int) -> DataFrame:
-    """``path``, ``start`` and ``quoted`` of every part of ``files`` (path and length)."""
+def parts(files: DataFrame, size: int, tasks: int) -> DataFrame:
+    """``path``, ``start`` and ``quoted`` of every piece of ``size`` bytes of ``files`` (path and length)."""
     pieces = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1,
                                                        F.lit(size).cast("long"))).alias("start"))
 
@@ -76,15 +79,10 @@ def parts(files: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(marks, pa.int64())], ["path", "start", "n"])
 
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    return (dealt(pieces).mapInArrow(count, "path string, start long, n long")
+    return (pieces.repartition(tasks).mapInArrow(count, "path string, start long, n long")
             .select("path", "start", (F.coalesce(F.sum("n").over(before), F.lit(0)) % 2 == 1).alias("quoted")))
 
 
-def dealt(pieces: DataFrame) -> DataFrame:
-    """One task for each part: the rows are small, what they stand for is not."""
-    return pieces.repartition(max(pieces.count(), 1), "path", "start")
-
-
 def read_delimited(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """The rows of all files in ``path`` as text in ``columns``, which the header lines repeat.
 
@@ -92,7 +90,10 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str]) -> DataFr
     field is null, a quoted empty one is empty text. Text comes back as it was written.
     """
     files = spark.read.format("binaryFile").load(path).filter("length > 0").select("path", "length")
-    size = part_size(files)
+    part = part_size(files)
+    size = min(part, PIECE_BYTES)
+    # the rows are small, what they stand for is not: so many tasks that each reads about one part
+    tasks = max(1, files.agg(F.sum(F.ceil(F.col("length") / part))).first()[0] or 0)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = dict.fromkeys(columns, pa.string())
@@ -108,4 +109,4 @@ def read_delimited(spark: SparkSession, path: str, columns: list[str]) -> DataFr
                                            quoted_strings_can_be_null=False))
                     yield from table.to_batches(10_000)
 
-    return dealt(parts(files, size)).mapInArrow(read, ", ".join(f"`{c}` string" for c in columns))
+    return parts(files, size, tasks).repartition(tasks).mapInArrow(read, ", ".join(f"`{c}` string" for c in columns))

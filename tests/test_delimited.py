@@ -57,3 +57,18 @@ def test_last_row_without_a_line_break_and_no_rows(spark, tmp_path):
     assert delimited.read_delimited(spark, str(tmp_path), COLUMNS).collect() == []
     (tmp_path / "open.csv").write_bytes(b'a,b,c\n1,,""')
     assert [tuple(r) for r in delimited.read_delimited(spark, str(tmp_path), COLUMNS).collect()] == [("1", None, "")]
+
+
+def test_a_task_holds_one_piece_of_its_part_at_a_time(spark, tmp_path, monkeypatch):
+    for name, size in {"PART_BYTES": 4000, "LEAST_BYTES": 4000, "PIECE_BYTES": 300}.items():
+        monkeypatch.setattr(delimited, name, size)
+    sizes, pieces = [], delimited.parts
+    monkeypatch.setattr(delimited, "parts", lambda files, size, tasks: sizes.append(size) or pieces(files, size, tasks))
+    rng = random.Random(3)
+    rows = [[rng.choice(VALUES) for _ in COLUMNS[:-1]] + [str(n)] for n in range(400)]
+    data = text_of(rows).encode()
+    (tmp_path / "a.csv").write_bytes(data)
+    got = delimited.read_delimited(spark, str(tmp_path), COLUMNS)
+    assert sizes == [300]
+    assert got.rdd.getNumPartitions() == -(-len(data) // 4000)
+    assert sorted(map(list, got.collect()), key=lambda r: int(r[2])) == rows
