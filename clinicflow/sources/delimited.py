@@ -36,8 +36,8 @@ def opened(path: str) -> pa.NativeFile:
 def row_ends(data: bytes, quoted: bool) -> np.ndarray:
     """Places of the line breaks outside quotes; ``quoted``: whether ``data`` begins within them."""
     data = np.frombuffer(data, np.uint8)
-    marks = np.cumsum(data == _QUOTE) + quoted
-    return np.flatnonzero((data == _BREAK) & (marks % 2 == 0))
+    marks = np.cumsum(data == _QUOTE, dtype=np.uint8)  # only odd or even matters, so it may overflow
+    return np.flatnonzero((data == _BREAK) & (marks % 2 == quoted))
 
 
 def rows_of_part(source: pa.NativeFile, start: int, size: int, quoted: bool) -> bytes:
