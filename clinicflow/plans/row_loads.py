@@ -33,40 +33,51 @@ from clinicflow.sources.tables import Tables
 def screened(rows: DataFrame, table: TableSpec, as_of: Column | None = None) -> DataFrame:
     """Filled rows with ``rule``: "value" where a row breaks a rule by itself, else null.
 
-    ``_order`` sorts the rows by arrival, then by all columns as delivered;
-    ``_row`` tells identical rows apart. Both are fixed by writing the rows.
+    ``_order`` sorts the rows by arrival, then by all columns as delivered. It repeats the
+    whole row, so drop it before rows are written or shuffled that don't need it.
     """
-    tagged = rows.withColumns({
-        "_order": version_order(table.columns, "", "entered_at", newest=False),
-        "_row": F.monotonically_increasing_id()})
-    filled = fill_fields(tagged, table, as_of)
+    filled = fill_fields(rows.withColumn("_order", version_order(table.columns, "", "entered_at", newest=False)),
+                         table, as_of)
     broken = F.lit(False)
     for _, violated, _ in value_checks(table):
         broken = broken | F.coalesce(violated, F.lit(False))
-    return materialize(filled.withColumn("rule", F.when(broken, "value")), f"{table.name}_screened")
+    return filled.withColumn("rule", F.when(broken, "value")).drop("_raw_time")
 
 
 def refuse(rows: DataFrame, column: str, keys: DataFrame, rule: str, known: bool) -> DataFrame:
     """Mark rows, good so far, whose non-null ``column`` is (``known``) or isn't in ``keys``.
 
-    ``keys`` has one column without repeats, so no row is multiplied, and a hot
-    value on the side of the rows can be split.
+    The distinct values are compared with ``keys`` (one column) first, and only the bad
+    ones are written down and joined to the rows. They are few as a rule, so that the rows
+    needn't be shuffled; if they are many, a hot value on the side of the rows can be split.
     """
     keys = keys.select(F.col(keys.columns[0]).alias("_key")).filter("_key IS NOT NULL")
-    bad = F.col(column).isNotNull() & (F.col("_key").isNotNull() == F.lit(known))
-    return (rows.join(keys, F.col(column) == F.col("_key"), "left")
-            .withColumn("rule", F.coalesce("rule", F.when(bad, rule))).drop("_key"))
+    used = rows.select(F.col(column).alias("_bad")).filter("_bad IS NOT NULL").distinct()
+    # an outer join, since a semi or anti join would be moved below the distinct
+    bad = materialize(used.join(keys, F.col("_bad") == F.col("_key"), "left")
+                      .filter(F.col("_key").isNotNull() == F.lit(known)).select("_bad").distinct(), "refused_values")
+    return (rows.join(bad, F.col(column) == F.col("_bad"), "left")
+            .withColumn("rule", F.coalesce("rule", F.when(F.col("_bad").isNotNull(), rule))).drop("_bad"))
 
 
 def refuse_repeats(rows: DataFrame, column: str, rule: str) -> DataFrame:
-    """Of the good rows that share a non-null ``column``, mark all but the first."""
-    rows = materialize(rows, "before_repeats")
-    sharing = F.col("rule").isNull() & F.col(column).isNotNull()
-    first = (rows.filter(sharing).groupBy(column)
-             .agg(F.min(F.struct("_order", "_row")).alias("_m")).select(F.col("_m._row").alias("_first")))
-    return (rows.join(first, F.col("_row") == F.col("_first"), "left")
-            .withColumn("rule", F.coalesce("rule", F.when(sharing & F.col("_first").isNull(), rule)))
-            .drop("_first"))
+    """Of the good rows that share a non-null ``column``, mark all but the first.
+
+    Rows are put in order only where a value repeats. ``_row`` tells identical rows
+    apart; writing the rows fixes it.
+    """
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "before_repeats")
+    good = rows.filter(F.col("rule").isNull() & F.col(column).isNotNull())
+    repeated = materialize(good.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+                           .filter("_n > 1").select("_value"), "repeated_values")
+    sharing = materialize(good.join(repeated, F.col(column) == F.col("_value"), "left_semi")
+                          .select(F.col(column).alias("_value"), "_order", "_row"), "repeats")
+    first = sharing.groupBy("_value").agg(F.min(F.struct("_order", "_row")).alias("_m")).select("_m._row")
+    later = materialize(sharing.select("_row").join(first, "_row", "left_anti")
+                        .withColumnRenamed("_row", "_later"), "later_rows")
+    return (rows.join(later, F.col("_row") == F.col("_later"), "left")
+            .withColumn("rule", F.coalesce("rule", F.when(F.col("_later").isNotNull(), rule)))
+            .drop("_later", "_row"))
 
 
 # -- five consistent tables --------------------------------------------------------------
@@ -157,7 +168,10 @@ def append_monthly_appointments(spark: SparkSession, base_dir: str, start: int |
         if loads:
             rows = refuse(rows, "app_id", _monthly_rows(spark, root, loads).select("app_id"),
                           "key_repeated", known=True)
-        rows = materialize(refuse_repeats(rows, "app_id", "key_repeated"), "monthly_checked")
+        rows = refuse_repeats(rows, "app_id", "key_repeated")
+        # only rows that get a key have to be in order from here on
+        rows = materialize(rows.withColumn("_order", F.when(F.col("app_id").isNull(), F.col("_order"))),
+                           "monthly_checked")
         good = rows.filter("rule IS NULL")
         keyless = good.filter("app_id IS NULL").drop("app_id")
         numbered = number_rows(keyless, ["_order"], next_key, "app_id")
