@@ -105,8 +105,8 @@ def load_clean_clinic(spark: SparkSession, base_dir: str, as_of: dt.date | str |
     refused = []
     for table in LOAD_ORDER:
         batch = getattr(tables, table.name)
-        rows = latest_per_key(batch, table.key).unionByName(
-            batch.filter(F.col(table.key).isNull()).distinct())
+        rows = materialize(latest_per_key(batch, table.key).unionByName(
+            batch.filter(F.col(table.key).isNull()).distinct()), f"{table.name}_candidates")
         day = F.lit(as_of).cast("date") if as_of is not None else default_as_of(batch)
         rows = screened(rows, table, day)
         for column, (parent, key) in table.references.items():
@@ -114,7 +114,7 @@ def load_clean_clinic(spark: SparkSession, base_dir: str, as_of: dt.date | str |
             rows = refuse(rows, column, stored.select(key), "reference", known=False)
         if table.name == "doctor":
             rows = refuse_repeats(rows, "doctor_num", "doctor_num")
-        rows = materialize(rows, f"{table.name}_checked")
+        rows = materialize(rows.select(*table.columns, "rule"), f"{table.name}_checked")
         good = rows.filter("rule IS NULL").select(*table.columns)
         store.replace(table.name, fill_missing_keys(good, table.key, unused_key(tables, table)))
         bad = rows.filter("rule IS NOT NULL")

@@ -59,3 +59,12 @@ def test_monthly_load_keeps_the_order_of_rows_without_a_key_only(spark, clinic,
     assert sorted((r.app_id, r.doctor_id) for r in stored) == [(21, 1), (22, 2), (23, 1)]
     assert written["monthly_checked"].filter("app_id IS NOT NULL AND _order IS NOT NULL").count() == 0
     assert sorted(r[0] for r in written["refused_values"].collect()) == [3]
+
+
+def test_clean_load_writes_no_row_twice_over(spark, clinic, written):
+    refused = row_loads.load_clean_clinic(spark, clinic).collect()
+    assert sorted((r.table_name, r.row_key, r.rule) for r in refused) == [
+        ("appointment", 20, "reference"), ("appointment", 22, "reference"), ("bill", 30, "reference"),
+        ("doctor", 2, "doctor_num")]
+    wide = {label for label, df in written.items() if "_order" in df.columns}
+    assert wide <= {"before_repeats", "repeats"}  # doctors alone are put in order
