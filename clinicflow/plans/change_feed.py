@@ -89,17 +89,21 @@ def merge_requests(rows: DataFrame, table: str, requests: DataFrame,
                    referenced: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Apply normalised ``requests`` for ``table`` to ``rows``.
 
-    Returns the resulting rows and the refused requests with their reason.
+    Returns the resulting rows and the refused requests with their reason. Of the keys in
+    ``rows`` and ``referenced``, only those that are asked for are kept, so memory follows
+    the requests. Rows without a key pass by the joins, which would put them all in one task.
     """
     t = spec(table)
     key = t.key
     req = requests.filter(F.col("target_table") == table)
-    keys = rows.select(F.col(key).alias("target_id")).filter(F.col("target_id").isNotNull()) \
-        .distinct()
+    keys = rows.select(F.col(key).alias("target_id")).join(
+        req.select("target_id").distinct(), "target_id", "left_semi")
     refusals = []
 
     deletes = req.filter(F.col("action") == "delete").select("change_id", "target_id")
     if referenced is not None:
+        referenced = referenced.select("ref").join(
+            deletes.select(F.col("target_id").alias("ref")).distinct(), "ref", "left_semi")
         blocked = deletes.join(referenced, F.col("target_id") == F.col("ref"), "left_semi")
         refusals.append(blocked.withColumn("reason", F.lit("referenced by child rows")))
         deletes = deletes.join(referenced, F.col("target_id") == F.col("ref"), "left_anti")
@@ -126,13 +130,14 @@ def merge_requests(rows: DataFrame, table: str, requests: DataFrame,
         .alias(f"_set_{c}") for c in columns])
     # both sides have at most one row for each requested key
     removed = deletes.select("target_id").distinct()
-    kept = rows.join(removed, F.col(key) == F.col("target_id"), "left_anti")
+    keyed = rows.filter(F.col(key).isNotNull())
+    kept = keyed.join(removed, F.col(key) == F.col("target_id"), "left_anti")
     merged = kept.join(pivot, F.col(key) == F.col("target_id"), "left")
     out = merged.select(*[
         F.when(F.col(f"_set_{c}.set"), parse_value(F.col(f"_set_{c}.v"),
                                                    t.schema[c].dataType))
         .otherwise(F.col(c)).cast(t.schema[c].dataType).alias(c)
-        if c in columns else F.col(c) for c in rows.columns])
+        if c in columns else F.col(c) for c in rows.columns]).unionByName(rows.filter(F.col(key).isNull()))
     refused = ck.union_all(refusals).select(
         "change_id", F.lit(table).alias("target_table"), "target_id", "reason")
     return out, refused

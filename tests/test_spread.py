@@ -68,3 +68,19 @@ def test_clean_load_writes_no_row_twice_over(spark, clinic, written):
         ("doctor", 2, "doctor_num")]
     wide = {label for label, df in written.items() if "_order" in df.columns}
     assert wide <= {"before_repeats", "repeats"}  # doctors alone are put in order
+
+
+def test_requests_leave_rows_without_a_key_where_they_are(shuffled):
+    rows = shuffled.createDataFrame(
+        [(None if n % 2 else n, None, None, "x", None, None, None, None, NOW) for n in range(80)],
+        APPOINTMENT.schema).repartition(4)
+    requests = shuffled.createDataFrame(
+        [(1, "appointment", 2, "update", "visit_reason", "y", NOW), (2, "appointment", 4, "delete", None, None, NOW),
+         (3, "appointment", 6, "delete", None, None, NOW), (4, "appointment", 99, "delete", None, None, NOW)],
+        CHANGE_REQUEST.schema)
+    out, refused = merge_requests(rows, "appointment", requests, shuffled.createDataFrame([(6,), (8,)], "ref long"))
+    assert out.count() == 79
+    assert [r.app_id for r in out.filter("visit_reason = 'y'").collect()] == [2]
+    assert sorted((r.change_id, r.reason) for r in refused.collect()) == [
+        (3, "referenced by child rows"), (4, "no such row")]
+    assert out.filter("app_id IS NULL").select(F.spark_partition_id()).distinct().count() == 4
