@@ -49,8 +49,11 @@ class TableStore:
     def _next(self, table: str, new_generation: bool) -> str:
         segs = self._segments(table)
         committed = self.generation(table)
-        if new_generation or committed == 0:
+        if new_generation:
             gen, seg = max((g for g, _, _, _ in segs), default=0) + 1, 1
+        elif committed == 0:  # first appends may run at the same time and share a generation
+            gen, seg = max((g for g, _, path, _ in segs if not _SEGMENT.match(path.rpartition("/")[2])[3]),
+                           default=0) + 1, 1
         else:  # never the generation of a replace that was stopped: it would hide the table
             gen = committed
             seg = max(s for g, s, _, _ in segs if g == gen) + 1
