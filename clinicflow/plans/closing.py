@@ -44,17 +44,30 @@ class VisitArchive:
         """What is left of ``table``, or what has moved from it, after at least one move."""
         working, archives = self.state()
         return self.spark.read.schema(spec(table).schema).parquet(
-            *[f"{folder}/{table}" for folder in (archives if archived else [working])])
+            *[self._place(folder, table) for folder in (archives if archived else [working])])
+
+    @staticmethod
+    def _place(folder: str, table: str) -> str:
+        """Folder of a table's rows; older moves have one folder for all tables."""
+        return folder.replace("{table}", table) if "{table}" in folder else f"{folder}/{table}"
 
     def move(self, rows: dict[str, DataFrame], keys: DataFrame) -> dict[str, DataFrame]:
         """Archive those of ``rows`` whose app_id is in ``keys``; the moved rows."""
         run = f"{self.root}/move-{uuid.uuid4().hex}"
+        working, archive = [f"{run}/{{table}}/archived={x}" for x in ("false", "true")]
+        keys = keys.select(F.col("app_id").alias("_moved")).distinct()
         for table, df in rows.items():
-            df.join(keys, "app_id", "left_anti").select(df.columns).write.parquet(f"{run}/working/{table}")
-            df.join(keys, "app_id", "left_semi").select(df.columns).write.parquet(f"{run}/archive/{table}")
-        state = [(f"{run}/working", [*self.state()[1], f"{run}/archive"])]
+            # one join tells both parts; rows without a visit stay and needn't meet in one task
+            marked = df.filter("app_id IS NOT NULL").join(keys, F.col("app_id") == F.col("_moved"), "left") \
+                .select(*df.columns, F.col("_moved").isNotNull().alias("archived"))
+            marked.unionByName(df.filter("app_id IS NULL").withColumn("archived", F.lit(False))) \
+                .write.partitionBy("archived").parquet(f"{run}/{table}")
+            for folder in (working, archive):  # one without rows wasn't written
+                path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._place(folder, table))
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+        state = [(working, [*self.state()[1], archive])]
         self.store.replace("state", self.spark.createDataFrame(state, _STATE).coalesce(1))
-        return {table: self.spark.read.schema(df.schema).parquet(f"{run}/archive/{table}")
+        return {table: self.spark.read.schema(df.schema).parquet(self._place(archive, table))
                 for table, df in rows.items()}
 
 
@@ -70,7 +83,9 @@ def archive_closed_visits(spark: SparkSession, base_dir: str, before: dt.date =
     given = Tables(spark, base_dir)
     rows = {table: archive.read(table) if archive.state()[0] else getattr(given, table) for table in ARCHIVED}
     unpaid = rows["bill"].filter(~F.col("pay_status").eqNullSafe("Paid")).select("app_id").distinct()
-    closed = lookup(current(rows["appointment"], "appointment")
+    # columns after the status can't change which date and status are current
+    dated = rows["appointment"].select("app_id", "app_date", "app_time", "visit_reason", "status", "entered_at")
+    closed = lookup(current(dated, "appointment")
                     .filter((F.col("app_date") < F.lit(before)) & F.col("status").isin("Completed", "Cancelled"))
                     .join(unpaid, "app_id", "left_anti").select("app_id"), "closed_visits")
     moved = archive.move(rows, closed)

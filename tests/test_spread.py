@@ -84,3 +84,14 @@ def test_requests_leave_rows_without_a_key_where_they_are(shuffled):
     assert sorted((r.change_id, r.reason) for r in refused.collect()) == [
         (3, "referenced by child rows"), (4, "no such row")]
     assert out.filter("app_id IS NULL").select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_archive_leaves_bills_without_a_visit_where_they_are(shuffled, tmp_path):
+    bills = shuffled.createDataFrame([(n, None, None, None, "Paid", None, None if n % 2 else n, None, NOW)
+                                      for n in range(80)], BILL.schema).repartition(4)
+    archive = closing.VisitArchive(shuffled, str(tmp_path))
+    moved = archive.move({"bill": bills}, shuffled.createDataFrame([(2,), (4,)], "app_id long"))
+    assert sorted(r.bill_id for r in moved["bill"].collect()) == [2, 4]
+    left = archive.read("bill")
+    assert left.count() == 78
+    assert left.filter("app_id IS NULL").select(F.input_file_name()).distinct().count() == 4
